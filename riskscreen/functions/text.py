@@ -34,10 +34,13 @@ MISSING_TOKENS = (
 VERIFIED_TOKENS = ("true", "1", "yes")
 KYC_TOKENS = ("true", "false", "1", "0", "yes", "no")
 
-# Unicode white space (Java's White_Space property) plus the four ASCII
-# separator controls that Python's str.strip() also removes.
-_SPACE = r"[\s\x{1c}-\x{1f}]"
-_EDGE_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+$"
+# White space removed around fields: the Unicode White_Space characters plus
+# the four ASCII separator controls (the set Python's str.strip() removes).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.  Hex, 'inf', 'nan' and '1,000' are not.
@@ -55,15 +58,18 @@ def null_missing(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space, Unicode spaces (tab, no-break space) included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def to_number(c: Column) -> Column:
-    """The field as a finite double, or null when it is not a plain decimal number."""
+    """The field as a finite double, or null when it is not a plain decimal number.
+
+    The pattern rules out 'inf' and 'nan', so an infinite value can only come
+    from overflow ('1e999'); the comparison drops it.
+    """
     s = strip_space(c)
     d = s.try_cast("double")
-    ok = s.rlike(_NUMBER) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    return F.when(ok, d)
+    return F.when(s.rlike(_NUMBER) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def is_number(c: Column) -> Column:
@@ -72,10 +78,13 @@ def is_number(c: Column) -> Column:
 
 
 def to_whole_number(c: Column) -> Column:
-    """The number truncated toward zero as a bigint; null when not a number or out of range."""
-    d = to_number(c)
-    in_range = (d >= F.lit(_BIGINT_LOW)) & (d < F.lit(_BIGINT_HIGH))
-    return F.when(in_range, d.cast("bigint"))
+    """The number truncated toward zero as a bigint; null when not a number or out of range.
+
+    The range test also rejects infinite values.
+    """
+    s = strip_space(c)
+    d = s.try_cast("double")
+    return F.when(s.rlike(_NUMBER) & (d >= F.lit(_BIGINT_LOW)) & (d < F.lit(_BIGINT_HIGH)), d.cast("bigint"))
 
 
 def to_verified(c: Column) -> Column:

@@ -24,6 +24,7 @@ from riskscreen.plans.inputs import Inputs
 from riskscreen.schemas import AUDIT_EXPORT_COLUMNS, AUDIT_LOG
 from riskscreen.session import fresh_folder
 from riskscreen.sources import audit_log, exports
+from riskscreen.sources import tables as T
 from riskscreen.sources import watchlist as W
 from riskscreen.sources.csv_files import read_csv_back
 
@@ -47,11 +48,13 @@ def normalize_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.client_names(Inputs(spark, tables_dir).lines)
+    inputs = Inputs(spark, tables_dir)
+    return views.client_names(T.read_client_rows(spark, inputs.path(T.CLIENT_ROWS), ("name",)))
 
 
 def client_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.client_at(Inputs(spark, tables_dir).lines, CLIENT_POSITION)
+    inputs = Inputs(spark, tables_dir)
+    return views.client_at(T.read_client_rows(spark, inputs.path(T.CLIENT_ROWS), ("name",)), CLIENT_POSITION)
 
 
 def watchlist_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from riskscreen.operators.normalize import normalize_clients
+from riskscreen.schemas import CLIENT_FIELDS
 from riskscreen.operators.screening import run_screening
 from riskscreen.sources import tables as T
 from riskscreen.sources.watchlist import watchlist_load
@@ -30,9 +31,14 @@ class Inputs:
         """Client lines: text fields, missing tokens nulled, one row per row_id."""
         return T.read_client_rows(self.spark, self.path(T.CLIENT_ROWS))
 
+    @cached_property
+    def client_fields(self) -> DataFrame:
+        """Client lines with the six client fields only (no notes)."""
+        return T.read_client_rows(self.spark, self.path(T.CLIENT_ROWS), CLIENT_FIELDS)
+
     @cached_property
     def clients(self) -> DataFrame:
-        return normalize_clients(self.lines)
+        return normalize_clients(self.client_fields)
 
     @cached_property
     def uploads(self) -> DataFrame:

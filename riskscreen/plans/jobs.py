@@ -78,20 +78,26 @@ def screening_job(
     """
     run_time = run_time or _now()
     audit_log_path = audit_log_path or f"{out_dir}/audit_log"
+    # Validation, verdicts and screening all read the de-duplicated lines:
+    # store them once instead of shuffling the raw lines three times.
+    lines = _write(lines, f"{out_dir}/lines")
     report = _write(validation_report(lines, uploads), f"{out_dir}/validation_report")
     verdicts = _write(upload_verdicts(lines, uploads, report), f"{out_dir}/upload_verdicts")
     screened = _write(screen_accepted_uploads(lines, uploads, entries, verdicts), f"{out_dir}/screened")
 
     per_upload = ["upload_id"]
+    in_file_order = ["line_no"]
     write_csv(
-        screened.select(*exports.RESULT_COLUMNS, *per_upload),
+        screened.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
         f"{out_dir}/exports/{exports.results_name(run_time)}",
         partition_by=per_upload,
+        order_by=in_file_order,
     )
     write_csv(
-        screened.filter(F.col("decision").contains("BLOCKED")).select(*exports.RESULT_COLUMNS, *per_upload),
+        screened.filter(F.col("decision").contains("BLOCKED")).select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
         f"{out_dir}/exports/{exports.blocked_name(run_time)}",
         partition_by=per_upload,
+        order_by=in_file_order,
     )
 
     accepted = verdicts.filter(F.col("accepted")).select("upload_id")

@@ -60,7 +60,13 @@ def audit_append(spark: SparkSession, records: DataFrame, path: str) -> None:
         rows = rows.join(
             stored.select(PARTITION_COLUMN, "run_id"), [PARTITION_COLUMN, "run_id"], "left_anti"
         )
-    rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    (
+        rows.repartitionByRange(PARTITION_COLUMN, "run_id")
+        .sortWithinPartitions(PARTITION_COLUMN, "run_id")
+        .write.mode("append")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
 
 
 def audit_export_csv(log_rows: DataFrame, path: str) -> DataFrame:

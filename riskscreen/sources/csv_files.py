@@ -59,20 +59,39 @@ def read_clients_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     )
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as UTF-8 CSV part files with a header line, replacing ``path``."""
+def write_csv(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, order_by: list[str] | None = None
+) -> None:
+    """Write ``df`` as UTF-8 CSV part files with a header line, replacing ``path``.
+
+    With ``partition_by``, rows are first range-partitioned on the partition
+    columns (then ``order_by``), so each task writes a contiguous run of
+    partition values: about one file per value instead of one per task and
+    value, and a very large value is split over several tasks.
+    """
+    if partition_by:
+        keys = [*partition_by, *(order_by or [])]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif order_by:
+        df = df.orderBy(*order_by)
     writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
+# Marker for "no value" when reading files written by write_csv: unquoted
+# empty fields (nulls) read as null, quoted empty fields ("") as "".
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by :func:`write_csv` with their schema (quoted newlines allowed)."""
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
-        .option("nullValue", "")
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("emptyValue", "")
         .schema(schema)
         .csv(path)
     )

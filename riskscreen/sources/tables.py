@@ -24,26 +24,30 @@ def read_client_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLIENT_ROWS).parquet(path)
 
 
-def client_lines(raw: DataFrame) -> DataFrame:
-    """All-text client lines with missing-value tokens nulled and redelivered copies collapsed.
-
-    A line delivered twice is stored twice with the same ``row_id`` and equal
-    fields, so one copy per ``row_id`` is kept.  This is the one shuffle that
-    grows with the client table; it is keyed on ``row_id`` (no hot keys), and
-    Catalyst prunes every field a later step does not use before the
-    exchange.
+def client_lines(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS) -> DataFrame:
+    """Client lines with missing-value tokens nulled and redelivered copies collapsed.
+
+    A line delivered twice is stored twice with the same ``row_id`` and the
+    same fields, so the distinct rows of (row_id, upload_id, line_no,
+    ``fields``) are exactly one row per ``row_id``.  Pass only the text fields
+    a job needs: the de-duplication shuffle then carries nothing else, and a
+    filter on any kept column runs before the shuffle, at the scan.  This is
+    the one shuffle that grows with the client table; its key has no hot
+    values.
     """
     return raw.select(
         "row_id",
         "upload_id",
         "line_no",
-        *[null_missing(F.col(c)).alias(c) for c in schemas.TEXT_FIELDS],
-    ).dropDuplicates(["row_id"])
+        *[null_missing(F.col(c)).alias(c) for c in fields],
+    ).distinct()
 
 
-def read_client_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_client_rows(
+    spark: SparkSession, path: str, fields: tuple[str, ...] = schemas.TEXT_FIELDS
+) -> DataFrame:
     """:func:`read_client_lines` followed by :func:`client_lines`."""
-    return client_lines(read_client_lines(spark, path))
+    return client_lines(read_client_lines(spark, path), fields)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
