@@ -10,12 +10,13 @@ from riskscreen.operators.ranking import with_position
 from riskscreen.operators.summaries import block_rate, per_upload_counts
 from riskscreen.schemas import AUDIT_LOG_COLUMNS
 
-MINUTE_KEY_FORMAT = "yyyyMMdd_HHmm"
-
-
 def minute_key(ts: Column) -> Column:
-    """The run time cut to the minute, as text (a record's de-duplication key part)."""
-    return F.date_format(ts, MINUTE_KEY_FORMAT)
+    """The run time cut to the minute, as 'yyyy-MM-dd HH:mm' text (part of the de-duplication key).
+
+    Taken from the timestamp's own text, so no session time zone (and no
+    daylight-saving gap) can move it.
+    """
+    return F.substring(ts.cast("string"), 1, 16)
 
 
 def audit_dedup(attempts: DataFrame) -> DataFrame:

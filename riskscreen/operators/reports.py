@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen import policy as P
 from riskscreen.functions.text import or_empty, pounds
 
-GENERATED_FORMAT = "dd MMMM yyyy 'at' HH:mm"
+
+def generated_text(ts: Column) -> Column:
+    """'30 June 2026 at 23:00' (English month names) from a timestamp without time zone."""
+    return F.concat(
+        F.date_format(ts.cast("date"), "dd MMMM yyyy"), F.lit(" at "), F.substring(ts.cast("string"), 12, 5)
+    )
 
 
 def report_summary(records: DataFrame) -> DataFrame:
@@ -17,7 +22,7 @@ def report_summary(records: DataFrame) -> DataFrame:
         F.format_string("%.1f%%", F.col("block_rate_pct"))
     )
     pairs = [
-        ("Generated", F.date_format("timestamp", GENERATED_FORMAT)),
+        ("Generated", generated_text(F.col("timestamp"))),
         ("Analyst", F.col("analyst")),
         ("File", F.col("file_screened")),
         ("Total clients screened", F.col("total_clients").cast("string")),

@@ -76,7 +76,7 @@ def audit_export_csv(log_rows: DataFrame, path: str) -> DataFrame:
     date (``aml_audit_log_<yyyyMMdd>``); see :func:`audit_export_name`.
     """
     exported = log_rows.orderBy("timestamp", "run_id").select(
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        F.substring(F.col("timestamp").cast("string"), 1, 19).alias("timestamp"),
         *schemas.AUDIT_EXPORT_COLUMNS[1:],
     )
     write_csv(exported, path)

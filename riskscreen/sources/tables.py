@@ -35,12 +35,12 @@ def client_lines(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS)
     the one shuffle that grows with the client table; its key has no hot
     values.
     """
-    return raw.select(
-        "row_id",
-        "upload_id",
-        "line_no",
-        *[null_missing(F.col(c)).alias(c) for c in fields],
-    ).distinct()
+    return with_missing_nulled(raw, fields).distinct()
+
+
+def with_missing_nulled(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS) -> DataFrame:
+    """Key columns and ``fields``, each field null when empty or a missing-value token."""
+    return raw.select("row_id", "upload_id", "line_no", *[null_missing(F.col(c)).alias(c) for c in fields])
 
 
 def read_client_rows(
