@@ -60,10 +60,21 @@ def audit_summary_approx(log: DataFrame, relative_sd: float = 0.01) -> DataFrame
     )
 
 
-def audit_history(log: DataFrame) -> DataFrame:
-    """Every run, newest first (ties: larger run id first), marking runs that blocked anyone."""
+def audit_history(log: DataFrame, labels: bool = False) -> DataFrame:
+    """Every run, newest first (ties: larger run id first), marking runs that blocked anyone.
+
+    With ``labels``, columns carry Title Case display headers ('Block Rate Pct').
+    """
     marked = log.select(*AUDIT_LOG_COLUMNS).withColumn("has_blocked", F.col("blocked") > 0)
-    return with_position(marked, [F.col("timestamp").desc(), F.col("run_id").desc()])
+    history = with_position(marked, [F.col("timestamp").desc(), F.col("run_id").desc()])
+    if labels:
+        return history.withColumnsRenamed({c: title_case(c) for c in history.columns})
+    return history
+
+
+def title_case(column: str) -> str:
+    """'block_rate_pct' -> 'Block Rate Pct'."""
+    return " ".join(part.capitalize() for part in column.split("_"))
 
 
 def audit_trend(log: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def client_lookup(screened: DataFrame) -> DataFrame:
     )
 
 
+def lookup_client(screened: DataFrame, name: str) -> DataFrame:
+    """The first screened line (by upload, then line order) carrying exactly ``name``; at most one row."""
+    return screened.filter(F.col("name") == F.lit(name)).orderBy("upload_id", "line_no", "row_id").limit(1)
+
+
 def client_at(lines: DataFrame, position: int = 0, salt_buckets: int = 64) -> DataFrame:
     """Per upload, the line at 0-based ``position`` in line order; uploads with fewer lines give no row.
 

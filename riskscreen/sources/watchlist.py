@@ -40,7 +40,9 @@ def current_document(watchlists: DataFrame, watchlist_id: int | None = None) ->
 
 def _required(array: Column, name: str) -> Column:
     message = F.concat(
-        F.lit(f"watchlist document "), F.col("watchlist_id").cast("string"), F.lit(f" has no {name} array")
+        F.lit("watchlist document "),
+        F.coalesce(F.col("watchlist_id").cast("string"), F.lit("(no id)")),
+        F.lit(f" has no {name} array"),
     )
     return F.when(array.isNull(), F.raise_error(message)).otherwise(array)
 
