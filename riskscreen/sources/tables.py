@@ -28,14 +28,14 @@ def client_lines(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS)
     """Client lines with missing-value tokens nulled and redelivered copies collapsed.
 
     A line delivered twice is stored twice with the same ``row_id`` and the
-    same fields, so the distinct rows of (row_id, upload_id, line_no,
-    ``fields``) are exactly one row per ``row_id``.  Pass only the text fields
-    a job needs: the de-duplication shuffle then carries nothing else, and a
-    filter on any kept column runs before the shuffle, at the scan.  This is
-    the one shuffle that grows with the client table; its key has no hot
-    values.
+    same fields, so one row per (row_id, upload_id, line_no) is one row per
+    line.  Grouping on all three keys lets a filter on the upload or the
+    line position run at the scan, before the shuffle; the text fields ride
+    along and Catalyst drops any a query does not use.  Pass only the fields
+    a job needs.  This is the one shuffle that grows with the client table;
+    its key has no hot values.
     """
-    return with_missing_nulled(raw, fields).distinct()
+    return with_missing_nulled(raw, fields).dropDuplicates(["row_id", "upload_id", "line_no"])
 
 
 def with_missing_nulled(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS) -> DataFrame:
