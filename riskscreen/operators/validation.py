@@ -159,20 +159,37 @@ def _duplicate_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def validation_report(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per upload, the verdict of each check with a violation count and message.
+def upload_checks(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One row per upload: missing required columns, line count and violations of checks 2-7.
 
-    Every upload gets check 1; checks 2-7 appear only when check 1 passes.
-    An upload without lines passes checks 2-7.
+    Both the report and the verdicts read this table; it costs one
+    aggregation per upload over the lines, plus one over (upload, name) for
+    repeated names.
     """
-    per_upload = (
+    return (
         uploads.select("upload_id", _missing_required(F.col("header")).alias("missing"))
         .join(_line_stats(lines), "upload_id", "left")
         .join(_duplicate_stats(lines), "upload_id", "left")
+        .select(
+            "upload_id",
+            "missing",
+            F.size("missing").cast("bigint").alias("v1"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "v2", "v3", "v4", "v5", "v6", "v7")],
+            F.coalesce(F.col("dup_names"), F.lit("")).alias("dup_names"),
+        )
     )
 
-    def check(no: int, name: str, violations: Column, message: Column) -> Column:
-        v = F.coalesce(violations, F.lit(0)).cast("bigint")
+
+def validation_report(lines: DataFrame, uploads: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """Per upload, the verdict of each check with a violation count and message.
+
+    Every upload gets check 1; checks 2-7 appear only when check 1 passes.
+    An upload without lines passes checks 2-7.
+    """
+    checks = upload_checks(lines, uploads) if checks is None else checks
+
+    def check(no: int, name: str, message: Column) -> Column:
+        v = F.col(f"v{no}")
         return F.struct(
             F.lit(no).cast("bigint").alias("check_no"),
             F.lit(name).alias("check_name"),
@@ -181,32 +198,31 @@ def validation_report(lines: DataFrame, uploads: DataFrame) -> DataFrame:
             F.when(v > 0, message).alias("message"),
         )
 
-    checks = [
-        check(1, CHECKS[0][1], F.size("missing"), F.concat(F.lit("Missing columns: "), F.array_join("missing", ", "))),
-        *[check(no, name, F.col(f"v{no}"), F.lit(msg)) for no, name, msg in CHECKS[1:6]],
-        check(7, CHECKS[6][1], F.col("v7"), F.concat(F.lit("Duplicate names found: "), F.coalesce("dup_names", F.lit("")))),
+    rows = [
+        check(1, CHECKS[0][1], F.concat(F.lit("Missing columns: "), F.array_join("missing", ", "))),
+        *[check(no, name, F.lit(msg)) for no, name, msg in CHECKS[1:6]],
+        check(7, CHECKS[6][1], F.concat(F.lit("Duplicate names found: "), F.col("dup_names"))),
     ]
     return (
-        per_upload.select("upload_id", F.size("missing").alias("n_missing"), F.array(*checks).alias("checks"))
-        .select("upload_id", "n_missing", F.inline("checks"))
-        .filter((F.col("check_no") == 1) | (F.col("n_missing") == 0))
-        .drop("n_missing")
+        checks.select("upload_id", "v1", F.array(*rows).alias("checks"))
+        .select("upload_id", "v1", F.inline("checks"))
+        .filter((F.col("check_no") == 1) | (F.col("v1") == 0))
+        .drop("v1")
     )
 
 
-def upload_verdicts(lines: DataFrame, uploads: DataFrame, report: DataFrame | None = None) -> DataFrame:
+def failed_checks(checks: DataFrame) -> Column:
+    """Number of failed checks of an upload row of :func:`upload_checks`."""
+    line_checks = sum(F.when(F.col(f"v{n}") > 0, F.lit(1)).otherwise(F.lit(0)) for n in range(2, 8))
+    return F.when(F.col("v1") > 0, F.lit(1)).otherwise(line_checks).cast("bigint")
+
+
+def upload_verdicts(lines: DataFrame, uploads: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Per upload: accepted when no check failed, the number of failed checks and of distinct lines."""
-    report = validation_report(lines, uploads) if report is None else report
-    failed = report.groupBy("upload_id").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    counts = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("lines"))
-    return (
-        uploads.select("upload_id")
-        .join(failed, "upload_id", "left")
-        .join(counts, "upload_id", "left")
-        .select(
-            "upload_id",
-            (F.coalesce("failed_checks", F.lit(0)) == 0).alias("accepted"),
-            F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks"),
-            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        )
+    checks = upload_checks(lines, uploads) if checks is None else checks
+    return checks.select(
+        "upload_id",
+        (failed_checks(checks) == 0).alias("accepted"),
+        failed_checks(checks).alias("failed_checks"),
+        "lines",
     )

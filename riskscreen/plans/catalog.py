@@ -226,7 +226,9 @@ def watchlist_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- accepted uploads: records, reports and per-upload summaries -------------
 
 def _accepted_screening(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    verdicts = validation.upload_verdicts(inputs.lines, inputs.uploads)
+    # Verdicts are one row per upload but cost a pass over the lines: keep one
+    # copy so that sizing them for the broadcast does not recompute them.
+    verdicts = validation.upload_verdicts(inputs.lines, inputs.uploads).checkpoint()
     screened = jobs.screen_accepted_uploads(inputs.lines, inputs.uploads, inputs.entries, verdicts)
     return screened, verdicts.filter(F.col("accepted")).select("upload_id")
 

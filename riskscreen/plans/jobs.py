@@ -21,7 +21,7 @@ from riskscreen.operators import audit as A
 from riskscreen.operators import legacy, reports, summaries, views
 from riskscreen.operators.normalize import normalize_clients
 from riskscreen.operators.screening import explanation, factor_contributions, run_screening
-from riskscreen.operators.validation import upload_verdicts, validation_report
+from riskscreen.operators.validation import upload_checks, upload_verdicts, validation_report
 from riskscreen.session import broadcast_if_small
 from riskscreen.sources import exports
 from riskscreen.schemas import AUDIT_LOG
@@ -81,8 +81,9 @@ def screening_job(
     # Validation, verdicts and screening all read the de-duplicated lines:
     # store them once instead of shuffling the raw lines three times.
     lines = _write(lines, f"{out_dir}/lines")
-    report = _write(validation_report(lines, uploads), f"{out_dir}/validation_report")
-    verdicts = _write(upload_verdicts(lines, uploads, report), f"{out_dir}/upload_verdicts")
+    checks = _write(upload_checks(lines, uploads), f"{out_dir}/upload_checks")
+    _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report")
+    verdicts = _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts")
     screened = _write(screen_accepted_uploads(lines, uploads, entries, verdicts), f"{out_dir}/screened")
 
     per_upload = ["upload_id"]
