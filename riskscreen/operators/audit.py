@@ -121,11 +121,11 @@ def append_first_per_minute(spark, records: DataFrame, log_path: str) -> None:
     in the log, or when its run id is stored; re-running therefore appends
     nothing.  Assumes one writer per log at a time.
     """
-    from riskscreen.sources.audit_log import audit_append, audit_load
+    from riskscreen.sources.audit_log import audit_append, stored_on_days
 
-    stored = audit_load(spark, log_path).select(
-        "session_id", "file_screened", minute_key(F.col("timestamp")).alias("_minute")
-    )
     first = audit_dedup(records).withColumn("_minute", minute_key(F.col("timestamp")))
-    fresh = first.join(stored, ["session_id", "file_screened", "_minute"], "left_anti").drop("_minute")
-    audit_append(spark, fresh, log_path)
+    stored = stored_on_days(spark, log_path, records)
+    if stored is not None:
+        taken = stored.select("session_id", "file_screened", minute_key(F.col("timestamp")).alias("_minute"))
+        first = first.join(taken, ["session_id", "file_screened", "_minute"], "left_anti")
+    audit_append(spark, first.drop("_minute"), log_path)

@@ -1,8 +1,8 @@
 """The stored audit log: one record per screening run, append-only.
 
 The log is Parquet partitioned by the run date (``log_date``).  Appends skip
-run ids that are already stored; the anti-join is keyed on (date, run id) so
-that dynamic partition pruning reads only the dates being appended.
+run ids that are already stored, reading only the partitions of the dates
+being appended.
 """
 
 from __future__ import annotations
@@ -40,6 +40,19 @@ def audit_load(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*schemas.AUDIT_LOG_COLUMNS).dropDuplicates(["run_id"])
 
 
+def stored_on_days(spark: SparkSession, path: str, records: DataFrame) -> DataFrame | None:
+    """Stored log rows on the calendar days of ``records`` (None when there is no log yet).
+
+    The distinct days of the records (at most one per calendar day) are
+    collected so that only those partitions of the log are read.
+    """
+    stored = _read_stored(spark, path)
+    if stored is None:
+        return None
+    days = [r[0] for r in records.select(F.to_date("timestamp")).distinct().collect()]
+    return stored.filter(F.col(PARTITION_COLUMN).isin(*days))
+
+
 def audit_log_rows(records: DataFrame) -> DataFrame:
     """Records in log layout (the twelve log columns), copies of a run id counted once."""
     return records.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AUDIT_LOG.fields]).dropDuplicates(
@@ -55,11 +68,9 @@ def audit_append(spark: SparkSession, records: DataFrame, path: str) -> None:
     per log at a time.
     """
     rows = audit_log_rows(records).withColumn(PARTITION_COLUMN, F.to_date("timestamp"))
-    stored = _read_stored(spark, path)
-    if stored is not None:
-        rows = rows.join(
-            stored.select(PARTITION_COLUMN, "run_id"), [PARTITION_COLUMN, "run_id"], "left_anti"
-        )
+    existing = stored_on_days(spark, path, rows)
+    if existing is not None:
+        rows = rows.join(existing.select(PARTITION_COLUMN, "run_id"), [PARTITION_COLUMN, "run_id"], "left_anti")
     (
         rows.repartitionByRange(PARTITION_COLUMN, "run_id")
         .sortWithinPartitions(PARTITION_COLUMN, "run_id")
