@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each query's statement lives in ``sql/<query>.sql`` beside this module and may
 use the shared steps of ``sql/_prelude.sql`` (client lines de-duplicated and
@@ -16,11 +16,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete statement for ``name``: shared steps, then the query's own SELECT."""
     prelude = (SQL_DIR / "_prelude.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()

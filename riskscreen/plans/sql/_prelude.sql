@@ -1,4 +1,4 @@
--- Shared steps of the reference SQL (DuckDB), written as common table expressions
+-- Shared steps of the expected-result SQL (DuckDB), written as common table expressions
 -- over the views client_rows, uploads, watchlists and audit_attempts.
 -- Each query file is a SELECT that may use any of these names.
 lines AS (

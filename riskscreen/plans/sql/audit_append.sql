@@ -1,2 +1,2 @@
--- Reference result of audit_append.
+-- Expected rows of audit_append, stated in SQL.
 SELECT * FROM audit_log

@@ -1,2 +1,2 @@
--- Reference result of audit_dedup.
+-- Expected rows of audit_dedup, stated in SQL.
 SELECT * FROM audit_log

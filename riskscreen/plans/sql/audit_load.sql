@@ -1,2 +1,2 @@
--- Reference result of audit_load.
+-- Expected rows of audit_load, stated in SQL.
 SELECT * FROM attempts

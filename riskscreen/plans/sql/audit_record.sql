@@ -1,2 +1,2 @@
--- Reference result of audit_record.
+-- Expected rows of audit_record, stated in SQL.
 SELECT * FROM job_records

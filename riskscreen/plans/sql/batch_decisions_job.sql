@@ -1,4 +1,4 @@
--- Reference result of batch_decisions_job.
+-- Expected rows of batch_decisions_job, stated in SQL.
 SELECT row_id, upload_id, name, country, risk_score,
     CASE WHEN NOT is_verified THEN 'BLOCKED: KYC not verified'
          WHEN age < 18 THEN 'BLOCKED: Underage'

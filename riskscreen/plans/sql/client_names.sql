@@ -1,2 +1,2 @@
--- Reference result of client_names.
+-- Expected rows of client_names, stated in SQL.
 SELECT row_id, name FROM lines

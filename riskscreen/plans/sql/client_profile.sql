@@ -1,4 +1,4 @@
--- Reference result of client_profile.
+-- Expected rows of client_profile, stated in SQL.
 SELECT row_id, name, eligibility, amount_band, country_status,
     CASE WHEN eligibility = 'Eligible' AND country_status = 'CLEAR' AND amount_band < 4 THEN 'APPROVED' ELSE 'BLOCKED' END AS final_decision
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of decision_totals.
+-- Expected rows of decision_totals, stated in SQL.
 SELECT upload_id, CAST(count(*) AS BIGINT) AS total_clients,
     CAST(count(*) FILTER (WHERE decision = 'APPROVED') AS BIGINT) AS approved,
     CAST(count(*) FILTER (WHERE decision <> 'APPROVED') AS BIGINT) AS blocked

@@ -1,4 +1,4 @@
--- Reference result of explain_score.
+-- Expected rows of explain_score, stated in SQL.
 SELECT row_id,
     'Why ' || coalesce(name, '') || ' scored ' || CAST(weighted_score AS VARCHAR) || '/100:' || chr(10) ||
     '- Country risk — ' || country_note || ' → raw score ' || CAST(country_score AS VARCHAR) || '/100 → ' || printf('%.1f', country_score * 4 / 10.0::DOUBLE) || ' points (40% weight)' || chr(10) ||

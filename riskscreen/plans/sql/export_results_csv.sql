@@ -1,2 +1,2 @@
--- Reference result of export_results_csv.
+-- Expected rows of export_results_csv, stated in SQL.
 SELECT name, country, weighted_score, rag_rating, decision FROM screened

@@ -1,2 +1,2 @@
--- Reference result of filter_by_status.
+-- Expected rows of filter_by_status, stated in SQL.
 SELECT * FROM screened WHERE status = 'BLOCKED'

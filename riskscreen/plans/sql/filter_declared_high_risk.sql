@@ -1,2 +1,2 @@
--- Reference result of filter_declared_high_risk.
+-- Expected rows of filter_declared_high_risk, stated in SQL.
 SELECT row_id, name, risk_score FROM clients WHERE risk_score > 2

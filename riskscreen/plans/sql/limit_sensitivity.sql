@@ -1,4 +1,4 @@
--- Reference result of limit_sensitivity.
+-- Expected rows of limit_sensitivity, stated in SQL.
 SELECT CAST(g.tx_limit AS BIGINT) AS tx_limit,
     CAST(count(*) FILTER (WHERE NOT (coalesce(f.is_sanctioned, false) OR NOT f.is_verified OR f.age < 18 OR f.transaction_amount > g.tx_limit)) AS BIGINT) AS approved,
     CAST(count(*) FILTER (WHERE coalesce(f.is_sanctioned, false) OR NOT f.is_verified OR f.age < 18 OR f.transaction_amount > g.tx_limit) AS BIGINT) AS blocked,

@@ -1,2 +1,2 @@
--- Reference result of normalize_clients.
+-- Expected rows of normalize_clients, stated in SQL.
 SELECT * FROM clients

@@ -1,4 +1,4 @@
--- Reference result of report_summary.
+-- Expected rows of report_summary, stated in SQL.
 SELECT upload_id, CAST(position AS BIGINT) AS position, metric, value FROM (
     SELECT upload_id, 1 AS position, 'Generated' AS metric, strftime("timestamp", '%d %B %Y at %H:%M') AS value FROM job_records
     UNION ALL SELECT upload_id, 2, 'Analyst', analyst FROM job_records

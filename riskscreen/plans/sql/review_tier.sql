@@ -1,4 +1,4 @@
--- Reference result of review_tier.
+-- Expected rows of review_tier, stated in SQL.
 SELECT row_id, transaction_amount,
     CASE WHEN transaction_amount > 50000 THEN 'Critical'
          WHEN transaction_amount >= 20000 AND transaction_amount <= 50000 THEN 'High'

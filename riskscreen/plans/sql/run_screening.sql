@@ -1,2 +1,2 @@
--- Reference result of run_screening.
+-- Expected rows of run_screening, stated in SQL.
 SELECT * FROM screened

@@ -1,2 +1,2 @@
--- Reference result of screen_decision.
+-- Expected rows of screen_decision, stated in SQL.
 SELECT row_id, decision, status FROM screened

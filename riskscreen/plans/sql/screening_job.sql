@@ -1,2 +1,2 @@
--- Reference result of screening_job.
+-- Expected rows of screening_job, stated in SQL.
 SELECT * FROM job_screened

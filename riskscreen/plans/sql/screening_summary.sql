@@ -1,4 +1,4 @@
--- Reference result of screening_summary.
+-- Expected rows of screening_summary, stated in SQL.
 SELECT CAST(count(*) AS BIGINT) AS total_clients,
     CAST(count(*) FILTER (WHERE status = 'APPROVED') AS BIGINT) AS approved,
     CAST(count(*) FILTER (WHERE status = 'BLOCKED') AS BIGINT) AS blocked,

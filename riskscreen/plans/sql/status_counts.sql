@@ -1,2 +1,2 @@
--- Reference result of status_counts.
+-- Expected rows of status_counts, stated in SQL.
 SELECT status, CAST(count(*) AS BIGINT) AS clients FROM screened GROUP BY status

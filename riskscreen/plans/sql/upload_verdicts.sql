@@ -1,2 +1,2 @@
--- Reference result of upload_verdicts.
+-- Expected rows of upload_verdicts, stated in SQL.
 SELECT * FROM verdicts

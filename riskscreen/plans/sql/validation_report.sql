@@ -1,2 +1,2 @@
--- Reference result of validation_report.
+-- Expected rows of validation_report, stated in SQL.
 SELECT * FROM report

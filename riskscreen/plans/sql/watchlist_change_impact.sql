@@ -1,4 +1,4 @@
--- Reference result of watchlist_change_impact: lines whose country score or status differs
+-- Expected rows of watchlist_change_impact: lines whose country score or status differs
 -- between watchlist 1 and the current document.
 SELECT row_id, country, old_country_score, new_country_score, old_status, new_status FROM (
     SELECT f.row_id, f.country,

@@ -1,2 +1,2 @@
--- Reference result of watchlist_fallback.
+-- Expected rows of watchlist_fallback, stated in SQL.
 SELECT * FROM entries

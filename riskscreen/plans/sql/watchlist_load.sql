@@ -1,2 +1,2 @@
--- Reference result of watchlist_load.
+-- Expected rows of watchlist_load, stated in SQL.
 SELECT * FROM entries

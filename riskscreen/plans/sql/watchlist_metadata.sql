@@ -1,4 +1,4 @@
--- Reference result of watchlist_metadata.
+-- Expected rows of watchlist_metadata, stated in SQL.
 SELECT watchlist_id,
     coalesce(metadata.version, '—') AS version,
     coalesce(metadata.last_updated, '—') AS last_updated,
