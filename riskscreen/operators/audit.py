@@ -83,6 +83,21 @@ def audit_trend(log: DataFrame) -> DataFrame:
     return with_position(points, [F.col("timestamp").asc(), F.col("run_id").asc()])
 
 
+def analyst_activity(log: DataFrame) -> DataFrame:
+    """Per analyst (exact text): runs, clients screened, clients blocked, block rate and last run."""
+    per_analyst = log.groupBy("analyst").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("total_clients").cast("bigint").alias("total_clients"),
+        F.sum("blocked").cast("bigint").alias("total_blocked"),
+        F.max("timestamp").alias("last_run"),
+    )
+    return per_analyst.select(
+        "analyst", "runs", "total_clients", "total_blocked",
+        block_rate(F.col("total_blocked"), F.col("total_clients")).alias("block_rate_pct"),
+        "last_run",
+    )
+
+
 def analyst_or_default(analyst: Column) -> Column:
     """The typed analyst, or 'Not specified' when null or empty (white space alone is kept)."""
     return F.when(analyst.isNull() | (analyst == F.lit("")), F.lit(P.NOT_SPECIFIED_ANALYST)).otherwise(analyst)

@@ -157,3 +157,29 @@ def limit_sensitivity(
         F.col("by_limit").cast("bigint").alias("blocked_by_limit"),
     )
 
+
+
+def country_exposure(screened: DataFrame) -> DataFrame:
+    """Screened clients per listed country of the watchlist: clients, blocked and High / Critical.
+
+    Listed countries are those with a non-zero country score, so no join is
+    needed; partial counts are combined map-side.
+    """
+    return (
+        screened.filter(F.col("country_score") > 0)
+        .groupBy("country", "country_score")
+        .agg(
+            F.count(F.lit(1)).alias("clients"),
+            F.count_if(F.col("status") == F.lit(BLOCKED)).alias("blocked"),
+            F.count_if(F.col("rag_rating").isin(*HIGH_RATINGS)).alias("high_critical"),
+        )
+    )
+
+
+def check_failure_summary(report: DataFrame) -> DataFrame:
+    """Per file check: uploads checked, uploads failing it and total violations."""
+    return report.groupBy("check_no", "check_name").agg(
+        F.count(F.lit(1)).alias("uploads_checked"),
+        F.count_if(~F.col("passed")).alias("uploads_failed"),
+        F.sum("violations").cast("bigint").alias("violations"),
+    )

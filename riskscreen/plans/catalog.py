@@ -211,6 +211,15 @@ def declared_vs_computed_risk(spark: SparkSession, tables_dir: str) -> DataFrame
     return summaries.declared_vs_computed_risk(Inputs(spark, tables_dir).screened)
 
 
+def country_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.country_exposure(Inputs(spark, tables_dir).screened)
+
+
+def check_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return summaries.check_failure_summary(validation.validation_report(inputs.lines, inputs.uploads))
+
+
 def limit_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     flagged = with_sanction_flag(screenable(inputs.clients), country_lookup(inputs.entries))
@@ -298,6 +307,10 @@ def audit_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_summary_approx(audit_dedup(spark, tables_dir))
 
 
+def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.analyst_activity(audit_dedup(spark, tables_dir))
+
+
 def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_history(audit_dedup(spark, tables_dir))
 
