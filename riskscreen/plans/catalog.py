@@ -21,7 +21,7 @@ from riskscreen.operators.normalize import screenable
 from riskscreen.operators.watchlist_change import watchlist_change_impact as _change_impact
 from riskscreen.plans import jobs
 from riskscreen.plans.inputs import Inputs
-from riskscreen.schemas import AUDIT_EXPORT_COLUMNS, AUDIT_LOG
+from riskscreen import schemas
 from riskscreen.session import fresh_folder
 from riskscreen.sources import audit_log, exports
 from riskscreen.sources import tables as T
@@ -334,69 +334,33 @@ def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the de-duplicated log and read the written files back."""
     folder = fresh_folder(spark, "audit_export")
     path = f"{folder}/{audit_log.audit_export_name(dt.date.today())}"
     audit_log.audit_export_csv(audit_dedup(spark, tables_dir), path)
-    schema = AUDIT_LOG_EXPORT_SCHEMA
-    return read_csv_back(spark, path, schema)
+    return read_csv_back(spark, path, schemas.AUDIT_EXPORT)
 
 
-def _export_schema():
-    from pyspark.sql import types as T
+# --- exports (each reads its written files back) ------------------------------
 
-    fields = {f.name: f for f in AUDIT_LOG.fields}
-    return T.StructType(
-        [T.StructField("timestamp", T.StringType())] + [fields[c] for c in AUDIT_EXPORT_COLUMNS[1:]]
-    )
-
-
-AUDIT_LOG_EXPORT_SCHEMA = _export_schema()
-
-
-# --- exports -----------------------------------------------------------------
-
-def _result_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("name", T.StringType()),
-            T.StructField("country", T.StringType()),
-            T.StructField("weighted_score", T.LongType()),
-            T.StructField("rag_rating", T.StringType()),
-            T.StructField("decision", T.StringType()),
-        ]
-    )
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
 
 
 def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = exports.export_results_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), jobs_now())
-    return read_csv_back(spark, path, _result_schema())
+    path = exports.export_results_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), _now())
+    return read_csv_back(spark, path, schemas.RESULTS_EXPORT)
 
 
 def export_blocked_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = exports.export_blocked_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), jobs_now())
-    return read_csv_back(spark, path, _result_schema())
+    path = exports.export_blocked_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), _now())
+    return read_csv_back(spark, path, schemas.RESULTS_EXPORT)
 
 
 def export_decisions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     decided = legacy.kyc_first_decisions(Inputs(spark, tables_dir).clients)
     path = exports.export_decisions_csv(decided, f"{fresh_folder(spark, 'exports')}/decisions")
-    schema = T.StructType(
-        [
-            T.StructField("name", T.StringType()),
-            T.StructField("country", T.StringType()),
-            T.StructField("risk_score", T.DoubleType()),
-            T.StructField("decision", T.StringType()),
-        ]
-    )
-    return read_csv_back(spark, path, schema)
-
-
-def jobs_now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+    return read_csv_back(spark, path, schemas.DECISIONS_EXPORT)
 
 
 # --- jobs --------------------------------------------------------------------

@@ -132,3 +132,26 @@ SCREENED_COLUMNS = (
     "weighted_score",
     "rag_rating",
 )
+
+# Layouts of the CSV exports, for reading them back.
+RESULTS_EXPORT = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("weighted_score", T.LongType()),
+        T.StructField("rag_rating", T.StringType()),
+        T.StructField("decision", T.StringType()),
+    ]
+)
+DECISIONS_EXPORT = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("risk_score", T.DoubleType()),
+        T.StructField("decision", T.StringType()),
+    ]
+)
+AUDIT_EXPORT = T.StructType(
+    [T.StructField("timestamp", T.StringType())]
+    + [f for f in AUDIT_LOG.fields if f.name in AUDIT_EXPORT_COLUMNS[1:]]
+)

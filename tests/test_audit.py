@@ -90,9 +90,7 @@ def test_export_round_trip(spark, scratch_dir):
     log = A.audit_dedup(attempts(spark, [(1, "s1", "10:00:05", "a, \"quoted\".csv", 0), (2, "s2", "10:00:06", "b.csv", 1)]))
     path = f"{scratch_dir}/{audit_log.audit_export_name(dt.date(2026, 5, 4))}"
     audit_log.audit_export_csv(log, path)
-    from riskscreen.plans.catalog import AUDIT_LOG_EXPORT_SCHEMA
-
-    back = read_csv_back(spark, path, AUDIT_LOG_EXPORT_SCHEMA).collect()
+    back = read_csv_back(spark, path, schemas.AUDIT_EXPORT).collect()
     assert sorted((r["timestamp"], r["file_screened"]) for r in back) == [
         ("2026-05-04 10:00:05", 'a, "quoted".csv'),
         ("2026-05-04 10:00:06", "b.csv"),
