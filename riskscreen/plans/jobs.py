@@ -24,9 +24,11 @@ from riskscreen.operators.screening import explanation, factor_contributions, ru
 from riskscreen.operators.validation import upload_checks, upload_verdicts, validation_report
 from riskscreen.session import broadcast_if_small
 from riskscreen.sources import exports
-from riskscreen.schemas import AUDIT_LOG
+from riskscreen.policy import RunInfo
+from riskscreen.schemas import AUDIT_LOG, UPLOADS
 from riskscreen.sources.audit_log import audit_append, audit_export_csv, audit_export_name, audit_load
-from riskscreen.sources.csv_files import write_csv
+from riskscreen.sources.csv_files import client_file_lines, read_clients_csv, write_csv
+from riskscreen.sources.tables import client_lines
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -158,3 +160,28 @@ def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT
         stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation")),
         f"{out_dir}/explanations",
     )
+
+
+def screen_client_file(
+    spark: SparkSession,
+    path: str,
+    entries: DataFrame,
+    out_dir: str,
+    run: RunInfo,
+    policy: P.Policy = P.DEFAULT_POLICY,
+    upload_id: int = 0,
+    audit_log_path: str | None = None,
+) -> DataFrame:
+    """Screen one uploaded client CSV file end to end: the screening job for a single upload.
+
+    The file's header and the run details (``run``: time, analyst, file
+    name, session) describe the upload; ``policy`` gives its thresholds.
+    Returns the screened rows, or no rows when the file fails validation.
+    """
+    raw = read_clients_csv(spark, path)
+    lines = client_lines(client_file_lines(raw, upload_id))
+    upload = spark.createDataFrame(
+        [(upload_id, run.file_name, run.session_id, run.analyst, run.timestamp, policy.tx_limit, policy.min_age, raw.columns[1:])],
+        UPLOADS,
+    )
+    return screening_job(spark, lines, upload, entries, out_dir, audit_log_path, run_time=run.timestamp)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen import schemas
 from riskscreen.functions.text import null_missing
+from riskscreen.operators.ranking import with_position
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -95,3 +97,27 @@ def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+
+
+def client_file_lines(raw: DataFrame, upload_id: int) -> DataFrame:
+    """Lines of one read client file in the stored client-line layout, with exact line numbers.
+
+    ``raw`` comes from :func:`read_clients_csv`.  Line numbers count the
+    header as line 1, so the first client is line 2; they come from a
+    distributed sort on the file position (no single-task window).  A
+    required column missing from the header is null on every line, as in the
+    stored table; other extra columns are dropped.
+    """
+    present = set(raw.columns)
+    fields = [
+        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in schemas.TEXT_FIELDS
+    ]
+    ordered = with_position(raw.select("row_id", *fields), [F.col("row_id")], "_position")
+    line_no = (F.col("_position") + F.lit(1)).cast("bigint")
+    return ordered.select(
+        line_no.alias("row_id"),
+        F.lit(upload_id).cast("bigint").alias("upload_id"),
+        line_no.alias("line_no"),
+        *schemas.TEXT_FIELDS,
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+    )

@@ -57,3 +57,41 @@ def test_risk_review_job_side_outputs(spark, sf0001, scratch_dir):
     dist = spark.read.parquet(f"{out}/rag_distribution")
     assert dist.count() == 4 and dist.agg(F.sum("clients")).collect()[0][0] == rows.count()
     assert spark.read.parquet(f"{out}/factor_contributions").count() == 4 * rows.count()
+
+
+def test_screen_one_uploaded_file(spark, scratch_dir):
+    """The eight sample clients (made up) as an uploaded CSV file, with reordered and extra columns."""
+    from riskscreen.policy import RunInfo
+    from riskscreen.sources.watchlist import watchlist_load
+    from tests import builders as B
+
+    path = f"{scratch_dir}/clients.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("country,name,age,is_verified,transaction_amount,risk_score,branch\n")
+        for name, age, country, verified, amount, risk in B.SAMPLE_CLIENTS:
+            f.write(f"{country},{name},{age},{verified},{amount},{risk},north\n")
+    run = RunInfo(timestamp=dt.datetime(2026, 6, 30, 23, 0), analyst="", file_name="clients.csv", session_id="s1")
+    out = f"{scratch_dir}/file_job"
+    screened = jobs.screen_client_file(spark, path, watchlist_load(B.sample_watchlists(spark)), out, run)
+    got = {r["name"]: (r["line_no"], r["weighted_score"], r["decision"]) for r in screened.collect()}
+    assert got["Sam"] == (2, 2, "APPROVED")
+    assert got["Priya"] == (9, 22, "BLOCKED: Transaction limit crossed (£75,000 > £50,000)")
+    record = audit_load(spark, f"{out}/audit_log").collect()
+    assert [(r["analyst"], r["total_clients"], r["blocked"], r["block_rate_pct"]) for r in record] == [("Not specified", 8, 6, 75.0)]
+
+
+def test_uploaded_file_failing_validation_is_not_screened(spark, scratch_dir):
+    from riskscreen.policy import RunInfo
+    from riskscreen.sources.watchlist import watchlist_load
+    from tests import builders as B
+
+    path = f"{scratch_dir}/bad.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("name,Age,country,is_verified,transaction_amount,risk_score\nSam,25,India,True,5000,1\n")
+    run = RunInfo(timestamp=dt.datetime(2026, 6, 30, 23, 0), analyst="Ann", file_name="bad.csv", session_id="s1")
+    out = f"{scratch_dir}/bad_job"
+    screened = jobs.screen_client_file(spark, path, watchlist_load(B.sample_watchlists(spark)), out, run)
+    assert screened.count() == 0
+    report = spark.read.parquet(f"{out}/validation_report").collect()
+    assert [(r["check_no"], r["message"]) for r in report] == [(1, "Missing columns: age")]
+    assert audit_load(spark, f"{out}/audit_log").count() == 0
