@@ -40,43 +40,52 @@ EARLIER_WATCHLIST_ID = 1
 # --- sources -----------------------------------------------------------------
 
 def read_client_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client lines as text, missing-value tokens nulled, one row per line (redelivered copies collapsed)."""
     return Inputs(spark, tables_dir).lines
 
 
 def normalize_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client lines with typed fields: trimmed country, KYC flag, truncated age, amount and declared score."""
     return Inputs(spark, tables_dir).clients
 
 
 def client_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client name of every line."""
     inputs = Inputs(spark, tables_dir)
     return views.client_names(T.read_client_rows(spark, inputs.path(T.CLIENT_ROWS), ("name",)))
 
 
 def client_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, the first line in file order."""
     inputs = Inputs(spark, tables_dir)
     return views.client_at(T.read_client_rows(spark, inputs.path(T.CLIENT_ROWS), ("name",)), CLIENT_POSITION)
 
 
 def watchlist_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the current watchlist document, one row per sanctioned or high-risk entry."""
     return Inputs(spark, tables_dir).entries
 
 
 def watchlist_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current watchlist's entries, or the built-in list (with a warning) when there is no document."""
     inputs = Inputs(spark, tables_dir)
     return W.watchlist_fallback(spark, W.load_watchlists_or_none(spark, inputs.path("watchlists")))
 
 
 def watchlist_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version, last update and joined sources of every watchlist version."""
     return W.watchlist_metadata(Inputs(spark, tables_dir).watchlists)
 
 
 def watchlist_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed country of the current watchlist; sanctioned wins over high-risk."""
     return W.watchlist_countries(Inputs(spark, tables_dir).entries)
 
 
 # --- validation --------------------------------------------------------------
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, the required columns its header lacks."""
     return validation.check_required_columns(Inputs(spark, tables_dir).uploads)
 
 
@@ -103,130 +112,159 @@ upload_verdicts = _check(validation.upload_verdicts)
 # --- screening ---------------------------------------------------------------
 
 def run_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every screenable line screened under the default policy and the current watchlist."""
     return Inputs(spark, tables_dir).screened
 
 
 def country_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country score and note of every line."""
     inputs = Inputs(spark, tables_dir)
     return screening.country_risk(inputs.clients, inputs.entries)
 
 
 def transaction_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction score of every line with a numeric amount."""
     return screening.transaction_risk(Inputs(spark, tables_dir).clients)
 
 
 def kyc_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KYC score of every line."""
     return screening.kyc_risk(Inputs(spark, tables_dir).clients)
 
 
 def age_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age score of every line with a numeric age."""
     return screening.age_risk(Inputs(spark, tables_dir).clients)
 
 
 def weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four factor scores and the weighted score of every screened line."""
     return screening.weighted_score(Inputs(spark, tables_dir).screened)
 
 
 def rag_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted score and rating of every screened line."""
     return screening.rag_rating(Inputs(spark, tables_dir).screened)
 
 
 def screen_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision and status of every screened line."""
     return screening.screen_decision(Inputs(spark, tables_dir).screened)
 
 
 def block_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked lines with the reason of the first rule that blocked them."""
     return screening.block_reason(Inputs(spark, tables_dir).screened)
 
 
 def factor_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four rows per screened line: each factor's raw score, weight and points."""
     return screening.factor_contributions(Inputs(spark, tables_dir).screened)
 
 
 def explain_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A plain-text explanation of every screened line's score."""
     return screening.explain_score(Inputs(spark, tables_dir).screened)
 
 
 # --- views -------------------------------------------------------------------
 
 def filter_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened lines with status BLOCKED."""
     return views.filter_by_status(Inputs(spark, tables_dir).screened, STATUS_FILTER)
 
 
 def search_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose name matches the example pattern 'holdings|ström', ignoring case."""
     return views.search_by_name(Inputs(spark, tables_dir).clients, NAME_PATTERN).select("row_id", "upload_id", "name")
 
 
 def search_by_name_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose name contains the example text 'a. k', ignoring case."""
     return views.search_by_name_literal(Inputs(spark, tables_dir).clients, NAME_TEXT).select(
         "row_id", "upload_id", "name"
     )
 
 
 def results_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked screened lines whose name matches the example pattern, as the results table."""
     return views.results_view(Inputs(spark, tables_dir).screened, STATUS_FILTER, NAME_PATTERN)
 
 
 def filter_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose KYC flag reads as verified."""
     return views.filter_verified(Inputs(spark, tables_dir).clients).select("row_id", "upload_id", "name")
 
 
 def filter_declared_high_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose declared risk score is above 2."""
     return views.filter_declared_high_risk(Inputs(spark, tables_dir).clients, DECLARED_ABOVE).select(
         "row_id", "name", "risk_score"
     )
 
 
 def risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factor scores, total and rating of every screened line."""
     return views.risk_breakdown(Inputs(spark, tables_dir).screened)
 
 
 def amount_vs_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount, weighted score and rating of every screened line (chart data)."""
     return views.amount_vs_score(Inputs(spark, tables_dir).screened)
 
 
 def client_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload and name, the first screened line carrying exactly that name."""
     return views.client_lookup(Inputs(spark, tables_dir).screened)
 
 
 # --- summaries ---------------------------------------------------------------
 
 def screening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients, approvals, blocks, High/Critical ratings and block rate of the whole run."""
     return summaries.screening_summary(Inputs(spark, tables_dir).screened)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened lines per status."""
     return summaries.status_counts(Inputs(spark, tables_dir).screened)
 
 
 def block_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked lines per block reason."""
     return summaries.block_reason_counts(screening.block_reason(Inputs(spark, tables_dir).screened))
 
 
 def rag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened lines per rating, four rows Low to Critical."""
     return summaries.rag_distribution(Inputs(spark, tables_dir).screened)
 
 
 def declared_vs_computed_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened lines per declared risk score (1-4) and computed rating."""
     return summaries.declared_vs_computed_risk(Inputs(spark, tables_dir).screened)
 
 
 def country_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened clients, blocks and High/Critical ratings per listed country."""
     return summaries.country_exposure(Inputs(spark, tables_dir).screened)
 
 
 def check_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file check: uploads checked, uploads failing it and total violations."""
     inputs = Inputs(spark, tables_dir)
     return summaries.check_failure_summary(validation.validation_report(inputs.lines, inputs.uploads))
 
 
 def limit_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approvals and blocks under every transaction limit from 1,000 to 200,000."""
     inputs = Inputs(spark, tables_dir)
     flagged = with_sanction_flag(screenable(inputs.clients), country_lookup(inputs.entries))
     return summaries.limit_sensitivity(spark, flagged)
 
 
 def watchlist_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose country score or status differs between watchlist 1 and the current one."""
     inputs = Inputs(spark, tables_dir)
     old = W.watchlist_load(inputs.watchlists, EARLIER_WATCHLIST_ID)
     return _change_impact(inputs.clients, old, inputs.entries)
@@ -243,26 +281,31 @@ def _accepted_screening(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit record of each accepted upload's screening run."""
     inputs = Inputs(spark, tables_dir)
     screened, accepted = _accepted_screening(inputs)
     return A.audit_record(screened, inputs.uploads, accepted)
 
 
 def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report header and summary of each accepted upload as ordered metric/value pairs."""
     return reports.report_summary(audit_record(spark, tables_dir))
 
 
 def report_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's results table of each accepted upload."""
     screened, _ = _accepted_screening(Inputs(spark, tables_dir))
     return reports.report_results(screened)
 
 
 def report_blocked_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One detail sentence per blocked client of each accepted upload."""
     screened, _ = _accepted_screening(Inputs(spark, tables_dir))
     return reports.report_blocked_detail(screened)
 
 
 def upload_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted upload: counts by decision and rating, and block rate."""
     screened, accepted = _accepted_screening(Inputs(spark, tables_dir))
     return summaries.upload_summaries(screened, accepted)
 
@@ -290,32 +333,39 @@ client_profile = _legacy(legacy.client_profile)
 
 
 def decision_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: lines, approvals and blocks under the legacy batch rules."""
     return legacy.decision_totals(legacy.kyc_first_decisions(Inputs(spark, tables_dir).clients))
 
 
 # --- audit -------------------------------------------------------------------
 
 def audit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged attempts, first record per session, file and minute."""
     return A.audit_dedup(Inputs(spark, tables_dir).attempts)
 
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, clients screened, clients blocked and distinct analysts of the log."""
     return A.audit_summary(audit_dedup(spark, tables_dir))
 
 
 def audit_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As audit_summary, with an estimated distinct-analyst count."""
     return A.audit_summary_approx(audit_dedup(spark, tables_dir))
 
 
 def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, clients, blocks, block rate and last run per analyst."""
     return A.analyst_activity(audit_dedup(spark, tables_dir))
 
 
 def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged runs newest first, marking runs that blocked anyone."""
     return A.audit_history(audit_dedup(spark, tables_dir))
 
 
 def audit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients screened per logged run, oldest first."""
     return A.audit_trend(audit_dedup(spark, tables_dir))
 
 
@@ -366,18 +416,22 @@ def export_decisions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- jobs --------------------------------------------------------------------
 
 def screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the full screening job; returns the screened rows of accepted uploads."""
     inputs = Inputs(spark, tables_dir)
     return jobs.screening_job(spark, inputs.lines, inputs.uploads, inputs.entries, fresh_folder(spark, "screening_job"))
 
 
 def batch_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the legacy batch decisions job; returns the decided lines."""
     return jobs.batch_decisions_job(Inputs(spark, tables_dir).lines, fresh_folder(spark, "batch_decisions_job"))
 
 
 def audit_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the audit review; returns the run history."""
     inputs = Inputs(spark, tables_dir)
     return jobs.audit_review_job(spark, inputs.attempts, fresh_folder(spark, "audit_review_job"))
 
 
 def risk_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the portfolio risk review; returns each line's score, rating and explanation."""
     return jobs.risk_review_job(Inputs(spark, tables_dir).screened, fresh_folder(spark, "risk_review_job"))
