@@ -80,6 +80,25 @@ def audit_append(spark: SparkSession, records: DataFrame, path: str) -> None:
     )
 
 
+def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """An audit log kept as CSV with the ten original columns, in log layout.
+
+    Such a log has no run or session ids: ``run_id`` is derived from the
+    record's fields (so importing the same file twice appends nothing) and
+    ``session_id`` is null.  Timestamps are 'yyyy-MM-dd HH:mm:ss' text.
+    """
+    from riskscreen.sources.csv_files import read_csv_back
+
+    raw = read_csv_back(spark, path, schemas.AUDIT_EXPORT)
+    fields = [F.col(c) for c in schemas.AUDIT_EXPORT_COLUMNS]
+    return raw.select(
+        F.xxhash64(*fields).alias("run_id"),
+        F.lit(None).cast("string").alias("session_id"),
+        F.to_timestamp_ntz(F.col("timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
+        *schemas.AUDIT_EXPORT_COLUMNS[1:],
+    )
+
+
 def audit_export_csv(log_rows: DataFrame, path: str) -> DataFrame:
     """Write the log as CSV with its original ten columns and text timestamps, oldest first.
 

@@ -96,3 +96,19 @@ def test_export_round_trip(spark, scratch_dir):
         ("2026-05-04 10:00:06", "b.csv"),
     ]
     assert path.endswith("aml_audit_log_20260504")
+
+
+def test_import_of_a_csv_log_is_idempotent(spark, scratch_dir):
+    log = A.audit_dedup(attempts(spark, [(1, "s1", "10:00:05", "a.csv", 0), (2, "s2", "11:30:00", "b.csv", 3)]))
+    csv_path = f"{scratch_dir}/{audit_log.audit_export_name(dt.date(2026, 5, 4))}"
+    audit_log.audit_export_csv(log, csv_path)
+    imported = audit_log.read_csv_log(spark, csv_path)
+    assert [(f.name, f.dataType) for f in imported.schema] == [(f.name, f.dataType) for f in schemas.AUDIT_LOG]
+    stored = f"{scratch_dir}/log"
+    audit_log.audit_append(spark, imported, stored)
+    audit_log.audit_append(spark, audit_log.read_csv_log(spark, csv_path), stored)
+    rows = sorted((r["timestamp"], r["file_screened"], r["blocked"]) for r in audit_log.audit_load(spark, stored).collect())
+    assert rows == [
+        (dt.datetime(2026, 5, 4, 10, 0, 5), "a.csv", 0),
+        (dt.datetime(2026, 5, 4, 11, 30, 0), "b.csv", 3),
+    ]
