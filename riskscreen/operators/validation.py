@@ -1,5 +1,8 @@
 """The seven file checks and the per-upload verdict.
 
+``lines`` are client lines with the six client fields and either the notes
+text or a ``has_notes`` flag (see ``sources.tables.lines_for_checks``).
+
 A file (upload) is screened only when every check passes.  Check 1 looks at
 the header alone; checks 2-7 look at the lines and run only for uploads whose
 header holds every required column.  All line checks reduce to one
@@ -43,7 +46,10 @@ def checked_uploads(uploads: DataFrame) -> DataFrame:
 
 
 # Per-line failure predicates of checks 2-6 (true = the line fails).
-def empty_line() -> Column:
+def empty_line(columns: list[str]) -> Column:
+    """Every field missing, the notes included (given as text or as a ``has_notes`` flag)."""
+    if "has_notes" in columns:
+        return _all_null(REQUIRED_COLUMNS) & ~F.col("has_notes")
     return _all_null(TEXT_FIELDS)
 
 
@@ -92,7 +98,7 @@ def _failing(lines: DataFrame, uploads: DataFrame, predicate: Column, field: str
 
 def check_empty_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Lines whose every field, the notes column included, is missing."""
-    return _failing(lines, uploads, empty_line(), None)
+    return _failing(lines, uploads, empty_line(lines.columns), None)
 
 
 def check_age_numeric(lines: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def _line_stats(lines: DataFrame) -> DataFrame:
     """Per upload: counts of lines failing checks 2-6, and of distinct lines."""
     return lines.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(empty_line()).alias("v2"),
+        F.count_if(empty_line(lines.columns)).alias("v2"),
         F.count_if(bad_age()).alias("v3"),
         F.count_if(bad_amount()).alias("v4"),
         F.count_if(bad_risk_score()).alias("v5"),

@@ -92,7 +92,7 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _check(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs = Inputs(spark, tables_dir)
-        return fn(inputs.lines, inputs.uploads)
+        return fn(inputs.check_lines, inputs.uploads)
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -253,7 +253,7 @@ def country_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file check: uploads checked, uploads failing it and total violations."""
     inputs = Inputs(spark, tables_dir)
-    return summaries.check_failure_summary(validation.validation_report(inputs.lines, inputs.uploads))
+    return summaries.check_failure_summary(validation.validation_report(inputs.check_lines, inputs.uploads))
 
 
 def limit_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,8 +275,8 @@ def watchlist_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _accepted_screening(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     # Verdicts are one row per upload but cost a pass over the lines: keep one
     # copy so that sizing them for the broadcast does not recompute them.
-    verdicts = validation.upload_verdicts(inputs.lines, inputs.uploads).checkpoint()
-    screened = jobs.screen_accepted_uploads(inputs.lines, inputs.uploads, inputs.entries, verdicts)
+    verdicts = validation.upload_verdicts(inputs.check_lines, inputs.uploads).checkpoint()
+    screened = jobs.screen_accepted_uploads(inputs.check_lines, inputs.uploads, inputs.entries, verdicts)
     return screened, verdicts.filter(F.col("accepted")).select("upload_id")
 
 
@@ -418,7 +418,9 @@ def export_decisions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the full screening job; returns the screened rows of accepted uploads."""
     inputs = Inputs(spark, tables_dir)
-    return jobs.screening_job(spark, inputs.lines, inputs.uploads, inputs.entries, fresh_folder(spark, "screening_job"))
+    return jobs.screening_job(
+        spark, inputs.check_lines, inputs.uploads, inputs.entries, fresh_folder(spark, "screening_job")
+    )
 
 
 def batch_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

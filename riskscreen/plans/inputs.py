@@ -31,6 +31,11 @@ class Inputs:
         """Client lines: text fields, missing tokens nulled, one row per row_id."""
         return T.read_client_rows(self.spark, self.path(T.CLIENT_ROWS))
 
+    @cached_property
+    def check_lines(self) -> DataFrame:
+        """Client lines for the file checks: six client fields and a notes-present flag."""
+        return T.read_lines_for_checks(self.spark, self.path(T.CLIENT_ROWS))
+
     @cached_property
     def client_fields(self) -> DataFrame:
         """Client lines with the six client fields only (no notes)."""

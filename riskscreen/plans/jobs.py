@@ -28,7 +28,7 @@ from riskscreen.policy import RunInfo
 from riskscreen.schemas import AUDIT_LOG, UPLOADS
 from riskscreen.sources.audit_log import audit_append, audit_export_csv, audit_export_name, audit_load
 from riskscreen.sources.csv_files import client_file_lines, read_clients_csv, write_csv
-from riskscreen.sources.tables import client_lines
+from riskscreen.sources.tables import lines_for_checks
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -67,8 +67,9 @@ def screening_job(
 ) -> DataFrame:
     """Validate, screen accepted uploads, export, report and log one audit record per upload.
 
-    ``lines``: client lines after ``read_client_rows``; ``entries``: the
-    current watchlist entries.  A rejected upload yields no screened rows,
+    ``lines``: client lines after ``read_client_rows`` or, cheaper,
+    ``read_lines_for_checks`` (notes reduced to a presence flag);
+    ``entries``: the current watchlist entries.  A rejected upload yields no screened rows,
     exports, report or audit record.  Outputs below ``out_dir``:
 
     * ``validation_report`` and ``upload_verdicts``;
@@ -179,7 +180,7 @@ def screen_client_file(
     Returns the screened rows, or no rows when the file fails validation.
     """
     raw = read_clients_csv(spark, path)
-    lines = client_lines(client_file_lines(raw, upload_id))
+    lines = lines_for_checks(client_file_lines(raw, upload_id))
     upload = spark.createDataFrame(
         [(upload_id, run.file_name, run.session_id, run.analyst, run.timestamp, policy.tx_limit, policy.min_age, raw.columns[1:])],
         UPLOADS,

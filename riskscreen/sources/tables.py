@@ -38,6 +38,27 @@ def client_lines(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS)
     return with_missing_nulled(raw, fields).dropDuplicates(["row_id", "upload_id", "line_no"])
 
 
+def lines_for_checks(raw: DataFrame) -> DataFrame:
+    """Client lines for the file checks: the six client fields plus ``has_notes``.
+
+    The checks only ask whether the free-text notes are present, so the
+    notes (sometimes thousands of characters) are reduced to a flag at the
+    scan and never reach the shuffle.
+    """
+    keyed = raw.select(
+        "row_id",
+        "upload_id",
+        "line_no",
+        *[null_missing(F.col(c)).alias(c) for c in schemas.CLIENT_FIELDS],
+        null_missing(F.col("notes")).isNotNull().alias("has_notes"),
+    )
+    return keyed.dropDuplicates(["row_id", "upload_id", "line_no"])
+
+
+def read_lines_for_checks(spark: SparkSession, path: str) -> DataFrame:
+    return lines_for_checks(read_client_lines(spark, path))
+
+
 def with_missing_nulled(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_FIELDS) -> DataFrame:
     """Key columns and ``fields``, each field null when empty or a missing-value token."""
     return raw.select("row_id", "upload_id", "line_no", *[null_missing(F.col(c)).alias(c) for c in fields])

@@ -42,3 +42,12 @@ def test_positions_do_not_use_a_single_partition_window(spark, sf0001):
 def test_client_at_splits_each_upload_into_buckets(spark, sf0001):
     plan = plan_of(views.client_at(Inputs(spark, sf0001).lines, 0))
     assert "hashpartitioning(upload_id#" in plan and "_bucket" in plan
+
+
+def test_checks_shuffle_a_notes_flag_not_the_notes(spark, sf0001):
+    from riskscreen.operators.validation import validation_report
+
+    inputs = Inputs(spark, sf0001)
+    plan = plan_of(validation_report(inputs.check_lines, inputs.uploads))
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "row_id" in line]
+    assert aggregates and all("has_notes" in line and " notes#" not in line and "(notes#" not in line for line in aggregates)
