@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from riskscreen.operators import audit as A
 from riskscreen.operators import views
 from riskscreen.plans.inputs import Inputs
@@ -49,5 +51,6 @@ def test_checks_shuffle_a_notes_flag_not_the_notes(spark, sf0001):
 
     inputs = Inputs(spark, sf0001)
     plan = plan_of(validation_report(inputs.check_lines, inputs.uploads))
-    aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "row_id" in line]
-    assert aggregates and all("has_notes" in line and " notes#" not in line and "(notes#" not in line for line in aggregates)
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any(re.search(r"[^_]notes#", line) for line in aggregates)
+    assert any("has_notes" in line for line in aggregates)
