@@ -105,3 +105,20 @@ def test_random_clients_match_plain_python(spark):
     }
     assert got == expected
     assert not any(math.isnan(v[4]) for v in got.values())
+
+
+def test_limit_sensitivity_matches_screening_at_each_limit(spark, inputs):
+    """Brute force: re-screen at several limits and count, against the histogram answer."""
+    flagged = with_sanction_flag(screenable(inputs.clients), country_lookup(inputs.entries))
+    table = {r["tx_limit"]: r for r in summaries.limit_sensitivity(spark, flagged).collect()}
+    for limit in (1_000, 7_000, 25_000, 50_000, 123_000, 200_000):
+        screened = screening.run_screening(inputs.clients, inputs.entries, tx_limit=limit)
+        counts = screened.groupBy().agg(
+            F.count_if(F.col("status") == "APPROVED").alias("approved"),
+            F.count_if(F.col("status") == "BLOCKED").alias("blocked"),
+            F.count_if(F.col("decision").startswith("BLOCKED: Transaction limit crossed")).alias("by_limit"),
+        ).collect()[0]
+        row = table[limit]
+        assert (row["approved"], row["blocked"], row["blocked_by_limit"]) == (
+            counts["approved"], counts["blocked"], counts["by_limit"]
+        ), limit

@@ -49,3 +49,13 @@ def test_change_impact_lists_changed_lines(spark):
     got = {(r["row_id"], r["old_country_score"], r["new_country_score"], r["old_status"], r["new_status"])
            for r in watchlist_change_impact(clients, old, new).collect()}
     assert got == {(4, 100, 60, "BLOCKED", "BLOCKED"), (7, 100, 60, "BLOCKED", "APPROVED")}
+
+
+def test_swapping_versions_swaps_old_and_new(spark, sf0001):
+    from riskscreen.plans.inputs import Inputs
+
+    inputs = Inputs(spark, sf0001)
+    old, new = watchlist_load(inputs.watchlists, 1), inputs.entries
+    forward = {(r[0], r[1], r[2], r[3], r[4], r[5]) for r in watchlist_change_impact(inputs.clients, old, new).collect()}
+    backward = {(r[0], r[1], r[3], r[2], r[5], r[4]) for r in watchlist_change_impact(inputs.clients, new, old).collect()}
+    assert forward and forward == backward
