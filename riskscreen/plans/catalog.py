@@ -339,34 +339,44 @@ def decision_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- audit -------------------------------------------------------------------
 
-def audit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The logged attempts, first record per session, file and minute."""
+def _first_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_dedup(Inputs(spark, tables_dir).attempts)
 
 
+def audit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged attempts, first record per session, file and minute, appended to a stored log.
+
+    Records already in the log are skipped; the returned rows are the
+    records kept, read back from the log.
+    """
+    path = fresh_folder(spark, "audit_log")
+    audit_log.audit_append(spark, _first_per_minute(spark, tables_dir), path)
+    return audit_log.audit_load(spark, path)
+
+
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, clients screened, clients blocked and distinct analysts of the log."""
-    return A.audit_summary(audit_dedup(spark, tables_dir))
+    return A.audit_summary(_first_per_minute(spark, tables_dir))
 
 
 def audit_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As audit_summary, with an estimated distinct-analyst count."""
-    return A.audit_summary_approx(audit_dedup(spark, tables_dir))
+    return A.audit_summary_approx(_first_per_minute(spark, tables_dir))
 
 
 def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, clients, blocks, block rate and last run per analyst."""
-    return A.analyst_activity(audit_dedup(spark, tables_dir))
+    return A.analyst_activity(_first_per_minute(spark, tables_dir))
 
 
 def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged runs newest first, marking runs that blocked anyone."""
-    return A.audit_history(audit_dedup(spark, tables_dir))
+    return A.audit_history(_first_per_minute(spark, tables_dir))
 
 
 def audit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients screened per logged run, oldest first."""
-    return A.audit_trend(audit_dedup(spark, tables_dir))
+    return A.audit_trend(_first_per_minute(spark, tables_dir))
 
 
 def audit_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +387,7 @@ def audit_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the de-duplicated attempts to a new log, twice, and read the log back."""
     path = fresh_folder(spark, "audit_log")
-    kept = audit_dedup(spark, tables_dir)
+    kept = _first_per_minute(spark, tables_dir)
     audit_log.audit_append(spark, kept, path)
     audit_log.audit_append(spark, kept, path)
     return audit_log.audit_load(spark, path)
@@ -387,7 +397,7 @@ def audit_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the de-duplicated log and read the written files back."""
     folder = fresh_folder(spark, "audit_export")
     path = f"{folder}/{audit_log.audit_export_name(dt.date.today())}"
-    audit_log.audit_export_csv(audit_dedup(spark, tables_dir), path)
+    audit_log.audit_export_csv(_first_per_minute(spark, tables_dir), path)
     return read_csv_back(spark, path, schemas.AUDIT_EXPORT)
 
 
