@@ -1,8 +1,8 @@
-"""Command-line entry point, for ``spark-submit`` or ``python -m riskscreen``.
+"""Command-line entry point, for ``spark-submit riskscreen/__main__.py`` or ``python -m riskscreen``.
 
 Examples::
 
-    spark-submit --py-files riskscreen.zip -m riskscreen screening-job --tables /data/screening --out /data/runs/2026-06-30
+    spark-submit --py-files riskscreen.zip riskscreen/__main__.py screening-job --tables /data/screening --out /data/runs/2026-06-30
     python -m riskscreen query run_screening --tables /data/screening --out /data/screened
     python -m riskscreen list
 """
