@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL = "All"
@@ -27,22 +27,32 @@ def filter_by_status(screened: DataFrame, status: str = ALL) -> DataFrame:
     return screened.filter(F.col("status") == F.lit(status))
 
 
-def search_by_name(df: DataFrame, pattern: str) -> DataFrame:
-    """Rows whose name matches the regular expression anywhere, ignoring case (non-ASCII too).
+def name_matches(pattern: str) -> Column:
+    """The name matches the regular expression anywhere, ignoring case (non-ASCII too).
 
     The pattern uses Java regular-expression syntax.  Null names never match;
-    an empty pattern keeps every row.
+    an empty pattern matches every row.
     """
     if pattern == "":
-        return df
-    return df.filter(F.col("name").rlike("(?iu)" + pattern))
+        return F.lit(True)
+    return F.col("name").rlike("(?iu)" + pattern)
+
+
+def name_contains(text: str) -> Column:
+    """The name contains ``text`` literally when both are lower-cased; empty text matches every row."""
+    if text == "":
+        return F.lit(True)
+    return F.lower(F.col("name")).contains(F.lower(F.lit(text)))
+
+
+def search_by_name(df: DataFrame, pattern: str) -> DataFrame:
+    """Rows whose name matches the regular expression anywhere, ignoring case (see :func:`name_matches`)."""
+    return df.filter(name_matches(pattern))
 
 
 def search_by_name_literal(df: DataFrame, text: str) -> DataFrame:
     """Rows whose name contains ``text`` literally when both are lower-cased."""
-    if text == "":
-        return df
-    return df.filter(F.lower(F.col("name")).contains(F.lower(F.lit(text))))
+    return df.filter(name_contains(text))
 
 
 def results_view(screened: DataFrame, status: str = ALL, pattern: str = "") -> DataFrame:

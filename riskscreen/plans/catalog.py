@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from riskscreen.operators import audit as A
 from riskscreen.operators import legacy, reports, screening, summaries, validation, views
 from riskscreen.operators.screening import country_lookup, with_sanction_flag
+from riskscreen.functions.text import to_number, to_verified
+from riskscreen.operators.normalize import normalize_clients as normalize_lines
 from riskscreen.operators.normalize import screenable
+from riskscreen.schemas import CLIENT_FIELDS
 from riskscreen.operators.watchlist_change import watchlist_change_impact as _change_impact
 from riskscreen.plans import jobs
 from riskscreen.plans.inputs import Inputs
@@ -174,33 +177,45 @@ def filter_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.filter_by_status(Inputs(spark, tables_dir).screened, STATUS_FILTER)
 
 
+def _matching_lines(spark: SparkSession, tables_dir: str, where) -> DataFrame:
+    """Client lines passing a line-level predicate, filtered before the copies are collapsed."""
+    path = T.table_path(tables_dir, T.CLIENT_ROWS)
+    return normalize_lines(T.read_client_rows(spark, path, CLIENT_FIELDS, where=where))
+
+
 def search_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose name matches the example pattern 'holdings|ström', ignoring case."""
-    return views.search_by_name(Inputs(spark, tables_dir).clients, NAME_PATTERN).select("row_id", "upload_id", "name")
+    lines = _matching_lines(spark, tables_dir, views.name_matches(NAME_PATTERN))
+    return lines.select("row_id", "upload_id", "name")
 
 
 def search_by_name_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose name contains the example text 'a. k', ignoring case."""
-    return views.search_by_name_literal(Inputs(spark, tables_dir).clients, NAME_TEXT).select(
-        "row_id", "upload_id", "name"
-    )
+    lines = _matching_lines(spark, tables_dir, views.name_contains(NAME_TEXT))
+    return lines.select("row_id", "upload_id", "name")
 
 
 def results_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blocked screened lines whose name matches the example pattern, as the results table."""
-    return views.results_view(Inputs(spark, tables_dir).screened, STATUS_FILTER, NAME_PATTERN)
+    """Blocked screened lines whose name matches the example pattern, as the results table.
+
+    Screening is a function of each line alone, so the name search runs
+    before the copies are collapsed and only matching lines are shuffled.
+    """
+    lines = _matching_lines(spark, tables_dir, views.name_matches(NAME_PATTERN))
+    screened = screening.run_screening(lines, Inputs(spark, tables_dir).entries)
+    return views.results_view(screened, STATUS_FILTER, NAME_PATTERN)
 
 
 def filter_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose KYC flag reads as verified."""
-    return views.filter_verified(Inputs(spark, tables_dir).clients).select("row_id", "upload_id", "name")
+    lines = _matching_lines(spark, tables_dir, to_verified(F.col("is_verified")))
+    return lines.select("row_id", "upload_id", "name")
 
 
 def filter_declared_high_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose declared risk score is above 2."""
-    return views.filter_declared_high_risk(Inputs(spark, tables_dir).clients, DECLARED_ABOVE).select(
-        "row_id", "name", "risk_score"
-    )
+    lines = _matching_lines(spark, tables_dir, to_number(F.col("risk_score")) > F.lit(float(DECLARED_ABOVE)))
+    return lines.select("row_id", "name", "risk_score")
 
 
 def risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,10 +65,19 @@ def with_missing_nulled(raw: DataFrame, fields: tuple[str, ...] = schemas.TEXT_F
 
 
 def read_client_rows(
-    spark: SparkSession, path: str, fields: tuple[str, ...] = schemas.TEXT_FIELDS
+    spark: SparkSession, path: str, fields: tuple[str, ...] = schemas.TEXT_FIELDS, where=None
 ) -> DataFrame:
-    """:func:`read_client_lines` followed by :func:`client_lines`."""
-    return client_lines(read_client_lines(spark, path), fields)
+    """:func:`read_client_lines` followed by :func:`client_lines`.
+
+    ``where`` is an optional predicate over the key columns and ``fields``
+    (missing-value tokens already null).  Copies of a line are identical, so
+    filtering before collapsing them keeps exactly the same lines, and only
+    the lines that pass are shuffled.
+    """
+    lines = with_missing_nulled(read_client_lines(spark, path), fields)
+    if where is not None:
+        lines = lines.filter(where)
+    return lines.dropDuplicates(["row_id", "upload_id", "line_no"])
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:

@@ -54,3 +54,12 @@ def test_checks_shuffle_a_notes_flag_not_the_notes(spark, sf0001):
     aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
     assert aggregates and not any(re.search(r"[^_]notes#", line) for line in aggregates)
     assert any("has_notes" in line for line in aggregates)
+
+
+def test_name_search_runs_before_the_shuffle(spark, sf0001):
+    from riskscreen.plans import catalog
+
+    plan = plan_of(catalog.search_by_name(spark, sf0001))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(row_id" in line)
+    assert any("RLIKE" in line.upper() for line in lines[exchange:])
