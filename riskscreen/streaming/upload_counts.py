@@ -7,6 +7,11 @@ aggregation whose partial counts are combined map-side, so a huge upload is
 no hotter than a small one.  Update mode emits the uploads whose counts
 changed in each micro-batch; they go to a changelog whose latest row per
 upload is the current count.
+
+The uploads table is read when the query starts, so an upload must be
+registered before its lines land (as the upload flow does: the file is
+recorded, then its lines arrive); restart the query to pick up a newer
+uploads table.
 """
 
 from __future__ import annotations
