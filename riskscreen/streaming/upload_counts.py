@@ -10,8 +10,8 @@ upload is the current count.
 
 The uploads table is read when the query starts, so an upload must be
 registered before its lines land (as the upload flow does: the file is
-recorded, then its lines arrive); restart the query to pick up a newer
-uploads table.
+recorded, then its lines arrive); lines of an upload missing from it are
+not counted.
 """
 
 from __future__ import annotations
