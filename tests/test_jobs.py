@@ -86,6 +86,7 @@ def test_uploaded_file_failing_validation_is_not_screened(spark, scratch_dir):
     from tests import builders as B
 
     path = f"{scratch_dir}/bad.csv"
+    # A made-up file whose header spells a required column in another case.
     with open(path, "w", encoding="utf-8") as f:
         f.write("name,Age,country,is_verified,transaction_amount,risk_score\nSam,25,India,True,5000,1\n")
     run = RunInfo(timestamp=dt.datetime(2026, 6, 30, 23, 0), analyst="Ann", file_name="bad.csv", session_id="s1")

@@ -1,4 +1,7 @@
-"""Parsing of raw fields and the legacy rule presets at their boundaries."""
+"""Parsing of raw fields and the legacy rule presets at their boundaries.
+
+All values and clients here are made up for the tests.
+"""
 
 from __future__ import annotations
 

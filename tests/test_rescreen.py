@@ -1,4 +1,7 @@
-"""Re-screening a stored table after a watchlist update rewrites only what changed."""
+"""Re-screening a stored table after a watchlist update rewrites only what changed.
+
+The watchlists built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

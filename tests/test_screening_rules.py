@@ -1,4 +1,7 @@
-"""Screening rules on the sample clients and at every boundary."""
+"""Screening rules on the sample clients and at every boundary.
+
+All clients and watchlists here are made up for the tests.
+"""
 
 from __future__ import annotations
 

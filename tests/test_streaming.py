@@ -1,4 +1,7 @@
-"""Streams over landing folders: late copies, restarts and late earlier audit records."""
+"""Streams over landing folders: late copies, restarts and late earlier audit records.
+
+All lines and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 
