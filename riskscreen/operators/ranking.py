@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskscreen.session import reliable_checkpoint
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the row's 1-based place in ``order`` (which must be a total order)."""
-    tagged = (
+    tagged = reliable_checkpoint(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     # One row per partition, so this small window is bounded by the partition count.

@@ -25,7 +25,7 @@ from riskscreen.operators.watchlist_change import watchlist_change_impact as _ch
 from riskscreen.plans import jobs
 from riskscreen.plans.inputs import Inputs
 from riskscreen.schemas import CLIENT_FIELDS
-from riskscreen.session import fresh_folder
+from riskscreen.session import fresh_folder, reliable_checkpoint
 from riskscreen.sources import audit_log, exports
 from riskscreen.sources import tables as T
 from riskscreen.sources import watchlist as W
@@ -290,7 +290,7 @@ def watchlist_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _accepted_screening(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     # Verdicts are one row per upload but cost a pass over the lines: keep one
     # copy so that sizing them for the broadcast does not recompute them.
-    verdicts = validation.upload_verdicts(inputs.check_lines, inputs.uploads).checkpoint()
+    verdicts = reliable_checkpoint(validation.upload_verdicts(inputs.check_lines, inputs.uploads))
     screened = jobs.screen_accepted_uploads(inputs.check_lines, inputs.uploads, inputs.entries, verdicts)
     return screened, verdicts.filter(F.col("accepted")).select("upload_id")
 
