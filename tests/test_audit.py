@@ -112,3 +112,25 @@ def test_import_of_a_csv_log_is_idempotent(spark, scratch_dir):
         (dt.datetime(2026, 5, 4, 10, 0, 5), "a.csv", 0),
         (dt.datetime(2026, 5, 4, 11, 30, 0), "b.csv", 3),
     ]
+
+
+def test_dedup_matches_plain_python_on_random_attempts(spark):
+    """Random made-up attempts: reruns within a minute, several sessions, redelivered copies."""
+    import random
+
+    rng = random.Random(21)
+    rows = []
+    for run_id in range(1, 400):
+        second = rng.randint(0, 600)
+        hms = f"10:{second // 60:02d}:{second % 60:02d}"
+        rows.append((run_id, rng.choice(["s1", "s2", "s3"]), hms, rng.choice(["a.csv", "b.csv", "A.csv"]), rng.randint(0, 3)))
+    rows += rng.sample(rows, 40)
+    df = attempts(spark, rows)
+    best = {}
+    for run_id, session, hms, file, _ in rows:
+        key = (session, file, hms[:5])
+        candidate = (hms, run_id)
+        if key not in best or candidate < best[key]:
+            best[key] = candidate
+    expected = sorted(run_id for _, run_id in best.values())
+    assert sorted(r["run_id"] for r in A.audit_dedup(df).collect()) == expected
