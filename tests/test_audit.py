@@ -134,3 +134,15 @@ def test_dedup_matches_plain_python_on_random_attempts(spark):
             best[key] = candidate
     expected = sorted(run_id for _, run_id in best.values())
     assert sorted(r["run_id"] for r in A.audit_dedup(df).collect()) == expected
+
+
+def test_approx_summary_against_exact_on_stored_tables(spark, sf0001, odd_dir):
+    from riskscreen.plans import catalog
+
+    for tables in (sf0001, odd_dir):
+        exact = catalog.audit_summary(spark, tables).collect()[0]
+        approx = catalog.audit_summary_approx(spark, tables).collect()[0]
+        assert (approx["runs"], approx["total_clients"], approx["total_blocked"]) == (
+            exact["runs"], exact["total_clients"], exact["total_blocked"]
+        )
+        assert abs(approx["unique_analysts"] - exact["unique_analysts"]) <= 0.05 * exact["unique_analysts"]
