@@ -107,6 +107,8 @@ def run_screening(
     watchlist entries.  Lines whose age or amount is not a number are left
     out.  Decision and score are computed independently of each other.
     """
+    if isinstance(tx_limit, int) and isinstance(min_age, int):
+        P.Policy(tx_limit, min_age)  # rejects a limit that is not positive
     flagged = with_sanction_flag(screenable(clients), country_lookup(entries))
     return score_and_decide(flagged, tx_limit, min_age)
 

@@ -152,3 +152,8 @@ def test_points_and_explanation_text(spark):
     ]
     points = {r["factor"]: r["points"] for r in screening.factor_contributions(screened).collect()}
     assert points == {"Country risk": 40.0, "Transaction risk": 4.5, "KYC risk": 20.0, "Age risk": 3.0}
+
+
+def test_a_limit_must_be_positive(spark):
+    with pytest.raises(ValueError):
+        screen(spark, B.SAMPLE_CLIENTS, tx_limit=0)
