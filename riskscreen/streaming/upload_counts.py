@@ -1,21 +1,23 @@
 """Running per-upload screening counts over a stream of client lines.
 
 Lines are de-duplicated by keyed state on ``row_id`` (a copy counts once,
-however late), screened with their upload's own thresholds (a stream-static
-join with the uploads table), and counted per upload by a streaming
-aggregation whose partial counts are combined map-side, so a huge upload is
-no hotter than a small one.  Update mode emits the uploads whose counts
-changed in each micro-batch; they go to a changelog whose latest row per
-upload is the current count.
-
-The uploads table is read when the query starts, so an upload must be
-registered before its lines land (as the upload flow does: the file is
-recorded, then its lines arrive); lines of an upload missing from it are
-not counted.
+however late).  Each micro-batch then reads the uploads table as it stands,
+screens the lines of known uploads with their upload's own thresholds, and
+stores the per-upload counts of that batch, combined map-side so a huge
+upload is no hotter than a small one.  Lines of an upload that is not
+registered yet are kept in a pending snapshot and retried with the next
+batch.  The current count of an upload is the sum of its batch counts.
+
+Per batch, the counts and the pending snapshot go to ``batch_id=<n>``
+folders that a replayed batch simply rewrites, so a restart neither loses
+nor double counts lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,13 +32,13 @@ from riskscreen.streaming.screening import distinct_lines
 COUNT_COLUMNS = ["upload_id", "total_clients", "approved", "blocked", "high_critical"]
 
 
-def upload_counts(stream: DataFrame, uploads: DataFrame, entries: DataFrame) -> DataFrame:
-    """Streaming aggregation of screened lines per upload (every upload; no file-level gate)."""
+def batch_counts(lines: DataFrame, uploads: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per-upload counts of screened lines whose upload is in ``uploads`` (no file-level gate)."""
     policies = uploads.select(
         "upload_id", F.col("tx_limit").alias("_tx_limit"), F.col("min_age").alias("_min_age")
     )
-    lines = distinct_lines(stream).join(broadcast_if_small(policies), "upload_id")
-    clients = normalize_clients(lines, keep=["_tx_limit", "_min_age"])
+    known = lines.join(broadcast_if_small(policies), "upload_id")
+    clients = normalize_clients(known, keep=["_tx_limit", "_min_age"])
     screened = run_screening(clients, entries, tx_limit=F.col("_tx_limit"), min_age=F.col("_min_age"))
     return screened.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_clients"),
@@ -46,23 +48,46 @@ def upload_counts(stream: DataFrame, uploads: DataFrame, entries: DataFrame) ->
     )
 
 
+def _pending_before(spark: SparkSession, pending: str, batch_id: int, schema) -> DataFrame:
+    """Lines still waiting for their upload after the previous batch (none before the first)."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(f"{pending}/batch_id={batch_id - 1}")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e.getCondition() or "") or "Path does not exist" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def start_upload_count_stream(
     stream: DataFrame,
-    uploads: DataFrame,
+    load_uploads: Callable[[], DataFrame],
     entries: DataFrame,
     changes: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start counting into the changelog at ``changes``."""
+    """Start counting into ``changes`` (per-batch counts) with pending lines under ``<changes>_pending``.
+
+    ``load_uploads`` returns the uploads table as it stands; it is called
+    once per micro-batch, so uploads registered after the query started are
+    picked up.
+    """
+    pending = f"{changes}_pending"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, changes)
+        spark = batch.sparkSession
+        waiting = _pending_before(spark, pending, batch_id, batch.schema)
+        lines = batch.unionByName(waiting)
+        uploads = load_uploads()
+        changelog.write_batch(batch_counts(lines, uploads, entries), batch_id, changes)
+        unknown = lines.join(uploads.select("upload_id"), "upload_id", "left_anti")
+        unknown.write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
 
     writer = (
-        upload_counts(stream, uploads, entries)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        distinct_lines(stream)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(store)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -70,5 +95,9 @@ def start_upload_count_stream(
 
 
 def current_counts(spark: SparkSession, changes: str) -> DataFrame:
-    """The counts as they stand: the latest change per upload."""
-    return changelog.latest(spark, changes, ["upload_id"], COUNT_COLUMNS)
+    """The counts as they stand: per upload, the sum of its batch counts."""
+    return (
+        spark.read.parquet(changes)
+        .groupBy("upload_id")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS[1:]])
+    )

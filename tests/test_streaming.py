@@ -71,7 +71,7 @@ def test_upload_count_stream_counts_each_line_once(spark, scratch_dir):
 
     def run():
         stream = sources.client_line_stream(spark, landing, files_per_batch=1)
-        upload_counts.start_upload_count_stream(stream, uploads, entries, changes, ckpt).awaitTermination()
+        upload_counts.start_upload_count_stream(stream, lambda: uploads, entries, changes, ckpt).awaitTermination()
 
     land(lines.limit(4), landing)
     run()
@@ -79,3 +79,25 @@ def test_upload_count_stream_counts_each_line_once(spark, scratch_dir):
     run()
     row = upload_counts.current_counts(spark, changes).collect()[0].asDict()
     assert row == {"upload_id": 1, "total_clients": 8, "approved": 2, "blocked": 6, "high_critical": 1}
+
+
+def test_lines_of_a_later_registered_upload_are_counted_once_it_exists(spark, scratch_dir):
+    landing, changes, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
+    entries = watchlist_load(B.sample_watchlists(spark))
+    registered = [B.uploads(spark, [(1, "f.csv", "s", "Ann", B.T0, 50000, 18, B.FULL_HEADER)])]
+
+    def run():
+        stream = sources.client_line_stream(spark, landing, files_per_batch=1)
+        upload_counts.start_upload_count_stream(stream, lambda: registered[0], entries, changes, ckpt).awaitTermination()
+
+    land(B.client_lines(spark, B.SAMPLE_CLIENTS[:3], upload_id=1), landing)
+    land(B.client_lines(spark, B.SAMPLE_CLIENTS[3:], upload_id=2, first_row_id=10), landing)
+    run()
+    assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3}
+    registered[0] = B.uploads(
+        spark,
+        [(1, "f.csv", "s", "Ann", B.T0, 50000, 18, B.FULL_HEADER), (2, "g.csv", "s", "Ann", B.T0, 50000, 18, B.FULL_HEADER)],
+    )
+    land(B.client_lines(spark, B.SAMPLE_CLIENTS[:1], upload_id=1), landing)
+    run()
+    assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3, 2: 5}
