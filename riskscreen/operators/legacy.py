@@ -34,32 +34,39 @@ def decision_totals(decided: DataFrame) -> DataFrame:
 
 
 def kyc_gate(clients: DataFrame) -> DataFrame:
+    """Lines with an age gated on KYC and age 18, in the legacy wording."""
     return clients.filter(F.col("age").isNotNull()).select("row_id", L.kyc_gate(F.col("is_verified"), F.col("age")).alias("kyc_result"))
 
 
 def eligibility(clients: DataFrame) -> DataFrame:
+    """Lines with an age marked Eligible (verified and 18 or over) or Ineligible."""
     return clients.filter(F.col("age").isNotNull()).select("row_id", L.eligibility(F.col("is_verified"), F.col("age")).alias("eligibility"))
 
 
 def amount_band_4(clients: DataFrame) -> DataFrame:
+    """Four legacy amount bands: up to 10,000, 30,000, 50,000, and above."""
     return clients.filter(F.col("transaction_amount").isNotNull()).select("row_id", "transaction_amount", L.amount_band_4(F.col("transaction_amount")).alias("band"))
 
 
 def amount_band_3(clients: DataFrame) -> DataFrame:
+    """Three legacy amount bands: up to 10,000, 30,000, and above."""
     return clients.filter(F.col("transaction_amount").isNotNull()).select("row_id", "transaction_amount", L.amount_band_3(F.col("transaction_amount")).alias("band"))
 
 
 def review_tier(clients: DataFrame) -> DataFrame:
+    """Manual review tier of each amount: Critical, High, Medium or Auto Approved."""
     return clients.filter(F.col("transaction_amount").isNotNull()).select(
         "row_id", "transaction_amount", L.review_tier(F.col("transaction_amount")).alias("review_tier")
     )
 
 
 def country_tier(clients: DataFrame) -> DataFrame:
+    """Legacy country tier: High for Iran, North Korea, Syria; Medium for Nigeria, Pakistan; else Low."""
     return clients.select("row_id", "country", L.country_tier(F.col("country")).alias("country_tier"))
 
 
 def flag_large_amount(clients: DataFrame, threshold: float = L.LARGE_AMOUNT_THRESHOLD) -> DataFrame:
+    """Whether each amount is strictly above the threshold (default 10,000)."""
     return clients.filter(F.col("transaction_amount").isNotNull()).select(
         "row_id", "transaction_amount", L.is_large_amount(F.col("transaction_amount"), threshold).alias("is_suspicious")
     )

@@ -102,14 +102,17 @@ def check_empty_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def check_age_numeric(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Lines of checked uploads whose age is missing or not a number."""
     return _failing(lines, uploads, bad_age(), "age")
 
 
 def check_amount_numeric(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Lines of checked uploads whose transaction amount is missing or not a number."""
     return _failing(lines, uploads, bad_amount(), "transaction_amount")
 
 
 def check_risk_score_range(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Lines of checked uploads whose declared risk score is missing, not a number or outside 1 to 4."""
     return _failing(lines, uploads, bad_risk_score(), "risk_score")
 
 
