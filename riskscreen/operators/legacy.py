@@ -13,9 +13,11 @@ from riskscreen.operators.normalize import screenable
 
 def kyc_first_decisions(clients: DataFrame, labels: dict | None = None) -> DataFrame:
     """Screenable lines decided by the batch rules, keeping upload_id and the declared score."""
+    decision = L.kyc_first_decision(
+        F.col("is_verified"), F.col("age"), F.col("country"), F.col("transaction_amount"), labels
+    )
     return screenable(clients).select(
-        "row_id", "upload_id", "name", "country", "risk_score",
-        L.kyc_first_decision(F.col("is_verified"), F.col("age"), F.col("country"), F.col("transaction_amount"), labels).alias("decision"),
+        "row_id", "upload_id", "name", "country", "risk_score", decision.alias("decision")
     ).withColumn("status", status_of(F.col("decision")))
 
 
@@ -35,22 +37,26 @@ def decision_totals(decided: DataFrame) -> DataFrame:
 
 def kyc_gate(clients: DataFrame) -> DataFrame:
     """Lines with an age gated on KYC and age 18, in the legacy wording."""
-    return clients.filter(F.col("age").isNotNull()).select("row_id", L.kyc_gate(F.col("is_verified"), F.col("age")).alias("kyc_result"))
+    age = F.col("age")
+    return clients.filter(age.isNotNull()).select("row_id", L.kyc_gate(F.col("is_verified"), age).alias("kyc_result"))
 
 
 def eligibility(clients: DataFrame) -> DataFrame:
     """Lines with an age marked Eligible (verified and 18 or over) or Ineligible."""
-    return clients.filter(F.col("age").isNotNull()).select("row_id", L.eligibility(F.col("is_verified"), F.col("age")).alias("eligibility"))
+    age = F.col("age")
+    return clients.filter(age.isNotNull()).select("row_id", L.eligibility(F.col("is_verified"), age).alias("eligibility"))
 
 
 def amount_band_4(clients: DataFrame) -> DataFrame:
     """Four legacy amount bands: up to 10,000, 30,000, 50,000, and above."""
-    return clients.filter(F.col("transaction_amount").isNotNull()).select("row_id", "transaction_amount", L.amount_band_4(F.col("transaction_amount")).alias("band"))
+    amount = F.col("transaction_amount")
+    return clients.filter(amount.isNotNull()).select("row_id", "transaction_amount", L.amount_band_4(amount).alias("band"))
 
 
 def amount_band_3(clients: DataFrame) -> DataFrame:
     """Three legacy amount bands: up to 10,000, 30,000, and above."""
-    return clients.filter(F.col("transaction_amount").isNotNull()).select("row_id", "transaction_amount", L.amount_band_3(F.col("transaction_amount")).alias("band"))
+    amount = F.col("transaction_amount")
+    return clients.filter(amount.isNotNull()).select("row_id", "transaction_amount", L.amount_band_3(amount).alias("band"))
 
 
 def review_tier(clients: DataFrame) -> DataFrame:

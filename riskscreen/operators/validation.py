@@ -164,7 +164,10 @@ def _duplicate_stats(lines: DataFrame) -> DataFrame:
     return (
         _repeated_names(lines)
         .groupBy("upload_id")
-        .agg(F.count(F.lit(1)).alias("v7"), F.array_join(F.transform(named, lambda x: x.getField("name")), ", ").alias("dup_names"))
+        .agg(
+            F.count(F.lit(1)).alias("v7"),
+            F.array_join(F.transform(named, lambda x: x.getField("name")), ", ").alias("dup_names"),
+        )
     )
 
 

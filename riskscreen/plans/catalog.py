@@ -423,16 +423,19 @@ def _now() -> dt.datetime:
 
 
 def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every screened line exported as CSV, read back from the written files."""
     path = exports.export_results_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), _now())
     return read_csv_back(spark, path, schemas.RESULTS_EXPORT)
 
 
 def export_blocked_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked screened lines exported as CSV, read back from the written files."""
     path = exports.export_blocked_csv(Inputs(spark, tables_dir).screened, fresh_folder(spark, "exports"), _now())
     return read_csv_back(spark, path, schemas.RESULTS_EXPORT)
 
 
 def export_decisions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy batch decisions exported as CSV (batch layout), read back from the written files."""
     decided = legacy.kyc_first_decisions(Inputs(spark, tables_dir).clients)
     path = exports.export_decisions_csv(decided, f"{fresh_folder(spark, 'exports')}/decisions")
     return read_csv_back(spark, path, schemas.DECISIONS_EXPORT)
