@@ -28,9 +28,12 @@ def test_screening_job_outputs_and_restart(spark, sf0001, scratch_dir):
     exports = Path(out) / "exports"
     assert (exports / "aml_results_20260701_093000").is_dir() and (exports / "aml_blocked_20260701_093000").is_dir()
 
+    export_files = sorted(str(p.relative_to(exports)) for p in exports.rglob("*.csv"))
+
     again = jobs.screening_job(spark, inputs.lines, inputs.uploads, inputs.entries, out, run_time=run_time)
     assert again.count() == n_rows
     assert audit_load(spark, f"{out}/audit_log").count() == n_log
+    assert len(sorted(str(p.relative_to(exports)) for p in exports.rglob("*.csv"))) == len(export_files)
 
 
 def test_batch_decisions_job_writes_file_and_totals(spark, sf0001, scratch_dir):
