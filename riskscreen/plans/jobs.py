@@ -6,12 +6,14 @@ session/file/minute groups) that are not stored yet, so a job restarted after
 a stop leaves no duplicate rows, files or audit records.  Intermediate
 results that feed several outputs are written once and read back, which
 also cuts their lineage: a lost executor recomputes from the stored copy,
-not from the raw input.
+not from the raw input.  Outputs that do not depend on each other are
+submitted from driver threads so that their Spark jobs run side by side.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _run_together(*steps, workers: int = 4) -> None:
+    """Run independent Spark actions from driver threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -85,31 +94,37 @@ def screening_job(
     # store them once instead of shuffling the raw lines three times.
     lines = _write(lines, f"{out_dir}/lines")
     checks = _write(upload_checks(lines, uploads), f"{out_dir}/upload_checks")
-    _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report")
-    verdicts = _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts")
+    _run_together(
+        lambda: _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report"),
+        lambda: _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts"),
+    )
+    verdicts = spark.read.parquet(f"{out_dir}/upload_verdicts")
     screened = _write(screen_accepted_uploads(lines, uploads, entries, verdicts), f"{out_dir}/screened")
 
     per_upload = ["upload_id"]
     in_file_order = ["line_no"]
-    write_csv(
-        screened.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
-        f"{out_dir}/exports/{exports.results_name(run_time)}",
-        partition_by=per_upload,
-        order_by=in_file_order,
-    )
-    write_csv(
-        screened.filter(F.col("decision").contains("BLOCKED")).select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
-        f"{out_dir}/exports/{exports.blocked_name(run_time)}",
-        partition_by=per_upload,
-        order_by=in_file_order,
-    )
-
     accepted = verdicts.filter(F.col("accepted")).select("upload_id")
     records = _write(A.audit_record(screened, uploads, accepted), f"{out_dir}/audit_records")
-    _write(reports.report_summary(records), f"{out_dir}/report_summary")
-    _write(reports.report_results(screened), f"{out_dir}/report_results")
-    _write(reports.report_blocked_detail(screened), f"{out_dir}/report_blocked_detail")
-    A.append_first_per_minute(spark, records.withColumn("run_id", F.col("upload_id")), audit_log_path)
+    blocked = screened.filter(F.col("decision").contains("BLOCKED"))
+    # Independent outputs: submitted together so that their jobs overlap on the cluster.
+    _run_together(
+        lambda: write_csv(
+            screened.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
+            f"{out_dir}/exports/{exports.results_name(run_time)}",
+            partition_by=per_upload,
+            order_by=in_file_order,
+        ),
+        lambda: write_csv(
+            blocked.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
+            f"{out_dir}/exports/{exports.blocked_name(run_time)}",
+            partition_by=per_upload,
+            order_by=in_file_order,
+        ),
+        lambda: _write(reports.report_summary(records), f"{out_dir}/report_summary"),
+        lambda: _write(reports.report_results(screened), f"{out_dir}/report_results"),
+        lambda: _write(reports.report_blocked_detail(screened), f"{out_dir}/report_blocked_detail"),
+        lambda: A.append_first_per_minute(spark, records.withColumn("run_id", F.col("upload_id")), audit_log_path),
+    )
     return screened
 
 
@@ -139,10 +154,13 @@ def audit_review_job(
         attempts = spark.createDataFrame([], AUDIT_LOG)
     audit_append(spark, A.audit_dedup(attempts), log_path)
     log = audit_load(spark, log_path)
-    _write(A.audit_summary(log), f"{out_dir}/audit_summary")
-    _write(A.audit_trend(log), f"{out_dir}/audit_trend")
-    audit_export_csv(log, f"{out_dir}/{audit_export_name(export_day or _now().date())}")
-    return _write(A.audit_history(log), f"{out_dir}/audit_history")
+    _run_together(
+        lambda: _write(A.audit_summary(log), f"{out_dir}/audit_summary"),
+        lambda: _write(A.audit_trend(log), f"{out_dir}/audit_trend"),
+        lambda: audit_export_csv(log, f"{out_dir}/{audit_export_name(export_day or _now().date())}"),
+        lambda: _write(A.audit_history(log), f"{out_dir}/audit_history"),
+    )
+    return spark.read.parquet(f"{out_dir}/audit_history")
 
 
 def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT_POLICY.tx_limit) -> DataFrame:
@@ -153,14 +171,15 @@ def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT
     its explanation.
     """
     stored = _write(screened, f"{out_dir}/screened")
-    _write(summaries.rag_distribution(stored), f"{out_dir}/rag_distribution")
-    _write(views.risk_breakdown(stored), f"{out_dir}/risk_breakdown")
-    _write(views.amount_vs_score(stored), f"{out_dir}/amount_vs_score")
-    _write(factor_contributions(stored), f"{out_dir}/factor_contributions")
-    return _write(
-        stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation")),
-        f"{out_dir}/explanations",
+    explained = stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation"))
+    _run_together(
+        lambda: _write(summaries.rag_distribution(stored), f"{out_dir}/rag_distribution"),
+        lambda: _write(views.risk_breakdown(stored), f"{out_dir}/risk_breakdown"),
+        lambda: _write(views.amount_vs_score(stored), f"{out_dir}/amount_vs_score"),
+        lambda: _write(factor_contributions(stored), f"{out_dir}/factor_contributions"),
+        lambda: _write(explained, f"{out_dir}/explanations"),
     )
+    return stored.sparkSession.read.parquet(f"{out_dir}/explanations")
 
 
 def screen_client_file(
