@@ -12,18 +12,40 @@ query neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskscreen import policy as P
 from riskscreen.operators.normalize import normalize_clients
 from riskscreen.operators.screening import run_screening
 from riskscreen.schemas import CLIENT_FIELDS
+from riskscreen.functions.text import null_missing
 from riskscreen.sources.tables import with_missing_nulled
 
 
-def distinct_lines(stream: DataFrame, fields: tuple[str, ...] = CLIENT_FIELDS) -> DataFrame:
-    """Streaming client lines with missing tokens nulled, each ``row_id`` emitted once."""
-    return with_missing_nulled(stream, fields).dropDuplicates(["row_id"])
+def distinct_lines(
+    stream: DataFrame, fields: tuple[str, ...] = CLIENT_FIELDS, max_lateness: str | None = None
+) -> DataFrame:
+    """Streaming client lines with missing tokens nulled, each ``row_id`` emitted once.
+
+    By default a copy is recognised however late it arrives, so the state
+    keeps every row_id.  With ``max_lateness`` (for example ``"7 days"``) the
+    state only covers copies arriving within that time of each other (by
+    ``received_at``) and stays bounded; a copy arriving later than that is
+    emitted again.
+    """
+    if max_lateness is None:
+        return with_missing_nulled(stream, fields).dropDuplicates(["row_id"])
+    # Watermarks need a zoned timestamp; the arrival time only measures lateness here.
+    arrival = F.col("received_at").cast("timestamp").alias("_arrival")
+    nulled = stream.select(
+        "row_id", "upload_id", "line_no", *[null_missing(F.col(c)).alias(c) for c in fields], arrival
+    )
+    return (
+        nulled.withWatermark("_arrival", max_lateness)
+        .dropDuplicatesWithinWatermark(["row_id"])
+        .drop("_arrival")
+    )
 
 
 def screen_stream(
@@ -31,9 +53,10 @@ def screen_stream(
     entries: DataFrame,
     tx_limit: int = P.DEFAULT_POLICY.tx_limit,
     min_age: int = P.DEFAULT_POLICY.min_age,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Screened rows of a client-line stream (the run_screening columns); no file-level gate."""
-    return run_screening(normalize_clients(distinct_lines(stream)), entries, tx_limit, min_age)
+    return run_screening(normalize_clients(distinct_lines(stream, max_lateness=max_lateness)), entries, tx_limit, min_age)
 
 
 def start_screening_stream(
@@ -44,6 +67,7 @@ def start_screening_stream(
     available_now: bool = True,
     tx_limit: int = P.DEFAULT_POLICY.tx_limit,
     min_age: int = P.DEFAULT_POLICY.min_age,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Start screening ``stream`` into the Parquet table at ``table`` (appending).
 
@@ -52,7 +76,7 @@ def start_screening_stream(
     ``checkpoint`` resumes after the last committed batch.
     """
     writer = (
-        screen_stream(stream, entries, tx_limit, min_age)
+        screen_stream(stream, entries, tx_limit, min_age, max_lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -101,3 +101,14 @@ def test_lines_of_a_later_registered_upload_are_counted_once_it_exists(spark, sc
     land(B.client_lines(spark, B.SAMPLE_CLIENTS[:1], upload_id=1), landing)
     run()
     assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3, 2: 5}
+
+
+def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    entries = watchlist_load(B.sample_watchlists(spark))
+    lines = B.client_lines(spark, B.SAMPLE_CLIENTS)
+    land(lines.unionByName(lines.limit(3)), landing)
+    stream = sources.client_line_stream(spark, landing, files_per_batch=1)
+    screening.start_screening_stream(stream, entries, out, ckpt, max_lateness="1 day").awaitTermination()
+    result = spark.read.parquet(out)
+    assert result.count() == 8 and result.select("row_id").distinct().count() == 8
