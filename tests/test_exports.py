@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import types as T
 
@@ -45,3 +46,17 @@ def test_blocked_export_keeps_only_blocked(spark, scratch_dir):
     path = exports.export_blocked_csv(df, scratch_dir, dt.datetime(2026, 1, 2, 3, 4, 5))
     assert path.endswith("aml_blocked_20260102_030405")
     assert sorted(r["name"] for r in read_csv_back(spark, path, SCHEMA).collect()) == ["", "Smith, Jones & Co", "multi\nline"]
+
+
+def test_decisions_layouts(spark, scratch_dir):
+    """Made-up decided lines in the batch and the display layouts."""
+    decided = spark.createDataFrame(
+        [("Sam", "India", 1.0, "APPROVED"), ("Fu", "North Korea", None, "BLOCKED: KYC not verified")],
+        "name string, country string, risk_score double, decision string",
+    )
+    assert exports.decision_records(decided).columns == ["name", "country", "risk_score", "decision"]
+    assert exports.decision_records(decided, "display").columns == ["Name", "Country", "Decision"]
+    path = exports.export_decisions_csv(decided, f"{scratch_dir}/display", layout="display")
+    part = next(p for p in Path(path).glob("part-*.csv") if p.stat().st_size)
+    header = part.read_text(encoding="utf-8").splitlines()[0]
+    assert header == "Name,Country,Decision"
