@@ -89,3 +89,14 @@ def test_history_labels_and_single_client_lookup(spark, sf0001):
     first = inputs.screened.orderBy("upload_id", "line_no").select("name").filter("name is not null").first()["name"]
     found = views.lookup_client(inputs.screened, first).collect()
     assert len(found) == 1 and found[0]["name"] == first
+
+
+def test_stored_draft_without_high_risk_array_fails(spark, sf0001):
+    from riskscreen.plans.inputs import Inputs
+
+    watchlists = Inputs(spark, sf0001).watchlists
+    broken = [r["watchlist_id"] for r in watchlists.filter("high_risk_countries is null").collect()]
+    assert broken, "the stored versions include a draft without its high-risk array"
+    with pytest.raises(Exception, match="high_risk_countries"):
+        W.watchlist_load(watchlists, broken[0]).collect()
+    assert W.watchlist_fallback(spark, watchlists).count() > 0
