@@ -17,6 +17,8 @@ Layout:
 * ``riskscreen.plans``     - end-to-end jobs and table-level entry points.
 * ``riskscreen.streaming`` - Structured Streaming versions of screening,
   audit de-duplication and per-upload counts.
+
+``python -m riskscreen`` runs the jobs and queries from the command line.
 """
 
 from riskscreen.policy import DEFAULT_POLICY, Policy, RunInfo
