@@ -98,6 +98,21 @@ def analyst_activity(log: DataFrame) -> DataFrame:
     )
 
 
+def file_reruns(log: DataFrame) -> DataFrame:
+    """Files logged more than once in a session: runs, first and last run, distinct threshold settings.
+
+    A rerun of the same file with other thresholds is what a reviewer looks
+    for.  One grouped aggregation, combined map-side.
+    """
+    per_file = log.groupBy("session_id", "file_screened").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("timestamp").alias("first_run"),
+        F.max("timestamp").alias("last_run"),
+        F.count_distinct("tx_limit", "min_age").alias("threshold_settings"),
+    )
+    return per_file.filter(F.col("runs") > 1)
+
+
 def analyst_or_default(analyst: Column) -> Column:
     """The typed analyst, or 'Not specified' when null or empty (white space alone is kept)."""
     return F.when(analyst.isNull() | (analyst == F.lit("")), F.lit(P.NOT_SPECIFIED_ANALYST)).otherwise(analyst)

@@ -384,6 +384,11 @@ def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.analyst_activity(_first_per_minute(spark, tables_dir))
 
 
+def file_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files logged more than once in a session, with their span and distinct threshold settings."""
+    return A.file_reruns(_first_per_minute(spark, tables_dir))
+
+
 def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged runs newest first, marking runs that blocked anyone."""
     return A.audit_history(_first_per_minute(spark, tables_dir))
