@@ -44,3 +44,29 @@ def test_results_amount_text_matches_python_formatting(spark):
     )
     got = {r["row_id"]: r["transaction"] for r in reports.report_results(df).collect()}
     assert all(got[i] == f"£{a:,.0f}" for i, a in enumerate(amounts))
+
+
+def test_explanations_match_python_formatting(spark):
+    from riskscreen.operators.screening import explain_score
+
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        scores = [rng.choice([0, 60, 100]), rng.randint(-50, 100), rng.choice([0, 100]), rng.choice([0, 30, 100])]
+        rows.append((i, rng.choice(["Ann", None, "Ström & Co"]), rng.choice(["Standard jurisdiction", "Sanctioned jurisdiction"]),
+                     rng.uniform(-20000, 300000), rng.random() < 0.5, rng.randint(-1, 90), *scores, rng.randint(-20, 100)))
+    df = spark.createDataFrame(
+        rows,
+        "row_id long, name string, country_note string, transaction_amount double, is_verified boolean, age long, "
+        "country_score long, tx_score long, kyc_score long, age_score long, weighted_score long",
+    )
+    got = {r["row_id"]: r["explanation"] for r in explain_score(df).collect()}
+    for i, name, note, amount, verified, age, cs, tx, ks, ags, ws in rows:
+        expected = "\n".join([
+            f"Why {name or ''} scored {ws}/100:",
+            f"- Country risk — {note} → raw score {cs}/100 → {cs * 4 / 10:.1f} points (40% weight)",
+            f"- Transaction risk — £{amount:,.0f} vs £50,000 limit → raw score {tx}/100 → {tx * 3 / 10:.1f} points (30% weight)",
+            f"- KYC risk — {'Verified' if verified else 'Not verified'} → raw score {ks}/100 → {ks * 2 / 10:.1f} points (20% weight)",
+            f"- Age risk — Age {age} → raw score {ags}/100 → {ags / 10:.1f} points (10% weight)",
+        ])
+        assert got[i] == expected, i
