@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
@@ -21,11 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     able to read what another one wrote.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root and not spark.sparkContext.getCheckpointDir():
+    context = _context(spark)
+    if root and context is not None and not context.getCheckpointDir():
         # Named on the session after the context started: let checkpoint() use it too.
-        spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(root)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder shared by all executors "
