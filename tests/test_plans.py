@@ -63,3 +63,21 @@ def test_name_search_runs_before_the_shuffle(spark, sf0001):
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(row_id" in line)
     assert any("RLIKE" in line.upper() for line in lines[exchange:])
+
+
+WRITING = {
+    "screening_job", "batch_decisions_job", "audit_review_job", "risk_review_job", "audit_append",
+    "audit_dedup", "audit_export_csv", "export_results_csv", "export_blocked_csv", "export_decisions_csv",
+}
+
+
+def test_no_query_uses_a_cross_join_or_python(spark, sf0001):
+    from riskscreen.__main__ import query_names
+    from riskscreen.plans import catalog
+
+    for name in query_names():
+        if name in WRITING:
+            continue
+        plan = plan_of(getattr(catalog, name)(spark, sf0001))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
+            assert node not in plan, (name, node)
