@@ -62,3 +62,32 @@ def test_swapping_versions_swaps_old_and_new(spark, sf0001):
     forward = {(r[0], r[1], r[2], r[3], r[4], r[5]) for r in watchlist_change_impact(inputs.clients, old, new).collect()}
     backward = {(r[0], r[1], r[3], r[2], r[5], r[4]) for r in watchlist_change_impact(inputs.clients, new, old).collect()}
     assert forward and forward == backward
+
+
+def test_change_impact_matches_plain_python_on_random_lists(spark):
+    import random
+
+    rng = random.Random(4)
+    pool = ["Iran", "Cuba", "Nigeria", "Syria", "India", "Japan", "Lómaria", "iran"]
+    rows = [(f"c{i}", str(rng.randint(10, 70)), rng.choice(pool), rng.choice(["yes", "no"]), str(rng.randint(0, 90000)), "1")
+            for i in range(300)]
+    old_s, old_h = rng.sample(pool, 3), rng.sample(pool, 2)
+    new_s, new_h = rng.sample(pool, 3), rng.sample(pool, 2)
+    old = watchlist_load(B.watchlists(spark, [(1, old_s, old_h, B.T0)]))
+    new = watchlist_load(B.watchlists(spark, [(2, new_s, new_h, B.T0)]))
+    clients = normalize_clients(client_lines(B.client_lines(spark, rows)))
+
+    def outcome(country, verified, age, amount, sanctioned, high):
+        score = 100 if country in sanctioned else 60 if country in high else 0
+        blocked = country in sanctioned or not verified or age < 18 or amount > 50000
+        return score, "BLOCKED" if blocked else "APPROVED"
+
+    expected = set()
+    for i, (_, age, country, verified, amount, _) in enumerate(rows):
+        args = (country, verified == "yes", int(age), float(amount))
+        (os_, ost), (ns, nst) = outcome(*args, old_s, old_h), outcome(*args, new_s, new_h)
+        if (os_, ost) != (ns, nst):
+            expected.add((i + 1, os_, ns, ost, nst))
+    got = {(r["row_id"], r["old_country_score"], r["new_country_score"], r["old_status"], r["new_status"])
+           for r in watchlist_change_impact(clients, old, new).collect()}
+    assert got == expected
