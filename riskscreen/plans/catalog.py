@@ -66,7 +66,7 @@ def client_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of the current watchlist document, one row per sanctioned or high-risk entry."""
-    return Inputs(spark, tables_dir).entries
+    return W.watchlist_load(Inputs(spark, tables_dir).watchlists)
 
 
 def watchlist_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def watchlist_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listed country of the current watchlist; sanctioned wins over high-risk."""
-    return W.watchlist_countries(Inputs(spark, tables_dir).entries)
+    return W.watchlist_countries(W.watchlist_load(Inputs(spark, tables_dir).watchlists))
 
 
 # --- validation --------------------------------------------------------------

@@ -10,7 +10,7 @@ from riskscreen.operators.normalize import normalize_clients
 from riskscreen.schemas import CLIENT_FIELDS
 from riskscreen.operators.screening import run_screening
 from riskscreen.sources import tables as T
-from riskscreen.sources.watchlist import watchlist_load
+from riskscreen.sources.watchlist import load_watchlists_or_none, watchlist_fallback
 
 
 class Inputs:
@@ -55,8 +55,11 @@ class Inputs:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """Entries of the current watchlist document."""
-        return watchlist_load(self.watchlists)
+        """Entries of the current watchlist document, or the built-in list (with a warning) when none exists.
+
+        A document that exists but is broken (a null array) fails the job.
+        """
+        return watchlist_fallback(self.spark, load_watchlists_or_none(self.spark, self.path(T.WATCHLISTS)))
 
     @cached_property
     def screened(self) -> DataFrame:

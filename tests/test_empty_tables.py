@@ -37,3 +37,16 @@ def test_every_query_runs_on_empty_tables(spark, empty_dir):
             assert rows
         else:
             assert rows == [], name
+
+
+def test_screening_without_any_watchlist_uses_the_built_in_list(spark, sf0001):
+    import warnings
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf0001}/client_rows.parquet").write.parquet(f"{folder}/client_rows.parquet")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        screened = catalog.run_screening(spark, folder)
+    assert any("built-in" in str(w.message) for w in caught)
+    assert screened.count() > 0
+    assert catalog.watchlist_fallback(spark, folder).count() == 12
