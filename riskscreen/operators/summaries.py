@@ -158,7 +158,6 @@ def limit_sensitivity(
     )
 
 
-
 def country_exposure(screened: DataFrame) -> DataFrame:
     """Screened clients per listed country of the watchlist: clients, blocked and High / Critical.
 
