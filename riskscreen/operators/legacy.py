@@ -10,7 +10,6 @@ from riskscreen.functions.rules import APPROVED, status_of
 from riskscreen.operators.normalize import screenable
 
 
-
 def kyc_first_decisions(clients: DataFrame, labels: dict | None = None) -> DataFrame:
     """Screenable lines decided by the batch rules, keeping upload_id and the declared score."""
     decision = L.kyc_first_decision(

@@ -124,4 +124,3 @@ def client_at(lines: DataFrame, position: int = 0, salt_buckets: int = 64) -> Da
         .filter(F.col("_r") == keep)
         .select("upload_id", "row_id", "line_no", "name")
     )
-
