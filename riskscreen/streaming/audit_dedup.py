@@ -22,19 +22,34 @@ from riskscreen.streaming import changelog
 GROUP = ["session_id", "file_screened", "_minute"]
 
 
-def first_per_minute(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the earliest record per session, file and minute."""
+def first_per_minute(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Streaming aggregation: the earliest record per session, file and minute.
+
+    With ``max_lateness`` (for example ``"3 days"``) each minute's group is
+    also keyed by a one-minute event-time window under a watermark, so groups
+    older than that leave the state; a record arriving later than that is
+    ignored.
+    """
     record = F.struct(*[F.col(c) for c in AUDIT_LOG_COLUMNS])
+    keyed = stream.withColumn("_minute", minute_key(F.col("timestamp")))
+    keys = [F.col(c) for c in GROUP]
+    if max_lateness is not None:
+        # Watermarks need a zoned timestamp; minute windows line up with the minute key.
+        keyed = keyed.withColumn("_event", F.col("timestamp").cast("timestamp")).withWatermark("_event", max_lateness)
+        keys.append(F.window("_event", "1 minute"))
     return (
-        stream.withColumn("_minute", minute_key(F.col("timestamp")))
-        .groupBy(*GROUP)
+        keyed.groupBy(*keys)
         .agg(F.min_by(record, F.struct("timestamp", "run_id")).alias("r"))
         .select("_minute", "r.*")
     )
 
 
 def start_audit_dedup_stream(
-    stream: DataFrame, log_changes: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    log_changes: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Start de-duplicating ``stream`` into the changelog at ``log_changes``."""
 
@@ -42,7 +57,7 @@ def start_audit_dedup_stream(
         changelog.write_batch(batch, batch_id, log_changes)
 
     writer = (
-        first_per_minute(stream)
+        first_per_minute(stream, max_lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(store)

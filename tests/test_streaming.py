@@ -112,3 +112,17 @@ def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
     screening.start_screening_stream(stream, entries, out, ckpt, max_lateness="1 day").awaitTermination()
     result = spark.read.parquet(out)
     assert result.count() == 8 and result.select("row_id").distinct().count() == 8
+
+
+def test_audit_stream_with_bounded_state(spark, scratch_dir):
+    landing, changes, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
+
+    def run():
+        stream = sources.audit_record_stream(spark, landing, files_per_batch=1)
+        audit_dedup.start_audit_dedup_stream(stream, changes, ckpt, max_lateness="1 day").awaitTermination()
+
+    land(audit_rows(spark, [(2, "s1", "10:00:55", "a.csv"), (3, "s1", "10:01:00", "a.csv")]), landing)
+    run()
+    land(audit_rows(spark, [(1, "s1", "10:00:05", "a.csv")]), landing)
+    run()
+    assert sorted(r["run_id"] for r in audit_dedup.stored_log(spark, changes).collect()) == [1, 3]
