@@ -157,3 +157,23 @@ def test_points_and_explanation_text(spark):
 def test_a_limit_must_be_positive(spark):
     with pytest.raises(ValueError):
         screen(spark, B.SAMPLE_CLIENTS, tx_limit=0)
+
+
+def test_weighted_score_over_every_factor_combination(spark):
+    """All 1,818 combinations of factor scores against Python's half-to-even rounding."""
+    from itertools import product
+
+    from riskscreen.functions.rules import rag_rating, weighted_score
+
+    combos = list(product((0, 60, 100), range(0, 101), (0, 100), (0, 30, 100)))
+    df = spark.createDataFrame(combos, "c long, t long, k long, a long")
+    got = df.select(
+        "c", "t", "k", "a",
+        weighted_score(F.col("c"), F.col("t"), F.col("k"), F.col("a")).alias("w"),
+    ).withColumn("r", rag_rating(F.col("w"))).collect()
+    bands = (("Low", 0, 35), ("Medium", 36, 60), ("High", 61, 80), ("Critical", 81, 100))
+    assert len(got) == 1818
+    for row in got:
+        expected = round(row["c"] * 0.4 + row["t"] * 0.3 + row["k"] * 0.2 + row["a"] * 0.1)
+        assert row["w"] == expected, row
+        assert row["r"] == next((n for n, lo, hi in bands if lo <= expected <= hi), "Low")
