@@ -29,10 +29,10 @@ def query_names() -> list[str]:
     )
 
 
-def run_job(spark: SparkSession, job: str, tables: str, out: str) -> None:
+def run_job(spark: SparkSession, job: str, tables: str, out: str, resume: bool = False) -> None:
     inputs = Inputs(spark, tables)
     if job == "screening-job":
-        jobs.screening_job(spark, inputs.check_lines, inputs.uploads, inputs.entries, out)
+        jobs.screening_job(spark, inputs.check_lines, inputs.uploads, inputs.entries, out, resume=resume)
     elif job == "batch-decisions-job":
         jobs.batch_decisions_job(inputs.lines, out)
     elif job == "audit-review-job":
@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(job, help=f"run the {job.replace('-', ' ')}")
         p.add_argument("--tables", required=True, help="folder of the stored Parquet tables")
         p.add_argument("--out", required=True, help="output folder (shared storage)")
+        if job == "screening-job":
+            p.add_argument("--resume", action="store_true", help="reuse steps a stopped run of the same inputs completed")
     q = sub.add_parser("query", help="run one query and write its rows as Parquet")
     q.add_argument("name", choices=query_names())
     q.add_argument("--tables", required=True)
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "query":
         getattr(catalog, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     else:
-        run_job(spark, args.command, args.tables, args.out)
+        run_job(spark, args.command, args.tables, args.out, getattr(args, "resume", False))
     return 0
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +34,27 @@ from riskscreen.sources.csv_files import client_file_lines, read_clients_csv, wr
 from riskscreen.sources.tables import lines_for_checks
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, resume: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet (replacing ``path``) and return the stored copy.
+
+    With ``resume``, an output already completed by an earlier attempt of the
+    same run (its ``_SUCCESS`` marker exists) is read back instead of
+    recomputed.
+    """
+    if not (resume and _completed(df.sparkSession, path)):
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished (Spark leaves a ``_SUCCESS`` marker on commit)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def _run_together(*steps, workers: int = 4) -> None:
     """Run independent Spark actions from driver threads; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -73,6 +89,7 @@ def screening_job(
     out_dir: str,
     audit_log_path: str | None = None,
     run_time: dt.datetime | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Validate, screen accepted uploads, export, report and log one audit record per upload.
 
@@ -87,19 +104,24 @@ def screening_job(
       CSV, one ``upload_id=`` sub-folder per upload;
     * ``report_summary``, ``report_results``, ``report_blocked_detail``;
     * the audit log (``audit_log_path``, default ``<out_dir>/audit_log``).
+
+    ``resume`` restarts a stopped run of the same inputs into the same
+    ``out_dir``: the stored lines, checks, verdicts and screened rows that
+    an earlier attempt completed are reused, and the rest is redone.  The
+    audit append skips what is already logged either way.
     """
     run_time = run_time or _now()
     audit_log_path = audit_log_path or f"{out_dir}/audit_log"
     # Validation, verdicts and screening all read the de-duplicated lines:
     # store them once instead of shuffling the raw lines three times.
-    lines = _write(lines, f"{out_dir}/lines")
-    checks = _write(upload_checks(lines, uploads), f"{out_dir}/upload_checks")
+    lines = _write(lines, f"{out_dir}/lines", resume)
+    checks = _write(upload_checks(lines, uploads), f"{out_dir}/upload_checks", resume)
     _run_together(
-        lambda: _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report"),
-        lambda: _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts"),
+        lambda: _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report", resume),
+        lambda: _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts", resume),
     )
     verdicts = spark.read.parquet(f"{out_dir}/upload_verdicts")
-    screened = _write(screen_accepted_uploads(lines, uploads, entries, verdicts), f"{out_dir}/screened")
+    screened = _write(screen_accepted_uploads(lines, uploads, entries, verdicts), f"{out_dir}/screened", resume)
 
     per_upload = ["upload_id"]
     in_file_order = ["line_no"]

@@ -99,3 +99,19 @@ def test_uploaded_file_failing_validation_is_not_screened(spark, scratch_dir):
     report = spark.read.parquet(f"{out}/validation_report").collect()
     assert [(r["check_no"], r["message"]) for r in report] == [(1, "Missing columns: age")]
     assert audit_load(spark, f"{out}/audit_log").count() == 0
+
+
+def test_resumed_screening_job_reuses_completed_steps(spark, sf0001, scratch_dir):
+    import os
+
+    inputs = Inputs(spark, sf0001)
+    out = f"{scratch_dir}/resume"
+    run_time = dt.datetime(2026, 7, 2, 8, 0, 0)
+    first = sorted(r["row_id"] for r in jobs.screening_job(
+        spark, inputs.check_lines, inputs.uploads, inputs.entries, out, run_time=run_time
+    ).select("row_id").collect())
+    stamp = os.path.getmtime(f"{out}/screened/_SUCCESS")
+    again = jobs.screening_job(spark, inputs.check_lines, inputs.uploads, inputs.entries, out, run_time=run_time, resume=True)
+    assert sorted(r["row_id"] for r in again.select("row_id").collect()) == first
+    assert os.path.getmtime(f"{out}/screened/_SUCCESS") == stamp
+    assert audit_load(spark, f"{out}/audit_log").count() == spark.read.parquet(f"{out}/upload_verdicts").filter("accepted").count()
