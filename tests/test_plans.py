@@ -36,9 +36,13 @@ def test_name_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_positions_do_not_use_a_single_partition_window(spark, sf0001):
+    """Only the per-partition row counts (one row per partition) ever meet in one task."""
     plan = plan_of(A.audit_history(A.audit_dedup(Inputs(spark, sf0001).attempts)))
-    assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[1][:200]
-    assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan or "Scan" in plan
+    lines = plan.splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        assert "HashAggregate(keys=[_part" in lines[i + 1]
 
 
 def test_client_at_splits_each_upload_into_buckets(spark, sf0001):
