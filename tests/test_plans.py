@@ -48,6 +48,8 @@ def test_positions_do_not_use_a_single_partition_window(spark, sf0001):
 def test_client_at_splits_each_upload_into_buckets(spark, sf0001):
     plan = plan_of(views.client_at(Inputs(spark, sf0001).lines, 0))
     assert "hashpartitioning(upload_id#" in plan and "_bucket" in plan
+    # Each map task keeps at most position + 1 lines per upload and bucket before the shuffle.
+    assert plan.count("WindowGroupLimit") >= 4 and "Partial" in plan
 
 
 def test_checks_shuffle_a_notes_flag_not_the_notes(spark, sf0001):
