@@ -20,6 +20,7 @@ from riskscreen.llm import byte_pairs, decontamination, fuzzy_lines, near_duplic
 from riskscreen.llm.linking import stored
 from riskscreen.llm.queries import GRADES, ratings, read
 
+
 def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose doc_id is among the kept ones, a null id included."""
     ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
@@ -36,6 +37,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; those that lose all their text go."""
     left = fuzzy_lines.deduplicate_lines(docs)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.where("n_removed_lines = 0 or trim(text) <> ''").select(*docs.columns)
 
 

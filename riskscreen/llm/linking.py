@@ -19,12 +19,23 @@ from riskscreen.session import fresh_folder
 #: A cluster's items are compared in parts of about this many payload bytes.
 PART_BYTES = 24 << 20
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and read them back: later steps don't compute them again."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Write the rows to the shared checkpoint folder and read them back: later steps don't compute them again.
+
+    The shuffle files of the write are of no use afterwards; Spark removes them at once instead of with its next clean-up.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.unset(REMOVE_SHUFFLES) if before is None else spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def connected(links: DataFrame) -> DataFrame:

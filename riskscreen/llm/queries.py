@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm import (
     byte_pairs,
+    context_trees,
     decontamination,
     fuzzy_lines,
     language_id,
     near_duplicates,
     quality_grades,
     quality_trees,
+    repeated_passages,
     secret_scan,
 )
 
@@ -37,6 +39,17 @@ def ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every text under word counts and under a context-tree model of its bytes.
+
+    Both learn from four of five shares of the documents; the other share shows how well they predict new text.
+    """
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", (share(5) == 1).alias("held_out"))
+    learned = documents.where("not held_out")
+    counts = context_trees.word_counts(learned)
+    return context_trees.score(documents, counts, context_trees.fit(learned))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document contains, whole or with their parts in another order."""
     return decontamination.leaked_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
@@ -51,6 +64,12 @@ def graded_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graded.select("doc_id", "expected_grade", F.element_at("reach", 1).alias("p_not_toxic"), good.alias("p_good"), (good >= 0.5).alias("kept"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats in stretches of 200 bytes or more, and a digest of what is left."""
+    left = repeated_passages.remove_repeated_passages(read(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 80 % or more."""
     return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), words=4, percent=80)
