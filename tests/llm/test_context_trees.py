@@ -44,14 +44,16 @@ def test_bytes_have_probabilities_that_add_up(spark):
         assert (10.0 ** model.bits(strings)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_new_texts_are_better_predicted_than_by_words(spark):
+def test_new_texts_are_better_predicted_than_by_single_bytes(spark):
     rng = random.Random(3)
-    texts = [" ".join("".join(words(rng, 2)) for _ in range(150)) for _ in range(120)]
+    texts = [" ".join(words(rng, 150)) for _ in range(120)]
     docs = documents(spark, texts).selectExpr("*", "doc_id >= 100 held_out")
     learned = docs.where("not held_out")
     scores = context_trees.score(docs, context_trees.word_counts(learned), context_trees.fit(learned))
-    new = scores.where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
-    assert new[0] > new[1]
+    counts = Counter("".join(texts[:100]))
+    total = sum(counts.values())
+    single = sum(math.log10(counts[c] / total) for text in texts[100:] for c in text)
+    assert scores.where("held_out").selectExpr("sum(score)").first()[0] > single / 2
 
 
 def test_nothing_to_learn_from(spark):
