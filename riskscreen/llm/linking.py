@@ -93,7 +93,8 @@ def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[l
     every item is compared with all that no group has yet taken in. A cluster beyond one part has every pair of its parts
     compared, so its work grows with the square of the number of parts, but no link is lost and no task grows.
     """
-    items = payloads.join(clustered.withColumnRenamed("node", "item"), "item").groupBy("item", "root").agg(F.first("payload").alias("payload"))
+    # the payloads are shuffled whatever the size of the clusters: a plan that changes with it would hide what it costs
+    items = payloads.hint("merge").join(clustered.withColumnRenamed("node", "item"), "item").groupBy("item", "root").agg(F.first("payload").alias("payload"))
     items = stored(items, "items")
     sizes = items.groupBy("root").agg(F.ceil(F.sum(F.octet_length("payload") + 64) / PART_BYTES).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
