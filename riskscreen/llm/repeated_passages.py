@@ -41,22 +41,27 @@ BUCKET_TEXT = 12 << 20
 _is_cover = np.isin(np.arange(PERIOD), COVER)
 
 #: What the buckets return for a place: SURE, the cover place's surroundings are repeated; LOOK, its windows must be
-#: compared; WHOLE, the window that starts there is repeated.
+#: compared; WHOLE, the window that starts there is repeated. The kind lies above a place's lower KIND bits.
 SURE, LOOK, WHOLE = 0, 1, 2
+KIND = 30
 
 ENTRIES = "bucket bigint, rows binary, counts binary, keys binary, ties binary, places binary"
-MARKS = "row bigint, kind int, places binary"
+MARKS = "bucket bigint, rows binary, places binary"
 
 
-def _marks(rows: np.ndarray, places: np.ndarray, kind: int) -> pa.RecordBatch:
-    """One record for each row, with all its places."""
-    order = np.argsort(rows, kind="stable")
-    rows, places = rows[order], places[order].astype("<u4")
-    cuts = np.flatnonzero(np.diff(rows, prepend=rows[:1] - 1)) if len(rows) else np.zeros(0, np.int64)
+def _marks(rows: np.ndarray, places: np.ndarray, kind: int, buckets: int) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+    """Places and their rows by the bucket of the row, so that few records hold many places."""
+    bucket = rows % buckets
+    order = np.argsort(bucket, kind="stable")
+    bucket, rows = bucket[order], rows[order].astype("<i8")
+    places = places[order].astype("<u4") | np.uint32(kind << KIND)
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(cuts[1:], len(rows))
-    return pa.record_batch(
-        {"row": rows[cuts], "kind": np.full(len(cuts), kind, np.int32), "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())}
-    )
+    return bucket[cuts], [rows[a:b].tobytes() for a, b in zip(cuts, ends)], [places[a:b].tobytes() for a, b in zip(cuts, ends)]
+
+
+def _joined(pool: pa.Table, name: str, kind: str | type) -> np.ndarray:
+    return np.frombuffer(b"".join(pool.column(name).to_pylist()), kind)
 
 
 def _entries(rows: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.ndarray, ties: np.ndarray, buckets: int, sure: int) -> Iterator[pa.RecordBatch]:
@@ -70,16 +75,9 @@ def _entries(rows: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.
     first[1:] = (np.diff(bucket) != 0) | (keys[1:] != keys[:-1]) | (ties[1:] != ties[:-1])
     again = np.append(~first[1:], False) & first
     if not first.all():
-        rest = _marks(rows[owners[~first]], places[~first], sure)
-        blobs = rest.column("places")
-        yield pa.record_batch(
-            {
-                "bucket": pa.array(-1 - rest.column("row").to_numpy() % buckets),
-                "rows": pa.array([int(r).to_bytes(8, "little", signed=True) for r in rest.column("row").to_pylist()], pa.binary()),
-                **{name: pa.array([b""] * len(rest), pa.binary()) for name in ("counts", "keys", "ties")},
-                "places": blobs,
-            }
-        )
+        own, of, blobs = _marks(rows[owners[~first]], places[~first], sure, buckets)
+        none = pa.array([b""] * len(own), pa.binary())
+        yield pa.record_batch([-1 - own, pa.array(of, pa.binary()), none, none, none, pa.array(blobs, pa.binary())], ["bucket", "rows", "counts", "keys", "ties", "places"])
     places = places.astype(np.uint32) | (again.astype(np.uint32) << np.uint32(31))
     bucket, keys, ties, owners, places = (x[first] for x in (bucket, keys, ties, owners, places))
     # inside a bucket, entries lie by row, so a row's key is sent once
@@ -97,25 +95,23 @@ def _entries(rows: np.ndarray, owners: np.ndarray, places: np.ndarray, keys: np.
     yield pa.record_batch([pa.array(out["bucket"], pa.int64()), *(pa.array(out[name], pa.binary()) for name in list(out)[1:])], list(out))
 
 
-def _sorted_buckets(entries: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], dict[int, np.ndarray]], sure: int) -> DataFrame:
+def _sorted_buckets(entries: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], dict[int, np.ndarray]], buckets: int) -> DataFrame:
     """Sort each bucket's entries by key and tie. judge gets, in this order, where a new key starts, where a new tie starts,
     and how often each tie occurs; it returns the entries of each kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, "bucket"):
             bucket = pool.column("bucket").to_numpy()
-            join = lambda name, kind: np.frombuffer(b"".join(pool.column(name).to_pylist()), kind)
             direct = int(np.searchsorted(bucket, 0))
             if direct:
-                sizes = [len(p) // 4 for p in pool.column("places").slice(0, direct).to_pylist()]
-                rows = np.repeat(np.frombuffer(b"".join(pool.column("rows").slice(0, direct).to_pylist()), "<i8"), sizes)
-                yield _marks(rows, np.frombuffer(b"".join(pool.column("places").slice(0, direct).to_pylist()), "<u4"), sure)
+                passed = pool.slice(0, direct).select(["rows", "places"]).combine_chunks()
+                yield pa.record_batch([-1 - bucket[:direct], *(column.combine_chunks() for column in passed.columns)], ["bucket", "rows", "places"])
             pool = pool.slice(direct)
             if not len(pool):
                 continue
-            rows, places, ties = np.repeat(join("rows", "<i8"), join("counts", "<u4")), join("places", "<u4"), join("ties", "<u4")
+            rows, places, ties = np.repeat(_joined(pool, "rows", "<i8"), _joined(pool, "counts", "<u4")), _joined(pool, "places", "<u4"), _joined(pool, "ties", "<u4")
             wide = np.zeros((len(places), 8), np.uint8)
-            wide[:, :5] = join("keys", np.uint8).reshape(-1, 5)
+            wide[:, :5] = _joined(pool, "keys", np.uint8).reshape(-1, 5)
             sizes = [len(p) // 4 for p in pool.column("places").to_pylist()]
             keys = wide.view("<u8").ravel() | (np.repeat(bucket[direct:] & 0xFFFFFF, sizes).astype(np.uint64) << np.uint64(40))
             order = np.lexsort((ties, keys))
@@ -127,7 +123,8 @@ def _sorted_buckets(entries: DataFrame, judge: Callable[[np.ndarray, np.ndarray,
             tie = np.cumsum(new_tie) - 1
             often = np.bincount(tie, 1.0 + (places >> np.uint32(31)))[tie]
             for kind, found in judge(new_key, new_tie, often).items():
-                yield _marks(rows[found], places[found] & np.uint32(2**31 - 1), kind)
+                own, of, blobs = _marks(rows[found], places[found] & np.uint32(2**31 - 1), kind, buckets)
+                yield pa.record_batch([own, pa.array(of, pa.binary()), pa.array(blobs, pa.binary())], ["bucket", "rows", "places"])
 
     return entries.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, MARKS)
 
@@ -143,16 +140,28 @@ def _judge_windows(new_key: np.ndarray, new_tie: np.ndarray, often: np.ndarray)
     return {WHOLE: often > 1}
 
 
-def _by_row(marks: DataFrame) -> DataFrame:
-    """row, and its places of each kind, those of one kind in one array of parts."""
-    parts = [F.collect_list(F.when(F.col("kind") == kind, F.col("places"))).alias(name) for kind, name in enumerate(("sure", "look", "whole"))]
-    return marks.groupBy("row").agg(*parts)
+def _by_row(marks: DataFrame, kinds: tuple[int, ...]) -> DataFrame:
+    """row, and all its places of these kinds in one array."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in pools(batches, "bucket"):
+            rows, places = _joined(pool, "rows", "<i8"), _joined(pool, "places", "<u4")
+            of_kind = np.isin(places >> np.uint32(KIND), kinds)
+            rows, places = rows[of_kind], places[of_kind]
+            order = np.argsort(rows, kind="stable")
+            rows, places = rows[order], places[order]
+            cuts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, int)
+            parts = [places[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(rows)))]
+            yield pa.record_batch([rows[cuts].astype(np.int64), pa.array(parts, pa.binary())], ["row", "places"])
+
+    return marks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "row bigint, places binary")
 
 
-def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts and places of a column of parts."""
-    parts = [b"".join(own or ()) for own in column.to_pylist()]
-    return np.repeat(np.arange(len(parts)), [len(p) // 4 for p in parts]), np.frombuffer(b"".join(parts), "<u4").astype(np.int64)
+def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, place and kind of every mark."""
+    parts = [own or b"" for own in column.to_pylist()]
+    marks = np.frombuffer(b"".join(parts), "<u4").astype(np.int64)
+    return np.repeat(np.arange(len(parts)), [len(p) // 4 for p in parts]), marks & ((1 << KIND) - 1), marks >> KIND
 
 
 def _runs(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -162,7 +171,7 @@ def _runs(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
-    """row (see row_key) and the places in its text that decide what is repeated: sure and whole."""
+    """row (see row_key) and the places in its text that decide what is repeated, of the kinds SURE and WHOLE."""
     texts = documents.select("text", row_key()).where(F.octet_length("text") >= WINDOW)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_TEXT
@@ -183,7 +192,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             own = Texts(piece.column("text"))
-            text, place = _places(piece.column("look"))
+            text, place, _ = _places(piece.column("places"))
             last = np.diff(own.bounds)[text] - WINDOW
             low, high = np.maximum(place - PERIOD + 1, 0), np.minimum(place, last) + 1
             there = low < high
@@ -192,12 +201,10 @@ def repeated_places(documents: DataFrame) -> DataFrame:
             if len(at):
                 yield from _entries(piece.column("row").to_numpy(), owner, at - own.bounds[owner], hashes, hashes >> np.uint64(32), buckets, WHOLE)
 
-    near = stored(_sorted_buckets(texts.mapInArrow(cover, ENTRIES), _judge_cover, SURE), "cover")
-    look = _by_row(near.where(F.col("kind") == LOOK)).select("row", "look")
-    # rows with equal doc_id and text are told apart by nothing: they are repeated as a whole by their cover places
-    compared = texts.join(look, "row").mapInArrow(windows, ENTRIES)
-    whole = stored(_sorted_buckets(compared, _judge_windows, WHOLE), "windows")
-    return _by_row(near.where(F.col("kind") == SURE).union(whole)).drop("look")
+    near = stored(_sorted_buckets(texts.mapInArrow(cover, ENTRIES), _judge_cover, buckets), "cover")
+    compared = texts.join(_by_row(near, (LOOK,)), "row").mapInArrow(windows, ENTRIES)
+    whole = stored(_sorted_buckets(compared, _judge_windows, buckets), "windows")
+    return _by_row(near.union(whole), (SURE, WHOLE))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -206,15 +213,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Removed is every byte of a repeated window; windows are judged on the texts as given. A null or empty text has no
     bytes. Rows with equal text of WINDOW bytes or more lose all of it.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             own = Texts(piece.column("text"))
-            (sure, around), (whole, first) = _places(piece.column("sure")), _places(piece.column("whole"))
-            text = np.concatenate([sure, whole])
-            low = np.concatenate([np.maximum(around - PERIOD + 1, 0), first])
-            high = np.minimum(np.concatenate([around, first]) + WINDOW, np.diff(own.bounds)[text])
+            text, place, kind = _places(piece.column("places"))
+            low = np.where(kind == SURE, np.maximum(place - PERIOD + 1, 0), place)
+            high = np.minimum(place + WINDOW, np.diff(own.bounds)[text])
             removed = _runs(len(own.data), own.bounds[text] + low, own.bounds[text] + high)
             total = np.concatenate([[0], np.cumsum(removed)])
             begins = removed.copy()
@@ -234,4 +240,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             )
 
     marked = documents.select("doc_id", "text", row_key()).join(repeated_places(documents), "row", "left")
-    return marked.mapInArrow(run, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return marked.mapInArrow(run, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
