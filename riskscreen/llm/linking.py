@@ -86,6 +86,24 @@ def pools(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _group(item: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Items and the first item of the group each belongs to, by comparing each with those that no group has taken in."""
+    first = np.arange(len(item))
+    waiting = np.ones(len(item), bool)
+    for start in range(len(item)):
+        found = [start] if waiting[start] else []
+        waiting[start] = False
+        while found:
+            at = found.pop()
+            others = np.flatnonzero(waiting)
+            near = others[similar(at, others)] if len(others) else others
+            waiting[near] = False
+            first[near] = start
+            found.extend(near.tolist())
+    linked = first != np.arange(len(item))
+    return item[linked], item[first[linked]]
+
+
 def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
     """node, root: the exact groups of similar items. payloads: item, payload (what `similar` compares).
 
@@ -104,24 +122,10 @@ def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, "part"):
-            item = pool.column("item").to_numpy()
-            test = similar(pool.column("payload").to_pylist())
-            waiting = np.ones(len(item), bool)
-            a, b = [], []
-            for start in range(len(item)):
-                if not waiting[start]:
-                    continue
-                waiting[start] = False
-                found = [start]
-                while found:
-                    others = np.flatnonzero(waiting)
-                    at = found.pop()
-                    near = others[test(at, others)] if len(others) else others
-                    waiting[near] = False
-                    found.extend(near.tolist())
-                    a.append(item[near])
-                    b.append(np.full(len(near), item[start]))
-            yield pa.record_batch({"a": np.concatenate(a).astype(np.int64), "b": np.concatenate(b).astype(np.int64)})
+            part, item, payload = pool.column("part").to_numpy(), pool.column("item").to_numpy(), pool.column("payload").to_pylist()
+            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+            links = [_group(item[a:b], similar(payload[a:b])) for a, b in zip(cuts, [*cuts[1:], len(part)])]
+            yield pa.record_batch({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
 
     links = dealt.select("part", "item", "payload").repartition("part").sortWithinPartitions("part").mapInArrow(run, "a bigint, b bigint")
     return connected(links)
