@@ -92,9 +92,12 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The places of secrets in every document, with counts and a digest of those that the base rules find."""
     found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = secret_scan.listed(F.filter("spans", lambda s: s["kind"].isin(kinds)))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(base, 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
