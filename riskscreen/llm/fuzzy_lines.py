@@ -2,12 +2,13 @@
 
 Lines are compared without case, punctuation, digit values and extra white space. A SimHash has 128 bits in four blocks:
 lines whose hashes differ in at most three bits agree in one block at least, and so do many others that are less alike.
-Lines that share a block are candidates, and their edit similarity decides.
+Lines that share a block are candidates, and the edit similarity of their word sequences decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -83,17 +84,17 @@ def _normalised(documents: DataFrame, least_words: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "item bigint, payload binary")
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
-    """Levenshtein distance of two strings, a column of the table at a time as bits of one integer (Myers)."""
+def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
+    """Levenshtein distance of two sequences, a column of the table at a time as bits of one integer (Myers)."""
     if not a:
         return len(b)
-    places: dict[int, int] = {}
-    for k, byte in enumerate(a):
-        places[byte] = places.get(byte, 0) | 1 << k
+    places: dict[Hashable, int] = {}
+    for k, part in enumerate(a):
+        places[part] = places.get(part, 0) | 1 << k
     mask, top = (1 << len(a)) - 1, 1 << len(a) - 1
     up, down, distance = mask, 0, len(a)
-    for byte in b:
-        same = places.get(byte, 0)
+    for part in b:
+        same = places.get(part, 0)
         level = (((same & up) + up) ^ up) | same | down
         right_up, right_down = down | ~(level | up) & mask, up & level
         distance += bool(right_up & top) - bool(right_down & top)
@@ -103,18 +104,18 @@ def edit_distance(a: bytes, b: bytes) -> int:
 
 
 def _alike(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]:
-    """100 * edit distance <= (100 - percent) * length of the longer line."""
+    """100 * edits <= (100 - percent) * words of the longer line; an edit adds, drops or replaces a word."""
 
-    def prepare(lines: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
+    def prepare(payloads: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
+        lines = [payload.split() for payload in payloads]
         sizes = np.array([len(line) for line in lines])
-        counts = np.stack([np.bincount(np.frombuffer(line, np.uint8) & 63, minlength=64) for line in lines]).astype(np.int32)
+        counts = np.stack([np.bincount([crc32(word) & 63 for word in line], minlength=64) for line in lines]).clip(0, 2**14).astype(np.int16)
 
         def test(at: int, others: np.ndarray) -> np.ndarray:
             allowed = (100 - percent) * np.maximum(sizes[at], sizes[others]) // 100
-            # bytes that one line has more of than the other must each be edited
-            more = counts[others] - counts[at]
-            least = np.maximum(more.clip(0).sum(1), (-more).clip(0).sum(1))
-            near = least <= allowed
+            near = np.abs(sizes[others] - sizes[at]) <= allowed
+            # an edit changes two counts at most by one
+            near[near] = np.abs(counts[others[near]] - counts[at]).sum(1, dtype=np.int32) <= 2 * allowed[near]
             near[near] = [edit_distance(lines[at], lines[k]) <= most for k, most in zip(others[near], allowed[near])]
             return near
 
@@ -123,7 +124,7 @@ def _alike(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarray],
     return prepare
 
 
-def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 90) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """row, removed: for each document the numbers of its lines that repeat an earlier line of their group.
 
     A group is kept at its first line by doc_id and line number. Lines with fewer than `least_words` words are never
@@ -139,7 +140,7 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 90
     return later.groupBy("place.row").agg(F.array_sort(F.collect_set("place.line")).alias("removed"))
 
 
-def deduplicate_lines(documents: DataFrame, least_words: int = 5, percent: int = 90) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with all their columns, `text` without repeated lines, and n_removed_lines (bigint).
 
     A text that loses all its lines becomes empty. A null text stays null.
