@@ -101,11 +101,12 @@ def analyst_activity(log: DataFrame) -> DataFrame:
 def file_reruns(log: DataFrame) -> DataFrame:
     """Files logged more than once in a session: runs, first and last run, distinct threshold settings.
 
-    A rerun of the same file with other thresholds is what a reviewer looks
-    for.  One grouped aggregation, combined map-side.
+    ``log``: all logged attempts, those of the same minute included; copies of
+    a run id count once.  A rerun of the same file with other thresholds is
+    what a reviewer looks for.  One grouped aggregation, combined map-side.
     """
     per_file = log.groupBy("session_id", "file_screened").agg(
-        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct("run_id").alias("runs"),
         F.min("timestamp").alias("first_run"),
         F.max("timestamp").alias("last_run"),
         F.count_distinct("tx_limit", "min_age").alias("threshold_settings"),
@@ -118,6 +119,11 @@ def analyst_or_default(analyst: Column) -> Column:
     return F.when(analyst.isNull() | (analyst == F.lit("")), F.lit(P.NOT_SPECIFIED_ANALYST)).otherwise(analyst)
 
 
+def run_id() -> Column:
+    """The id of a run: the same when its job is restarted, another for each session, file, time and upload."""
+    return F.xxhash64("session_id", "file_screened", "timestamp", "upload_id")
+
+
 def audit_record(screened: DataFrame, uploads: DataFrame, accepted: DataFrame) -> DataFrame:
     """The audit record of each accepted upload's run: who, which file, when, outcome, thresholds.
 

@@ -386,7 +386,7 @@ def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files logged more than once in a session, with their span and distinct threshold settings."""
-    return A.file_reruns(_first_per_minute(spark, tables_dir))
+    return A.file_reruns(Inputs(spark, tables_dir).attempts)
 
 
 def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,7 +110,10 @@ def screening_job(
     an earlier attempt completed are reused, and the rest is redone.  The
     audit append skips what is already logged either way.
     """
-    run_time = run_time or _now()
+    if run_time is None:
+        # A restart names its exports after the first start, so it replaces them instead of adding a second set.
+        started = spark.range(1).select(F.lit(_now()).cast("timestamp_ntz").alias("run_time"))
+        run_time = _write(started, f"{out_dir}/run_time", resume).first()["run_time"]
     audit_log_path = audit_log_path or f"{out_dir}/audit_log"
     # Validation, verdicts and screening all read the de-duplicated lines:
     # store them once instead of shuffling the raw lines three times.
@@ -145,7 +148,7 @@ def screening_job(
         lambda: _write(reports.report_summary(records), f"{out_dir}/report_summary"),
         lambda: _write(reports.report_results(screened), f"{out_dir}/report_results"),
         lambda: _write(reports.report_blocked_detail(screened), f"{out_dir}/report_blocked_detail"),
-        lambda: A.append_first_per_minute(spark, records.withColumn("run_id", F.col("upload_id")), audit_log_path),
+        lambda: A.append_first_per_minute(spark, records.withColumn("run_id", A.run_id()), audit_log_path),
     )
     return screened
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, field
 
 # Factor weights of the weighted risk score, in the order they are summed.
@@ -67,10 +68,11 @@ class RunInfo:
     """Who ran a screening, on which file, and when.
 
     Time and session are inputs rather than read from the clock inside an
-    operator, so that a re-run of the same job gives the same rows.
+    operator, so that a re-run of the same job gives the same rows.  Without a
+    session, each RunInfo is a session of its own.
     """
 
     timestamp: _dt.datetime
     analyst: str | None = None
     file_name: str = ""
-    session_id: str = field(default="")
+    session_id: str = field(default_factory=lambda: uuid.uuid4().hex)

@@ -57,10 +57,9 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as soon
-    as the bound is exceeded.  Above the bound the frame is returned unchanged
+    The check is a plain count, whose partial counts are one row per task.  Above the bound the frame is returned unchanged
     and Spark plans a shuffle join (with adaptive skew handling) instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

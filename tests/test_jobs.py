@@ -115,3 +115,29 @@ def test_resumed_screening_job_reuses_completed_steps(spark, sf0001, scratch_dir
     assert sorted(r["row_id"] for r in again.select("row_id").collect()) == first
     assert os.path.getmtime(f"{out}/screened/_SUCCESS") == stamp
     assert audit_load(spark, f"{out}/audit_log").count() == spark.read.parquet(f"{out}/upload_verdicts").filter("accepted").count()
+
+
+def test_every_file_run_is_logged_once(spark, scratch_dir):
+    from riskscreen.policy import RunInfo
+    from riskscreen.sources.watchlist import watchlist_load
+    from tests import builders as B
+
+    path, log = f"{scratch_dir}/one.csv", f"{scratch_dir}/shared_log"
+    # A made-up client file.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("name,age,country,is_verified,transaction_amount,risk_score\nWren,41,Norway,True,900,1\n")
+    entries = watchlist_load(B.sample_watchlists(spark))
+    runs = [RunInfo(dt.datetime(2026, 6, day, 9, 0), "Ann", name) for day, name in ((1, "a.csv"), (1, "b.csv"), (2, "a.csv"))]
+    for k, run in enumerate([*runs, runs[0]]):  # the first is repeated
+        jobs.screen_client_file(spark, path, entries, f"{scratch_dir}/job{k}", run, audit_log_path=log)
+    assert sorted((r["file_screened"], r["timestamp"].day) for r in audit_load(spark, log).collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1)]
+
+
+def test_restart_without_a_run_time_reuses_the_first(spark, sf0001, scratch_dir, monkeypatch):
+    import os
+
+    inputs, out = Inputs(spark, sf0001), f"{scratch_dir}/restart"
+    for day, resume in ((1, False), (2, True)):
+        monkeypatch.setattr(jobs, "_now", lambda day=day: dt.datetime(2026, 7, day, 8, 0))
+        jobs.screening_job(spark, inputs.check_lines, inputs.uploads, inputs.entries, out, resume=resume)
+    assert len([name for name in os.listdir(f"{out}/exports") if not name.startswith(".")]) == 2
