@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscreen.llm.linking import clusters, linked_items, stored
+from riskscreen.llm.linking import linked_items, shared_blocks, stored
 from riskscreen.llm.text_arrays import Rolling, Texts, mix, slices
 
 BLOCKS = 4
@@ -132,7 +132,7 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80
     """
     lines = stored(find_lines(documents, least_words), "lines")
     distinct = lines.groupBy("item").agg(F.first("keys").alias("keys"))
-    groups = linked_items(_normalised(documents, least_words), clusters(distinct), _alike(percent))
+    groups = linked_items(_normalised(documents, least_words), shared_blocks(distinct).drop("first"), _alike(percent))
     place = F.struct("doc_id", "row", "line")
     grouped = lines.join(groups.withColumnRenamed("node", "item"), "item", "left").select(F.coalesce("root", "item").alias("root"), place.alias("place"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")

@@ -2,7 +2,8 @@
 
 Items that share any block key may be similar. Only one link per item and block key is made, to the key's first item, so
 the links grow with the items and not with the square of a block. The connected clusters of these links hold every pair
-that shares a key. Items are then compared inside their cluster, in parts of bounded size.
+that shares a key. Items are then compared inside their cluster, in parts of bounded size. Where unlike items often share
+a key, clusters grow into one another, and items are compared inside each shared block instead.
 """
 
 from __future__ import annotations
@@ -63,11 +64,16 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def shared_blocks(blocks: DataFrame) -> DataFrame:
+    """node, root, first: every item with each block key that it shares, and the key's first item. blocks: item, keys."""
+    members = blocks.select(F.col("item").alias("node"), F.explode("keys").alias("root"))
+    first = members.groupBy("root").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return members.join(first.drop("last"), "root").select("node", "root", "first")
+
+
 def clusters(blocks: DataFrame) -> DataFrame:
     """node, root for every item that shares a block key with another one. blocks: item, keys (array<bigint>)."""
-    members = blocks.select("item", F.explode("keys").alias("k"))
-    first = members.groupBy("k").agg(F.min("item").alias("b"), F.max("item").alias("m")).where("b < m").select("k", "b")
-    return connected(members.join(first, "k").select(F.col("item").alias("a"), "b"))
+    return connected(shared_blocks(blocks).select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def pools(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
@@ -107,6 +113,8 @@ def _group(item: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -
 def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
     """node, root: the exact groups of similar items. payloads: item, payload (what `similar` compares).
 
+    clustered: node, root for the items to compare, those of a root with each other. An item may have several roots.
+
     similar(payloads) prepares a part and returns a test: (place, other places) -> which of them are similar. Inside a part
     every item is compared with all that no group has yet taken in. A cluster beyond one part has every pair of its parts
     compared, so its work grows with the square of the number of parts, but no link is lost and no task grows.
