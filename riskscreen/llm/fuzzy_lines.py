@@ -20,6 +20,10 @@ from riskscreen.llm.text_arrays import Rolling, Texts, mix, slices
 
 BLOCKS = 4
 
+#: The bits of every byte value, and the same as eight one-byte counters in one number.
+_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_counters = _bits.view("<u8").ravel()
+
 
 def _lines(texts: Texts, least_words: int) -> tuple[np.ndarray, ...]:
     """Start, end, text, number in its text, first word and last word of each line with enough words; all word hashes."""
@@ -34,11 +38,17 @@ def _lines(texts: Texts, least_words: int) -> tuple[np.ndarray, ...]:
 
 def _simhash(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Four 32-bit blocks for each stretch of words: each bit is the majority over the words' hash bits."""
-    both = np.column_stack([words, mix(words + np.uint64(1))])
-    bits = np.unpackbits(both.view(np.uint8), axis=1)
-    # lines without enough words lie between the stretches; every second sum is of a stretch
-    sums = np.add.reduceat(np.vstack([bits, np.zeros((1, 128), np.uint8)]), np.column_stack([low, high]).ravel(), axis=0, dtype=np.int32)[::2]
-    return np.packbits(2 * sums > (high - low)[:, None], axis=1).view("<u4")
+    both = np.column_stack([words, mix(words + np.uint64(1))]).view(np.uint8)
+    sums = np.empty((len(low), 16, 8), np.int64)
+    long = np.flatnonzero(high - low > 255)
+    total = np.zeros(len(words) + 1, np.uint64)
+    for k in range(16):
+        # eight counters of one byte each in one running sum; differences are right as long as no counter passes 255
+        np.cumsum(_counters[both[:, k]], out=total[1:])
+        sums[:, k] = (total[high] - total[low]).view(np.uint8).reshape(-1, 8)
+        for line in long:
+            sums[line, k] = np.bincount(both[low[line] : high[line], k], minlength=256) @ _bits
+    return np.packbits(2 * sums.reshape(-1, 128) > (high - low)[:, None], axis=1).view("<u4")
 
 
 def row_key() -> Column:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskscreen.llm.fuzzy_lines import deduplicate_lines, edit_distance
+from riskscreen.llm.fuzzy_lines import _simhash, deduplicate_lines, edit_distance
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
@@ -25,6 +26,15 @@ def test_edit_distance(a, b):
     assert edit_distance(a.encode(), b.encode()) == _table(a, b)
 
 
+def test_simhash_takes_the_majority_of_each_bit():
+    hashes = np.random.default_rng(5).integers(0, 2**63, 1500, dtype=np.uint64)
+    low, high = np.array([0, 7, 20, 500]), np.array([7, 12, 500, 1500])
+    found = np.unpackbits(_simhash(hashes, low, high).view(np.uint8), axis=1)
+    for line, (a, b) in enumerate(zip(low, high)):
+        bits = np.unpackbits(hashes[a:b, None].view(np.uint8), axis=1)
+        assert found[line, :64].tolist() == (2 * bits.sum(0, dtype=int) > b - a).astype(int).tolist()
+
+
 def test_one_occurrence_stays(spark):
     rng = random.Random(4)
     lines = [" ".join(words(rng, 30)) for _ in range(8)]
