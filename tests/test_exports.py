@@ -51,7 +51,7 @@ def test_blocked_export_keeps_only_blocked(spark, scratch_dir):
 def test_decisions_layouts(spark, scratch_dir):
     """Made-up decided lines in the batch and the display layouts."""
     decided = spark.createDataFrame(
-        [("Sam", "India", 1.0, "APPROVED"), ("Fu", "North Korea", None, "BLOCKED: KYC not verified")],
+        [("Wren", "Norway", 1.0, "APPROVED"), ("Juno", "Chile", None, "BLOCKED: KYC not verified")],
         "name string, country string, risk_score double, decision string",
     )
     assert exports.decision_records(decided).columns == ["name", "country", "risk_score", "decision"]

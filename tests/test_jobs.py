@@ -63,7 +63,7 @@ def test_risk_review_job_side_outputs(spark, sf0001, scratch_dir):
 
 
 def test_screen_one_uploaded_file(spark, scratch_dir):
-    """The eight sample clients (made up) as an uploaded CSV file, with reordered and extra columns."""
+    """The sample clients (made up) as an uploaded CSV file, with reordered and extra columns."""
     from riskscreen.policy import RunInfo
     from riskscreen.sources.watchlist import watchlist_load
     from tests import builders as B
@@ -77,10 +77,10 @@ def test_screen_one_uploaded_file(spark, scratch_dir):
     out = f"{scratch_dir}/file_job"
     screened = jobs.screen_client_file(spark, path, watchlist_load(B.sample_watchlists(spark)), out, run)
     got = {r["name"]: (r["line_no"], r["weighted_score"], r["decision"]) for r in screened.collect()}
-    assert got["Sam"] == (2, 2, "APPROVED")
-    assert got["Priya"] == (9, 22, "BLOCKED: Transaction limit crossed (£75,000 > £50,000)")
+    assert got["Ada Lindqvist"] == (2, 18, "APPROVED")
+    assert got["Tomas Reyes"] == (3, 15, "BLOCKED: Transaction limit crossed (£50,001 > £50,000)")
     record = audit_load(spark, f"{out}/audit_log").collect()
-    assert [(r["analyst"], r["total_clients"], r["blocked"], r["block_rate_pct"]) for r in record] == [("Not specified", 8, 6, 75.0)]
+    assert [(r["analyst"], r["total_clients"], r["blocked"], r["block_rate_pct"]) for r in record] == [("Not specified", 7, 5, 71.4)]
 
 
 def test_uploaded_file_failing_validation_is_not_screened(spark, scratch_dir):
@@ -91,7 +91,7 @@ def test_uploaded_file_failing_validation_is_not_screened(spark, scratch_dir):
     path = f"{scratch_dir}/bad.csv"
     # A made-up file whose header spells a required column in another case.
     with open(path, "w", encoding="utf-8") as f:
-        f.write("name,Age,country,is_verified,transaction_amount,risk_score\nSam,25,India,True,5000,1\n")
+        f.write("name,Age,country,is_verified,transaction_amount,risk_score\nWren,41,Norway,True,900,1\n")
     run = RunInfo(timestamp=dt.datetime(2026, 6, 30, 23, 0), analyst="Ann", file_name="bad.csv", session_id="s1")
     out = f"{scratch_dir}/bad_job"
     screened = jobs.screen_client_file(spark, path, watchlist_load(B.sample_watchlists(spark)), out, run)

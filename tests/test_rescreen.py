@@ -29,14 +29,14 @@ def _mtimes(path: str) -> dict[str, float]:
 
 def test_rescreen_updates_changed_rows_only(spark, scratch_dir):
     old = watchlist_load(B.watchlists(spark, [(1, ["Iran"], ["Nigeria"], B.T0)]))
-    new = watchlist_load(B.watchlists(spark, [(2, ["Iran", "India"], ["Japan"], B.T0)]))
+    new = watchlist_load(B.watchlists(spark, [(2, ["Iran", "Norway"], ["Germany"], B.T0)]))
     clients = normalize_clients(client_lines(B.client_lines(spark, B.SAMPLE_CLIENTS)))
     path = f"{scratch_dir}/screened"
     write_screened_table(run_screening(clients, old), path)
     before = _mtimes(path)
 
     changed = rescreen_after_watchlist_update(spark, path, new)
-    assert changed == 3  # Sam and Priya (India) and Kun (Japan) change; Priya is also newly blocked
+    assert changed == 3  # Norway and Germany are newly listed, Nigeria no longer
     assert sorted(spark_rows(read_screened_table(spark, path))) == sorted(spark_rows(run_screening(clients, new)))
     after = _mtimes(path)
     untouched = [p for p in before if p in after and before[p] == after[p]]
@@ -46,12 +46,12 @@ def test_rescreen_updates_changed_rows_only(spark, scratch_dir):
 
 
 def test_change_impact_lists_changed_lines(spark):
-    old = watchlist_load(B.watchlists(spark, [(1, ["Iran"], [], B.T0)]))
-    new = watchlist_load(B.watchlists(spark, [(2, [], ["Iran"], B.T0)]))
+    old = watchlist_load(B.watchlists(spark, [(1, ["Iran", "Cuba"], [], B.T0)]))
+    new = watchlist_load(B.watchlists(spark, [(2, [], ["Iran", "Cuba"], B.T0)]))
     clients = normalize_clients(client_lines(B.client_lines(spark, B.SAMPLE_CLIENTS)))
     got = {(r["row_id"], r["old_country_score"], r["new_country_score"], r["old_status"], r["new_status"])
            for r in watchlist_change_impact(clients, old, new).collect()}
-    assert got == {(4, 100, 60, "BLOCKED", "BLOCKED"), (7, 100, 60, "BLOCKED", "APPROVED")}
+    assert got == {(3, 100, 60, "BLOCKED", "APPROVED"), (7, 100, 60, "BLOCKED", "BLOCKED")}
 
 
 def test_swapping_versions_swaps_old_and_new(spark, sf0001):

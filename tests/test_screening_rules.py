@@ -31,41 +31,39 @@ def test_sample_clients_scores_and_decisions(spark):
         "country_score", "tx_score", "kyc_score", "age_score", "weighted_score", "rag_rating", "decision",
     )
     assert got == {
-        "Sam": (0, 5, 0, 0, 2, "Low", "APPROVED"),
-        "Fu": (100, 15, 100, 30, 68, "High", "BLOCKED: Sanctioned country (North Korea)"),
-        "Kun": (0, 35, 0, 100, 20, "Low", "BLOCKED: Underage (age 12, minimum 18)"),
-        "Ali Khan": (100, 60, 0, 0, 58, "Medium", "BLOCKED: Sanctioned country (Iran)"),
-        "John Smith": (0, 25, 0, 0, 8, "Low", "APPROVED"),
-        "Mary": (0, 8, 0, 100, 12, "Low", "BLOCKED: Underage (age 17, minimum 18)"),
-        "Hassan": (100, 45, 0, 0, 54, "Medium", "BLOCKED: Sanctioned country (Iran)"),
-        "Priya": (0, 75, 0, 0, 22, "Low", "BLOCKED: Transaction limit crossed (£75,000 > £50,000)"),
+        "Ada Lindqvist": (0, 50, 0, 30, 18, "Low", "APPROVED"),
+        "Tomas Reyes": (0, 50, 0, 0, 15, "Low", "BLOCKED: Transaction limit crossed (£50,001 > £50,000)"),
+        "Noor Haddad": (100, 0, 0, 30, 43, "Medium", "BLOCKED: Sanctioned country (Iran)"),
+        "Ife Okoro": (60, 40, 0, 0, 36, "Medium", "APPROVED"),
+        "Bram de Wit": (0, 2, 0, 100, 11, "Low", "BLOCKED: Underage (age 17, minimum 18)"),
+        "Lena Vogt": (0, 10, 100, 0, 23, "Low", "BLOCKED: KYC not verified"),
+        "Rosa Blanco": (100, 70, 100, 0, 81, "Critical", "BLOCKED: Sanctioned country (Cuba)"),
     }
 
 
 def test_sample_clients_summaries(spark):
     screened = screen(spark, B.SAMPLE_CLIENTS)
     assert summaries.screening_summary(screened).collect()[0].asDict() == {
-        "total_clients": 8, "approved": 2, "blocked": 6, "high_critical": 1, "block_rate_pct": 75.0,
+        "total_clients": 7, "approved": 2, "blocked": 5, "high_critical": 1, "block_rate_pct": 71.4,
     }
     reasons = {r["reason"]: r["clients"] for r in summaries.block_reason_counts(screening.block_reason(screened)).collect()}
-    assert reasons == {"Sanctioned country": 3, "Underage": 2, "Transaction limit crossed": 1}
+    assert reasons == {"Sanctioned country": 2, "Underage": 1, "KYC not verified": 1, "Transaction limit crossed": 1}
     dist = [(r["position"], r["rating"], r["clients"]) for r in summaries.rag_distribution(screened).orderBy("position").collect()]
-    assert dist == [(1, "Low", 5), (2, "Medium", 2), (3, "High", 1), (4, "Critical", 0)]
+    assert dist == [(1, "Low", 4), (2, "Medium", 2), (3, "High", 0), (4, "Critical", 1)]
 
 
-def test_saved_batch_decisions(spark):
-    """The saved output of the legacy batch job: Fu is blocked for KYC, not sanctions."""
+def test_kyc_first_decisions(spark):
+    """KYC comes before the country, Cuba isn't on the short country list, and the limit itself is already too much."""
     clients = normalize_clients(client_lines(B.client_lines(spark, B.SAMPLE_CLIENTS)))
     got = {r["name"]: r["decision"] for r in legacy.screen_kyc_first(clients).collect()}
     assert got == {
-        "Sam": "APPROVED",
-        "Fu": "BLOCKED: KYC not verified",
-        "Kun": "BLOCKED: Underage",
-        "Ali Khan": "BLOCKED: Sanctioned country",
-        "John Smith": "APPROVED",
-        "Mary": "BLOCKED: Underage",
-        "Hassan": "BLOCKED: Sanctioned country",
-        "Priya": "BLOCKED: Transaction limit crossed",
+        "Ada Lindqvist": "BLOCKED: Transaction limit crossed",
+        "Tomas Reyes": "BLOCKED: Transaction limit crossed",
+        "Noor Haddad": "BLOCKED: Sanctioned country",
+        "Ife Okoro": "APPROVED",
+        "Bram de Wit": "BLOCKED: Underage",
+        "Lena Vogt": "BLOCKED: KYC not verified",
+        "Rosa Blanco": "BLOCKED: KYC not verified",
     }
 
 
@@ -141,17 +139,17 @@ def test_unscreenable_lines_are_left_out(spark):
 
 
 def test_points_and_explanation_text(spark):
-    screened = screen(spark, [("Fu", "20", "North Korea", "False", "15000", "2")])
+    screened = screen(spark, [("Lior", "22", "Cuba", "no", "30000", "1")])
     text = screening.explain_score(screened).collect()[0]["explanation"]
     assert text.split("\n") == [
-        "Why Fu scored 68/100:",
+        "Why Lior scored 72/100:",
         "- Country risk — Sanctioned jurisdiction → raw score 100/100 → 40.0 points (40% weight)",
-        "- Transaction risk — £15,000 vs £50,000 limit → raw score 15/100 → 4.5 points (30% weight)",
+        "- Transaction risk — £30,000 vs £50,000 limit → raw score 30/100 → 9.0 points (30% weight)",
         "- KYC risk — Not verified → raw score 100/100 → 20.0 points (20% weight)",
-        "- Age risk — Age 20 → raw score 30/100 → 3.0 points (10% weight)",
+        "- Age risk — Age 22 → raw score 30/100 → 3.0 points (10% weight)",
     ]
     points = {r["factor"]: r["points"] for r in screening.factor_contributions(screened).collect()}
-    assert points == {"Country risk": 40.0, "Transaction risk": 4.5, "KYC risk": 20.0, "Age risk": 3.0}
+    assert points == {"Country risk": 40.0, "Transaction risk": 9.0, "KYC risk": 20.0, "Age risk": 3.0}
 
 
 def test_a_limit_must_be_positive(spark):

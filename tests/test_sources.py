@@ -20,13 +20,13 @@ def test_read_clients_csv_by_header_with_missing_tokens(spark, scratch_dir):
     path = f"{scratch_dir}/clients.csv"
     with open(path, "w", encoding="utf-8") as f:
         f.write("country,name,age,is_verified,transaction_amount,risk_score,notes\n")
-        f.write('India,Sam,25,True,5000,1,"called, twice"\n')
-        f.write("NA,Fu,20,False,15000,2,\n")
-        f.write(" Iran ,  Ali Khan,30,True,60000,4,None\n")
+        f.write('Norway,Wren,41,True,900,1,"called, twice"\n')
+        f.write("NA,Juno,63,False,120,3,\n")
+        f.write(" Chile ,  Odile Roy,19,True,7700,2,None\n")
     df = read_clients_csv(spark, path)
     assert df.columns[0] == "row_id" and "notes" in df.columns
     rows = [(r["name"], r["country"], r["age"], r["notes"]) for r in df.orderBy("row_id").collect()]
-    assert rows == [("Sam", "India", "25", "called, twice"), ("Fu", None, "20", None), ("  Ali Khan", " Iran ", "30", None)]
+    assert rows == [("Wren", "Norway", "41", "called, twice"), ("Juno", None, "63", None), ("  Odile Roy", " Chile ", "19", None)]
 
 
 def test_read_clients_csv_with_quoted_newlines(spark, scratch_dir):

@@ -35,8 +35,8 @@ def test_screening_stream_drops_late_copies_and_survives_restart(spark, scratch_
     run()
     run()
     result = spark.read.parquet(out)
-    assert result.count() == 8
-    assert result.select("row_id").distinct().count() == 8
+    assert result.count() == 7
+    assert result.select("row_id").distinct().count() == 7
 
 
 def audit_rows(spark, rows):
@@ -78,7 +78,7 @@ def test_upload_count_stream_counts_each_line_once(spark, scratch_dir):
     land(lines.unionByName(lines.limit(2)), landing)
     run()
     row = upload_counts.current_counts(spark, changes).collect()[0].asDict()
-    assert row == {"upload_id": 1, "total_clients": 8, "approved": 2, "blocked": 6, "high_critical": 1}
+    assert row == {"upload_id": 1, "total_clients": 7, "approved": 2, "blocked": 5, "high_critical": 1}
 
 
 def test_lines_of_a_later_registered_upload_are_counted_once_it_exists(spark, scratch_dir):
@@ -100,7 +100,7 @@ def test_lines_of_a_later_registered_upload_are_counted_once_it_exists(spark, sc
     )
     land(B.client_lines(spark, B.SAMPLE_CLIENTS[:1], upload_id=1), landing)
     run()
-    assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3, 2: 5}
+    assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3, 2: 4}
 
 
 def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
@@ -111,7 +111,7 @@ def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
     stream = sources.client_line_stream(spark, landing, files_per_batch=1)
     screening.start_screening_stream(stream, entries, out, ckpt, max_lateness="1 day").awaitTermination()
     result = spark.read.parquet(out)
-    assert result.count() == 8 and result.select("row_id").distinct().count() == 8
+    assert result.count() == 7 and result.select("row_id").distinct().count() == 7
 
 
 def test_audit_stream_with_bounded_state(spark, scratch_dir):

@@ -48,8 +48,8 @@ def test_each_line_check(spark):
         ("Bad amount", "30", "India", "yes", "1,000", "1"),
         ("Bad score", "30", "India", "yes", "100", "5"),
         ("Bad flag", "30", "India", " yes", "100", "1"),
-        ("Sam", "30", "India", "yes", "100", "1"),
-        ("sam", "30", "India", "yes", "100", "1"),
+        ("Ada Lindqvist", "30", "India", "yes", "100", "1"),
+        ("ada lindqvist", "30", "India", "yes", "100", "1"),
     ]
     got = report(spark, rows)
     assert got[(1, 2)] == (False, 1, "File contains completely empty rows — please clean your data.")
@@ -57,9 +57,9 @@ def test_each_line_check(spark):
     assert got[(1, 4)][:2] == (False, 2)
     assert got[(1, 5)][:2] == (False, 2)
     assert got[(1, 6)][:2] == (False, 2)
-    assert got[(1, 7)] == (False, 1, "Duplicate names found: Sam")
+    assert got[(1, 7)] == (False, 1, "Duplicate names found: Ada Lindqvist")
     verdict = {r["upload_id"]: (r["accepted"], r["failed_checks"], r["lines"]) for r in V.upload_verdicts(*setup(spark, rows)).collect()}
-    assert verdict == {1: (False, 6, 15), 2: (True, 0, 0)}
+    assert verdict == {1: (False, 6, 14), 2: (True, 0, 0)}
 
 
 def test_notes_keep_a_line_from_being_empty(spark):
@@ -78,7 +78,7 @@ def test_duplicate_names_list_in_first_line_order(spark):
 
 
 def test_redelivered_lines_are_not_repeats(spark):
-    raw = B.client_lines(spark, [("Sam", "30", "India", "yes", "100", "1")])
+    raw = B.client_lines(spark, [("Wren", "30", "India", "yes", "100", "1")])
     lines = client_lines(raw.unionByName(raw))
     _, uploads = setup(spark, [])
     assert lines.count() == 1
