@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,15 +48,13 @@ def batch_counts(lines: DataFrame, uploads: DataFrame, entries: DataFrame) -> Da
 
 
 def _pending_before(spark: SparkSession, pending: str, batch_id: int, schema) -> DataFrame:
-    """Lines still waiting for their upload after the previous batch (none before the first)."""
+    """Lines still waiting for their upload after the previous batch (none before the first).
+
+    Every batch writes its snapshot, an empty one too, so a missing snapshot means lost lines and is an error.
+    """
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(f"{pending}/batch_id={batch_id - 1}")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e.getCondition() or "") or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(f"{pending}/batch_id={batch_id - 1}")
 
 
 def start_upload_count_stream(
@@ -78,12 +75,15 @@ def start_upload_count_stream(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        waiting = _pending_before(spark, pending, batch_id, batch.schema)
-        lines = batch.unionByName(waiting)
-        uploads = load_uploads()
-        changelog.write_batch(batch_counts(lines, uploads, entries), batch_id, changes)
-        unknown = lines.join(uploads.select("upload_id"), "upload_id", "left_anti")
-        unknown.write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+        batch = batch.persist()  # written twice below: counts and waiting lines
+        try:
+            lines = batch.unionByName(_pending_before(spark, pending, batch_id, batch.schema))
+            uploads = load_uploads()
+            changelog.write_batch(batch_counts(lines, uploads, entries), batch_id, changes)
+            unknown = lines.join(uploads.select("upload_id"), "upload_id", "left_anti")
+            unknown.write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = (
         distinct_lines(stream)

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from riskscreen import schemas
 from riskscreen.sources.watchlist import watchlist_load
 from riskscreen.streaming import audit_dedup, screening, sources, upload_counts
@@ -103,6 +106,13 @@ def test_lines_of_a_later_registered_upload_are_counted_once_it_exists(spark, sc
     assert {r["upload_id"]: r["total_clients"] for r in upload_counts.current_counts(spark, changes).collect()} == {1: 3, 2: 4}
 
 
+def test_a_lost_snapshot_of_waiting_lines_stops_the_stream(spark, scratch_dir):
+    line = B.client_lines(spark, B.SAMPLE_CLIENTS[:1])
+    with pytest.raises(AnalysisException):
+        upload_counts._pending_before(spark, f"{scratch_dir}/lost", 3, line.schema)
+    assert upload_counts._pending_before(spark, f"{scratch_dir}/lost", 0, line.schema).count() == 0
+
+
 def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     entries = watchlist_load(B.sample_watchlists(spark))
