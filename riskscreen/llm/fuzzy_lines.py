@@ -1,8 +1,10 @@
-"""Fuzzy line de-duplication: SimHash, pigeonhole blocks, edit similarity, one occurrence per connected group.
+"""Fuzzy line de-duplication: SimHash, runs of equal words, edit similarity, one occurrence per connected group.
 
 Lines are compared without case, punctuation, digit values and extra white space. A SimHash has 128 bits in four blocks:
 lines whose hashes differ in at most three bits agree in one block at least, and so do many others that are less alike.
-Lines that share a block are candidates, and the edit similarity of their word sequences decides.
+Most lines with a changed word differ in more bits. So the longer line of a pair is also cut into one run of words more than
+the edits it may have: one run at least stays whole and occurs in the other line.
+Lines that share a block or such a run are candidates, and the edit similarity of their word sequences decides.
 """
 
 from __future__ import annotations
@@ -15,11 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscreen.llm.linking import linked_items, shared_blocks, stored
+from riskscreen.llm.linking import linked_items, pools, shared_blocks, stored
 from riskscreen.llm.text_arrays import Rolling, Texts, mix, slices
 
 BLOCKS = 4
 
+#: A run of words as a number: its hash, the words of its line (16 bits), and whether it is one of those its line is cut into.
+_HASH, _CUT = np.uint64(17), np.uint64(1)
+_MOST_WORDS = (1 << 16) - 1
+#: Runs are matched in groups by the first 12 bits of their hash.
+_GROUP = np.uint64(52)
+
 #: The bits of every byte value, and the same as eight one-byte counters in one number.
 _bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 _counters = _bits.view("<u8").ravel()
@@ -94,6 +102,74 @@ def _normalised(documents: DataFrame, least_words: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "item bigint, payload binary")
 
 
+def _runs(words: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of words by which each line can meet a line of its length or longer, and their lines."""
+    sizes = high - low
+    longest = 100 * sizes // percent
+    lengths = np.arange(longest.max() + 1)
+    edits = (100 - percent) * lengths // 100
+    cuts = lengths // (edits + 1)
+    rolling, runs, owners = Rolling(words), [], []
+    for n in np.unique(cuts[sizes.min() :]).tolist():
+        before = np.cumsum(np.append(0, cuts == n))
+        own = np.flatnonzero(before[longest + 1] > before[sizes])
+        count = (sizes[own] - n + 1).clip(0)
+        line = np.repeat(own, count)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+        start, size = low[line] + place, sizes[line]
+        cut = (cuts[size] == n) & (place % n == 0) & (place // n <= edits[size])
+        runs.append(rolling(start, start + n) >> _HASH << _HASH | size.clip(0, _MOST_WORDS).astype(np.uint64) << _CUT | cut.astype(np.uint64))
+        owners.append(line)
+    return np.concatenate(runs), np.concatenate(owners)
+
+
+def _meeting(runs: np.ndarray, items: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """node, root: the lines that share a run and are of similar length. Equal sets of lines have the same root."""
+    order = np.argsort(runs)
+    same = np.diff(runs[order] >> _HASH) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[np.lexsort((items[order], runs[order] >> _CUT))]
+    runs, items = runs[order], items[order]
+    if not len(runs):
+        return items, items
+    first = np.flatnonzero(np.append(True, (np.diff(runs >> _CUT) != 0) | (np.diff(items) != 0)))
+    cut = np.bitwise_or.reduceat(runs & _CUT, first)
+    runs, items = runs[first], items[first]
+    size = (runs >> _CUT & np.uint64(_MOST_WORDS)).astype(int)
+    starts = np.flatnonzero(np.append(True, (np.diff(runs >> _HASH) != 0) | (percent * size[1:] > 100 * size[:-1])))
+    members = np.diff(np.append(starts, len(runs)))
+    useful = np.repeat((members > 1) & (np.bitwise_or.reduceat(cut, starts) > 0), members)
+    return items[useful], np.repeat(np.add.reduceat(mix(items), starts), members)[useful]
+
+
+def shared_runs(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """node, root: the long lines that share a run of words; every pair within the allowed edits has a root in common."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            _, _, _, _, low, high, words = _lines(Texts(piece.column("text"), plain=True), least_words)
+            if not len(low):
+                continue
+            items, first = np.unique(Rolling(words)(low, high), return_index=True)
+            runs, owners = _runs(words, low[first], high[first], percent)
+            group = (runs >> _GROUP).astype(np.uint16)
+            order = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
+            offsets = (np.append(starts, len(runs)) * 16).astype(np.int32)
+            pairs = np.column_stack([runs[order], items[owners[order]]])
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(pairs)])
+            yield pa.record_batch({"part": group[order[starts]].astype(np.int32), "pairs": packed})
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in pools(batches, "part"):
+            pairs = np.frombuffer(b"".join(pool.column("pairs").to_pylist()), np.uint64).reshape(-1, 2)
+            node, root = _meeting(pairs[:, 0], pairs[:, 1], percent)
+            yield pa.record_batch({"node": node.astype(np.int64), "root": root.astype(np.int64)})
+
+    found = documents.select("text").mapInArrow(find, "part int, pairs binary")
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(match, "node bigint, root bigint").distinct()
+
+
 def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
     """Levenshtein distance of two sequences, a column of the table at a time as bits of one integer (Myers)."""
     if not a:
@@ -142,7 +218,8 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80
     """
     lines = stored(find_lines(documents, least_words), "lines")
     distinct = lines.groupBy("item").agg(F.first("keys").alias("keys"))
-    groups = linked_items(_normalised(documents, least_words), shared_blocks(distinct).drop("first"), _alike(percent))
+    candidates = stored(shared_blocks(distinct).drop("first").union(shared_runs(documents, least_words, percent)), "candidates")
+    groups = linked_items(_normalised(documents, least_words), candidates, _alike(percent))
     place = F.struct("doc_id", "row", "line")
     grouped = lines.join(groups.withColumnRenamed("node", "item"), "item", "left").select(F.coalesce("root", "item").alias("root"), place.alias("place"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")

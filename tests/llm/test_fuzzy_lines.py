@@ -51,6 +51,30 @@ def test_one_occurrence_stays(spark):
     assert deduplicate_lines(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_no_near_line_is_missed(spark):
+    """Lines with words replaced, added and dropped, up to the allowed edits and beyond, against a comparison of all pairs."""
+    rng = random.Random(8)
+    lines = []
+    for size in [*range(5, 36), 60, 100]:
+        line = [f"{word}{rng.choice('abcdefgh')}" for word in words(rng, size)]
+        lines.append(line)
+        for edits in (1, size // 5, size // 5, size // 5 + 1):
+            near = list(line)
+            for at in sorted(rng.sample(range(size), edits), reverse=True):
+                near[at : at + 1] = rng.choice([["changed"], ["changed"], [], [near[at], "added"]])
+            lines.append(near)
+    rng.shuffle(lines)
+    lines = [line for line in lines if len(line) >= 5]
+    root = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if root[a] != root[b] and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    rows = deduplicate_lines(documents(spark, [" ".join(line) for line in lines])).collect()
+    assert {r.doc_id for r in rows if not r.n_removed_lines} == set(root)
+
+
 def test_repeated_rows_are_one_document(spark):
     line = "one two three four five six seven"
     rows = deduplicate_lines(documents(spark, [line, line, line], [3, 3, None])).collect()
