@@ -2,7 +2,8 @@
 
 A byte is eight binary decisions. For each decision, a tree of contexts (the bytes before it, none to DEPTH of them) holds
 how often either bit followed. Every context estimates the next bit from its own counts (Krichevsky-Trofimov), and the
-estimates of all depths are mixed with the weights that context-tree weighting gives them on the training text.
+estimates of all depths are mixed with the weights that context-tree weighting gives them on the training text. The trees
+hold every context of the training text, as tables with a row for each context and decision.
 
 Texts are read as their words in lower case (A-Z), one space between them and a line feed at the end.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen.llm.linking import stored
@@ -22,15 +23,10 @@ from riskscreen.llm.text_arrays import Texts, slices
 
 DEPTH = 5
 
-#: A context is part of the model if at least 1 / CONTEXTS of the training bytes follow it. So there are at most that many
-#: contexts of each length, with at most 256 next bytes each, whatever the size of the corpus.
-CONTEXTS = 1 << 18
-
-#: Counts of at most this many frequent words go to every task; the others are joined.
+#: Counts of at most this many frequent words, and scores of as many strings, go to every task; the others are joined.
 FREQUENT_WORDS = 1 << 20
 
 END = 0x0A
-_BYTE = np.uint64(8)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,118 +77,79 @@ def _strings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return strings, bounds
 
 
-class ContextTrees:
-    """For each context and decision of the model, the mixed probability of a 1.
+def _decisions(strings: DataFrame) -> DataFrame:
+    """The eight decisions of each string's last byte: node (1 and the bits of the byte so far, then the context) and bit."""
+    byte, context = F.col("key").bitwiseAND(255), F.shiftright("key", 8)
+    steps = [
+        F.struct((F.shiftleft(F.shiftright(byte, 8 - k) + (1 << k), 8 * DEPTH) + context).alias("node"), F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit"))
+        for k in range(8)
+    ]
+    return strings.select("*", F.explode(F.array(*steps)).alias("d")).select(*strings.columns, "d.node", "d.bit")
 
-    A node's key holds its depth, the decision (1 and the bits of the byte so far) and the context.
-    """
 
-    def __init__(self, lengths: np.ndarray, strings: np.ndarray, counts: np.ndarray):
-        """lengths, strings, counts: each frequent context with each byte that follows it, that byte lowest."""
-        zeros: list[np.ndarray] = []
-        keys: list[np.ndarray] = []
-        for depth in range(DEPTH + 1):
-            own = lengths == depth + 1
-            context, byte, n = strings[own] >> _BYTE, strings[own] & np.uint64(255), counts[own]
-            parts = []
-            for bit in range(8):
-                node = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-                one = (byte >> np.uint64(7 - bit)) & np.uint64(1)
-                parts.append((self.key(depth, node, context) << np.uint64(1) | one, n))
-            both, n = _merged(parts)
-            nodes, where = np.unique(both >> np.uint64(1), return_inverse=True)
-            table = np.zeros((len(nodes), 2))
-            table[where, (both & np.uint64(1)).astype(int)] = n
-            keys.append(nodes)
-            zeros.append(table)
-        log_gamma = np.vectorize(math.lgamma, otypes=[float])
+def _shorter(depth: int) -> Column:
+    """The node of the same decision with `depth` bytes of context."""
+    return F.col("node").bitwiseAND(255 << 8 * DEPTH | (1 << 8 * depth) - 1)
+
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series at x + 8, and the recurrence back to x."""
+    z = x + 8
+    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
+    return series - F.log(x * (x + 1) * (x + 2) * (x + 3)) - F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+
+
+class ContextTrees:
+    """The mixed probability of a 1 for each context and decision, and the score of each string of the training text."""
+
+    def __init__(self, strings: DataFrame):
+        """strings: key (a context and the byte that follows it, that byte lowest) and n."""
+        own = _log_gamma(F.col("a") + 0.5) + _log_gamma(F.col("b") + 0.5) - _log_gamma(F.col("a") + F.col("b") + 1) - math.log(math.pi)
+        zeros, ones = F.sum(F.col("n") * (1 - F.col("bit"))), F.sum(F.col("n") * F.col("bit"))
+        counted = _decisions(strings).groupBy("node").agg(zeros.cast("double").alias("a"), ones.cast("double").alias("b"))
         # from the longest contexts up: the evidence for a node's own estimate against that of its longer contexts
-        below: np.ndarray | None = None
-        stop: list[np.ndarray] = [np.zeros(0)] * (DEPTH + 1)
-        for depth in range(DEPTH, -1, -1):
-            a, b = zeros[depth].T
-            own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi) if len(a) else a
-            if depth == DEPTH:
-                total, stop[depth] = own, np.ones(len(own))
-            else:
-                parent = np.searchsorted(keys[depth], self.shorter(keys[depth + 1], depth + 1))
-                longer = np.bincount(parent, below, len(own)) if len(parent) else np.zeros(len(own))
-                inner = np.bincount(parent, minlength=len(own)) > 0
-                total = np.where(inner, np.logaddexp(own, longer) - math.log(2), own)
-                stop[depth] = np.where(inner, np.exp(own - math.log(2) - total), 1.0)
-            below = total
+        trees = [stored(counted.select("*", own.alias("total"), F.lit(1.0).alias("stop")), "contexts")]
+        for depth in range(DEPTH - 1, -1, -1):
+            joined = trees[0].groupBy(_shorter(depth).alias("node")).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("total").alias("longer"))
+            both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer")))) - math.log(2)
+            weighed = joined.withColumn("own", own).withColumn("total", both)
+            trees.insert(0, stored(weighed.select("node", "a", "b", "total", F.exp(F.col("own") - math.log(2) - F.col("total")).alias("stop")), "contexts"))
         # from no context down: what the shorter contexts have mixed so far, and the weight they leave
-        mixed: list[np.ndarray] = []
-        sum_, left = np.zeros(len(keys[0])), np.ones(len(keys[0]))
-        for depth in range(DEPTH + 1):
+        one = (F.col("b") + 0.5) / (F.col("a") + F.col("b") + 1)
+        self.levels: list[DataFrame] = []
+        for depth, tree in enumerate(trees):
             if depth:
-                parent = np.searchsorted(keys[depth - 1], self.shorter(keys[depth], depth))
-                sum_, left = sum_[parent], left[parent]
-            a, b = zeros[depth].T
-            one = (b + 0.5) / (a + b + 1)
-            mixed.append(sum_ + left * one)
-            sum_, left = sum_ + left * stop[depth] * one, left * (1 - stop[depth])
-        self.keys, self.one = np.concatenate(keys), np.concatenate(mixed).clip(1e-12, 1 - 1e-12).astype(np.float32)
-        self.known, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+                above = self.levels[-1].select(F.col("node").alias("parent"), "mixed", "left")
+                tree = tree.withColumn("parent", _shorter(depth - 1)).join(above, "parent")
+            else:
+                tree = tree.select("*", F.lit(0.0).alias("mixed"), F.lit(1.0).alias("left"))
+            mixed, left = F.col("mixed"), F.col("left")
+            probability = F.least(F.greatest(mixed + left * one, F.lit(1e-12)), F.lit(1 - 1e-12))
+            level = tree.select("node", probability.alias("one"), (mixed + left * F.col("stop") * one).alias("mixed"), (left * (1 - F.col("stop"))).alias("left"))
+            self.levels.append(stored(level, "mixed"))
+        known = _decisions(strings).join(self.levels[DEPTH].select("node", "one"), "node")
+        self.known = stored(known.groupBy("key").agg(F.first("n").alias("n"), self._log10()), "known")
 
     @staticmethod
-    def key(depth: int, node: np.ndarray, context: np.ndarray) -> np.ndarray:
-        return np.uint64(depth) << np.uint64(8 * DEPTH + 9) | node << np.uint64(8 * DEPTH) | context & np.uint64((1 << 8 * depth) - 1)
-
-    @classmethod
-    def shorter(cls, keys: np.ndarray, depth: int) -> np.ndarray:
-        """The keys of the same decisions one byte of context shorter."""
-        return cls.key(depth - 1, keys >> np.uint64(8 * DEPTH) & np.uint64(255), keys)
-
-    def bits(self, strings: np.ndarray) -> np.ndarray:
-        """log10 P(last byte | bytes before it) of each string. Each decision uses the longest context that has its node."""
-        context, byte, out = strings >> _BYTE, strings & np.uint64(255), np.zeros(len(strings))
-        for bit in range(8):
-            node = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-            one = np.full(len(strings), 0.5)
-            open_ = np.arange(len(strings))
-            for depth in range(DEPTH, -1, -1):
-                keys = self.key(depth, node[open_], context[open_])
-                at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-                found = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
-                one[open_[found]] = self.one[at[found]]
-                open_ = open_[~found]
-            out += np.log10(np.where((byte >> np.uint64(7 - bit)) & np.uint64(1), one, 1 - one))
-        return out
-
-    def score(self, strings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 probability of each text. Strings seen before are remembered."""
-        distinct, where = np.unique(strings, return_inverse=True)
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != distinct[inside]
-        values = np.empty(len(distinct))
-        values[~new] = self.scores[at[~new]]
-        values[new] = self.bits(distinct[new])
-        if len(self.known) > 2_000_000:
-            self.known, self.scores = np.zeros(0, np.uint64), np.zeros(0)
-            new[:] = True
-        known, scores = np.concatenate([self.known, distinct[new]]), np.concatenate([self.scores, values[new]])
-        order = np.argsort(known, kind="stable")
-        self.known, self.scores = known[order], scores[order]
-        return np.add.reduceat(values[where], bounds[:-1])
+    def _log10() -> Column:
+        return F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log10")
+
+    def estimated(self, strings: DataFrame) -> DataFrame:
+        """key and log10 P(last byte | bytes before it) of distinct strings. Each decision uses the longest context that has its node."""
+        open_ = _decisions(strings.select("key")).withColumn("one", F.lit(None).cast("double"))
+        for depth in range(DEPTH, -1, -1):
+            level = self.levels[depth].select(F.col("node").alias("found"), F.col("one").alias("own"))
+            open_ = open_.withColumn("found", _shorter(depth)).join(level, "found", "left").select("key", "node", "bit", F.coalesce("one", "own").alias("one"))
+        return open_.withColumn("one", F.coalesce("one", F.lit(0.5))).groupBy("key").agg(self._log10())
 
 
 def fit(documents: DataFrame) -> ContextTrees:
-    """Learn from the whole text of all documents. Spark counts the strings; the bounded set of frequent contexts is fitted here."""
+    """Learn from the whole text of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _counted(_strings(Texts(piece.column("text"), lower=True))[0] for piece in slices(batches))
 
-    longest = stored(documents.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "strings")
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    endings = F.array(*(F.struct(F.lit(k).alias("length"), F.col("key").bitwiseAND((1 << 8 * k) - 1).alias("string")) for k in range(1, DEPTH + 2)))
-    strings = longest.select(F.explode(endings).alias("e"), "n").groupBy("e.length", "e.string").agg(F.sum("n").alias("n"))
-    contexts = strings.groupBy("length", F.shiftright("string", 8)).agg(F.sum("n").alias("follow"), F.collect_list(F.struct("string", "n")).alias("next"))
-    frequent = contexts.where(F.col("follow") >= total / CONTEXTS).select("length", F.explode("next").alias("e"))
-    table = frequent.select("length", "e.string", "e.n").toArrow()
-    return ContextTrees(table.column("length").to_numpy(), table.column("string").to_numpy().astype(np.uint64), table.column("n").to_numpy().astype(float))
+    return ContextTrees(stored(documents.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "strings"))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -211,18 +168,30 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([texts.hashes(starts, ends).astype(np.int64), 0 * ends_of_texts]), np.concatenate([owners, ends_of_texts])
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, ascending, and counts of the most frequent words, as many as a limit on the count leaves within the bound."""
+def _frequent(counts: DataFrame, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    """Keys, ascending, and values of the most frequent rows, as many as a limit on the count n leaves within the bound."""
     by_size = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().orderBy(F.desc("size")).collect()
     total, least = 0, None
     for size, n in by_size:
         if (total := total + n) > FREQUENT_WORDS:
             break
         least = 2**size
-    table = counts.where(F.col("n") >= least if least else F.lit(False)).toArrow()
-    keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
+    table = counts.where(F.col("n") >= least if least else F.lit(False)).select("key", F.col(value).alias("value")).toArrow()
+    keys, values = table.column("key").to_numpy(), table.column("value").to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], values[order]
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key among the ascending keys, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+def _lists(owners: np.ndarray, values: np.ndarray, many: int) -> pa.ListArray:
+    """The values of each of `many` owners as a list."""
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=many))]).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, values[np.argsort(owners, kind="stable")])
 
 
 def score(documents: DataFrame, counts: DataFrame, model: ContextTrees) -> DataFrame:
@@ -234,18 +203,22 @@ def score(documents: DataFrame, counts: DataFrame, model: ContextTrees) -> DataF
     """
     spark = documents.sparkSession
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, trees = spark.sparkContext.broadcast(_frequent(counts)), spark.sparkContext.broadcast(model)
+    frequent, trees = spark.sparkContext.broadcast(_frequent(counts)), spark.sparkContext.broadcast(_frequent(model.known, "log10"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sizes = frequent.value
+        strings, scores = trees.value
         for piece in slices(batches):
             texts = Texts(piece.column("text"), lower=True)
             token, owner = _tokens(texts)
-            at = np.minimum(np.searchsorted(keys, token), max(0, len(keys) - 1))
-            known = keys[at] == token if len(keys) else np.zeros(len(token), bool)
+            at, known = _found(keys, token)
             of, many = owner[known], len(texts)
-            order = np.argsort(owner[~known], kind="stable")
-            rest = np.bincount(owner[~known], minlength=many)
+            read, bounds = _strings(texts)
+            distinct, where = np.unique(read.astype(np.int64), return_inverse=True)
+            place, scored = _found(strings, distinct)
+            values = np.zeros(len(distinct))
+            values[scored] = scores[place[scored]]
+            open_ = np.flatnonzero(~scored[where])
             yield pa.record_batch(
                 {
                     "id": piece.column("id"),
@@ -254,26 +227,31 @@ def score(documents: DataFrame, counts: DataFrame, model: ContextTrees) -> DataF
                     "n_tokens": np.bincount(owner, minlength=many),
                     "n_known": np.bincount(of, minlength=many),
                     "sum": np.bincount(of, np.log10(sizes[at[known]] + 0.5), many).astype(np.float64),
-                    "score": trees.value.score(*_strings(texts)),
-                    "rest": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rest)]).astype(np.int32), token[~known][order]),
+                    "score": np.add.reduceat(values[where], bounds[:-1]),
+                    "rest": _lists(owner[~known], token[~known], many),
+                    "strings": _lists(np.searchsorted(bounds, open_, side="right") - 1, distinct[where[open_]], many),
                 }
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     numbered = documents.select(F.monotonically_increasing_id().alias("id"), "doc_id", "text", "held_out")
     scored = stored(
-        numbered.mapInArrow(run, f"id bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, sum double, score double, rest array<bigint>"), "scores"
+        numbered.mapInArrow(run, f"id bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, sum double, score double, rest array<bigint>, strings array<bigint>"), "scores"
     )
     rare = scored.select("id", F.explode("rest").alias("key")).groupBy("key", "id").agg(F.count("*").alias("times")).join(counts, "key", "left")
     known, found = F.when(F.col("n") > 0, F.col("times")).otherwise(0), F.coalesce("n", F.lit(0))
     rare = rare.groupBy("id").agg(F.sum(known).alias("more"), F.sum(F.col("times") * F.log10(found + 0.5)).alias("rest_sum"))
     base = F.col("sum") + F.coalesce("rest_sum", F.lit(0.0)) - F.col("n_tokens") * math.log10(n + 0.5 * (v + 1))
-    return scored.drop("rest").join(rare, "id", "left").select(
+    strings = stored(scored.select("id", F.explode("strings").alias("key")).groupBy("key", "id").agg(F.count("*").alias("times")), "rare")
+    unseen = strings.select("key").distinct().join(model.known, "key", "left_anti")
+    values = model.known.select("key", "log10").union(model.estimated(unseen))
+    strings = strings.join(values, "key").groupBy("id").agg(F.sum(F.col("times") * F.col("log10")).alias("more_score"))
+    return scored.drop("rest", "strings").join(rare, "id", "left").join(strings, "id", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )

@@ -39,9 +39,66 @@ def test_bytes_have_probabilities_that_add_up(spark):
     model = context_trees.fit(documents(spark, mixed_texts()))
     rng = np.random.default_rng(1)
     seen = [int.from_bytes(c, "big") for c in (b"ka lo", b"\n" * 5, b"mi ne", b"zzzzz")]
-    for context in [*seen, *rng.integers(0, 2**40, 5).tolist()]:
-        strings = (np.uint64(context) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-        assert (10.0 ** model.bits(strings)).sum() == pytest.approx(1, abs=1e-4)
+    contexts = {*seen, *rng.integers(0, 2**40, 5).tolist()}
+    strings = spark.createDataFrame([(context << 8 | byte,) for context in contexts for byte in range(256)], "key bigint")
+    sums = Counter()
+    for row in model.estimated(strings).collect():
+        sums[row.key >> 8] += 10.0**row.log10
+    assert sums == {context: pytest.approx(1, abs=1e-4) for context in contexts}
+
+
+def _plain_scores(learned, texts):
+    """Context-tree weighting in plain Python: log10 probability of each text."""
+
+    def strings(text):
+        padded = "\n" * 5 + " ".join(text.split()) + "\n"
+        return Counter(padded[k : k + 6] for k in range(len(padded) - 5))
+
+    def bits(string):
+        byte = f"{ord(string[-1]):08b}"
+        return [(byte[:k], int(byte[k])) for k in range(8)]
+
+    nodes, longer = {}, {}
+    for string, n in sum(map(strings, learned), Counter()).items():
+        for before, bit in bits(string):
+            for depth in range(6):
+                node = (string[5 - depth : 5], before)
+                nodes.setdefault(node, [0, 0])[bit] += n
+                if depth:
+                    longer.setdefault((node[0][1:], before), set()).add(node)
+    own = {k: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for k, (a, b) in nodes.items()}
+    total = {}
+    for node in sorted(nodes, key=lambda x: -len(x[0])):
+        total[node] = own[node]
+        if node in longer:
+            total[node] = float(np.logaddexp(own[node], sum(total[x] for x in longer[node]))) - math.log(2)
+
+    def probability(context, before):
+        mixed, left, result = 0.0, 1.0, 0.5
+        for depth in range(6):
+            node = (context[5 - depth :], before)
+            if node not in nodes:
+                break
+            a, b = nodes[node]
+            one, stop = (b + 0.5) / (a + b + 1), math.exp(own[node] - math.log(2) - total[node]) if node in longer else 1.0
+            result = mixed + left * one
+            mixed, left = mixed + left * stop * one, left * (1 - stop)
+        return result
+
+    def score(string):
+        return sum(math.log10(p if bit else 1 - p) for before, bit in bits(string) for p in [probability(string[:5], before)])
+
+    return [sum(n * score(string) for string, n in strings(text).items()) for text in texts]
+
+
+@pytest.mark.parametrize("frequent", [context_trees.FREQUENT_WORDS, 20])
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch, frequent):
+    monkeypatch.setattr(context_trees, "FREQUENT_WORDS", frequent)
+    learned = ["ka lo mi ne " * 70_000, "zebra quartz", "ka zebra lo"]
+    texts = [*learned[1:], "zebra quark", "mi ne unseen"]
+    docs, known = documents(spark, texts).selectExpr("*", "false held_out"), documents(spark, learned)
+    rows = {r.doc_id: r.score for r in context_trees.score(docs, context_trees.word_counts(known), context_trees.fit(known)).collect()}
+    assert [rows[k] for k in range(len(texts))] == pytest.approx(_plain_scores(learned, texts), rel=1e-6)
 
 
 def test_new_texts_are_better_predicted_than_by_single_bytes(spark):
