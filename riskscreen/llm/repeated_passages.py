@@ -1,15 +1,15 @@
 """Removal of passages that occur more than once, by a difference cover of the texts.
 
 A window of WINDOW bytes is repeated if it also starts somewhere else, in the same text or another. Sorting every suffix
-of a corpus to find such windows takes many times its size. Instead, only suffixes at cover places are sorted: places whose
+of a corpus to find such windows takes many times its size. Instead, only entries for cover places are sorted: places whose
 remainder modulo PERIOD is in COVER. Every remainder is a difference of two members of COVER, so two equal windows always
 have cover places at the same distance from their starts.
 
-1. Cover suffixes are dealt into buckets by the hash of their first KEY bytes, and one bucket at a time is sorted. The order
-   of the cover suffixes settles long ties: if also their surroundings (all windows that hold the key) agree, those windows
-   are repeated, and nothing more is compared.
-2. Where keys agree but surroundings differ, somewhere near an end of a repeated passage, the windows there are sorted
-   bucket by bucket themselves.
+1. Cover places are dealt into buckets by the hash of the KEY bytes that start there, and one bucket at a time is sorted by
+   that hash. A hash of their surroundings (all windows that hold the key) settles ties: if it agrees too, those windows are
+   repeated, and nothing more is compared.
+2. Where keys agree but surroundings differ, somewhere near an end of a repeated passage, the hashes of the
+   windows there are sorted bucket by bucket.
 
 Local repetitions are merged before the shuffle, so a passage that a third of the texts share sends one entry for each piece
 of text read.
