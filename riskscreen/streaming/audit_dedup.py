@@ -1,12 +1,9 @@
 """Continuous de-duplication of logged screening runs: first record per session, file and minute.
 
-A streaming aggregation keeps, per (session, file, minute), the earliest
-record so far (by time, then run id).  In update mode each micro-batch emits
-only the groups whose pick changed, so a late but earlier record replaces
-the one kept before; the changes go to a changelog and the stored log is
-the latest change per group.  Arrival order never changes the final log.
-The state holds one record per group; no watermark is used, because a
-record may arrive days late.
+Each micro-batch stores its earliest record per (session, file, minute), by
+time, then run id.  The log is the earliest stored record per group over all
+batches, so a record that arrives days late still replaces a later one, and
+arrival order never changes the final log.  The stream keeps no state.
 """
 
 from __future__ import annotations
@@ -19,28 +16,14 @@ from riskscreen.operators.audit import minute_key
 from riskscreen.schemas import AUDIT_LOG_COLUMNS
 from riskscreen.streaming import changelog
 
-GROUP = ["session_id", "file_screened", "_minute"]
 
-
-def first_per_minute(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Streaming aggregation: the earliest record per session, file and minute.
-
-    With ``max_lateness`` (for example ``"3 days"``) each minute's group is
-    also keyed by a one-minute event-time window under a watermark, so groups
-    older than that leave the state; a record arriving later than that is
-    ignored.
-    """
+def first_per_minute(records: DataFrame) -> DataFrame:
+    """The earliest record per session, file and minute."""
     record = F.struct(*[F.col(c) for c in AUDIT_LOG_COLUMNS])
-    keyed = stream.withColumn("_minute", minute_key(F.col("timestamp")))
-    keys = [F.col(c) for c in GROUP]
-    if max_lateness is not None:
-        # Watermarks need a zoned timestamp; minute windows line up with the minute key.
-        keyed = keyed.withColumn("_event", F.col("timestamp").cast("timestamp")).withWatermark("_event", max_lateness)
-        keys.append(F.window("_event", "1 minute"))
     return (
-        keyed.groupBy(*keys)
+        records.groupBy("session_id", "file_screened", minute_key(F.col("timestamp")).alias("_minute"))
         .agg(F.min_by(record, F.struct("timestamp", "run_id")).alias("r"))
-        .select("_minute", "r.*")
+        .select("r.*")
     )
 
 
@@ -49,23 +32,17 @@ def start_audit_dedup_stream(
     log_changes: str,
     checkpoint: str,
     available_now: bool = True,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Start de-duplicating ``stream`` into the changelog at ``log_changes``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, log_changes)
+        changelog.write_batch(first_per_minute(batch), batch_id, log_changes)
 
-    writer = (
-        first_per_minute(stream, max_lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(store)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def stored_log(spark: SparkSession, log_changes: str) -> DataFrame:
-    """The de-duplicated log as it stands: the latest pick per group."""
-    return changelog.latest(spark, log_changes, GROUP, list(AUDIT_LOG_COLUMNS))
+    """The de-duplicated log as it stands: the earliest record per group over all batches."""
+    return first_per_minute(spark.read.parquet(log_changes))

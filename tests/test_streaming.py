@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from riskscreen import schemas
 from riskscreen.sources.watchlist import watchlist_load
@@ -124,15 +125,21 @@ def test_bounded_dedup_state_drops_copies_within_the_window(spark, scratch_dir):
     assert result.count() == 7 and result.select("row_id").distinct().count() == 7
 
 
-def test_audit_stream_with_bounded_state(spark, scratch_dir):
+def test_audit_records_count_however_late_they_arrive(spark, scratch_dir):
     landing, changes, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
 
     def run():
         stream = sources.audit_record_stream(spark, landing, files_per_batch=1)
-        audit_dedup.start_audit_dedup_stream(stream, changes, ckpt, max_lateness="1 day").awaitTermination()
+        audit_dedup.start_audit_dedup_stream(stream, changes, ckpt).awaitTermination()
 
     land(audit_rows(spark, [(2, "s1", "10:00:55", "a.csv"), (3, "s1", "10:01:00", "a.csv")]), landing)
     run()
     land(audit_rows(spark, [(1, "s1", "10:00:05", "a.csv")]), landing)
     run()
     assert sorted(r["run_id"] for r in audit_dedup.stored_log(spark, changes).collect()) == [1, 3]
+    much_later = audit_rows(spark, [(5, "s1", "10:00:00", "a.csv")]).withColumn("timestamp", F.expr("timestamp + interval 30 days"))
+    land(much_later, landing)
+    run()
+    land(audit_rows(spark, [(4, "s1", "10:02:00", "a.csv")]), landing)
+    run()
+    assert sorted(r["run_id"] for r in audit_dedup.stored_log(spark, changes).collect()) == [1, 3, 4, 5]
