@@ -34,6 +34,9 @@ class Passages:
         hashes, places = runs(texts.hashes(starts, ends), self.owner, least)
         order = np.argsort(hashes)
         self.hashes, self.places = hashes[order], places[order]
+        self.short: dict[int, list[int]] = {}
+        for passage, key in short_texts(texts.hashes(starts, ends), self.sizes, least):
+            self.short.setdefault(key, []).append(passage)
 
     def seeds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (place in hashes, place in the passages) whose runs are equal."""
@@ -50,6 +53,13 @@ def runs(words: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray,
     return Rolling(words)(places, places + size), places
 
 
+def short_texts(words: np.ndarray, sizes: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Place and hash of each text with words, but fewer than `least`. sizes: the words of each text."""
+    short = np.flatnonzero((sizes > 0) & (sizes < least))
+    first = (np.cumsum(sizes) - sizes)[short]
+    return zip(short.tolist(), Rolling(words)(first, first + sizes[short]).tolist())
+
+
 def tiled(stretches: list[tuple[int, int, int]], least: int) -> int:
     """Words of the passage covered by greedy tiles. stretches: (length, place in document, place in passage)."""
     waiting = [(-length, a, b) for length, a, b in stretches]
@@ -89,6 +99,9 @@ def _coverage(texts: Texts, passages: Passages) -> Iterator[tuple[int, int, floa
         own = heads[low:high]
         covered = tiled(list(zip(lengths[low:high].tolist(), a[own].tolist(), b[own].tolist())), passages.least)
         yield int(document[own[0]]), int(passage[own[0]]), covered / passages.sizes[passage[own[0]]]
+    for at, key in short_texts(texts.hashes(starts, ends), np.bincount(owners, minlength=len(texts)), passages.least) if passages.short else ():
+        for passage in passages.short.get(key, ()):
+            yield at, passage, 1.0
 
 
 def _blocks(benchmark: DataFrame, least: int) -> Iterator[Broadcast]:
@@ -105,7 +118,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, least: int = 5,
     """Each row's doc_id, item_ids (benchmark items it contains, ascending), covered (the highest covered share) and clean.
 
     An item is contained when tiles of at least `least` words cover `coverage` of its words. Case, punctuation and the value
-    of digits don't count. Items with fewer than `least` words can't be found. A null or empty text is clean.
+    of digits don't count. An item with fewer words is found only where it is the whole text. A null or empty text is clean.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     item = benchmark.schema["item_id"].dataType.simpleString()

@@ -32,3 +32,10 @@ def test_longer_tiles_go_first():
     assert tiled([(10, 0, 0), (7, 50, 7)], least=4) == 14
     assert tiled([(10, 0, 0), (7, 50, 7)], least=5) == 10
     assert tiled([], least=5) == 0
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    items = spark.createDataFrame([(1, "Three words here"), (2, "three, words: here!"), (3, "one"), (4, ""), (5, None)], "item_id bigint, text string")
+    texts = ["three words HERE.", "so three words here", "one", "", None, "one two three words here"]
+    rows = leaked_passages(documents(spark, texts), items).orderBy("doc_id").collect()
+    assert [r.item_ids for r in rows] == [[1, 2], [], [3], [], [], []]
