@@ -1,7 +1,7 @@
 """Table-level entry points: one function per query, each ``(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding the stored Parquet tables ``client_rows``,
-``uploads``, ``watchlists`` and ``audit_attempts``.  Defaults are those of a
+``uploads``, ``watchlists``, ``audit_attempts`` and ``client_files``.  Defaults are those of a
 screening run: transaction limit 50,000, minimum age 18 and the current
 watchlist (latest by ``published_at``).  Functions whose query writes files
 put them in a fresh folder below the session's checkpoint folder.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskscreen import schemas
 from riskscreen.functions.text import to_number, to_verified
 from riskscreen.operators import audit as A
-from riskscreen.operators import legacy, reports, screening, summaries, validation, views
+from riskscreen.operators import client_register, legacy, near_misses, reports, screening, summaries, validation, views
 from riskscreen.operators.normalize import normalize_clients as normalize_lines
 from riskscreen.operators.normalize import screenable
 from riskscreen.operators.screening import country_lookup, with_sanction_flag
@@ -26,7 +26,7 @@ from riskscreen.plans import jobs
 from riskscreen.plans.inputs import Inputs
 from riskscreen.schemas import CLIENT_FIELDS
 from riskscreen.session import fresh_folder, reliable_checkpoint
-from riskscreen.sources import audit_log, exports
+from riskscreen.sources import audit_log, client_files, exports
 from riskscreen.sources import tables as T
 from riskscreen.sources import watchlist as W
 from riskscreen.sources.csv_files import read_csv_back
@@ -47,6 +47,11 @@ def read_client_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).lines
 
 
+def read_clients_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every readable client file, as text by header name, with their place in the file."""
+    return client_files.read_clients_csv(Inputs(spark, tables_dir).client_files)
+
+
 def normalize_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client lines with typed fields: trimmed country, KYC flag, truncated age, amount and declared score."""
     return Inputs(spark, tables_dir).clients
@@ -325,6 +330,19 @@ def upload_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.upload_summaries(screened, accepted)
 
 
+def watchlist_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened clients whose country misses the watchlist only by case, accents or white space, and their outcome if matched."""
+    inputs = Inputs(spark, tables_dir)
+    return near_misses.watchlist_near_misses(inputs.screened, inputs.entries)
+
+
+def client_risk_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register of all clients of accepted uploads: latest outcome, change since the previous one, and counts."""
+    inputs, path = Inputs(spark, tables_dir), fresh_folder(spark, "client_register")
+    client_register.update_register(_accepted_screening(inputs)[0], inputs.uploads, path)
+    return client_register.client_risk_register(spark, path)
+
+
 # --- legacy rule sets --------------------------------------------------------
 
 def _legacy(fn):
@@ -456,6 +474,14 @@ def screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def screen_client_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screen every stored client file end to end, each as a run of its own; returns the rows of accepted files."""
+    inputs = Inputs(spark, tables_dir)
+    screened = jobs.screen_client_files(spark, inputs.client_files, inputs.entries, fresh_folder(spark, "client_files"))
+    own = (c for c in schemas.SCREENED_COLUMNS if c not in ("row_id", "upload_id", "line_no"))
+    return screened.select(F.col("upload_id").alias("file_id"), (F.col("line_no") - 2).alias("record_no"), *own)
+
+
 def batch_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the legacy batch decisions job; returns the decided lines."""
     return jobs.batch_decisions_job(Inputs(spark, tables_dir).lines, fresh_folder(spark, "batch_decisions_job"))

@@ -69,3 +69,8 @@ class Inputs:
     @cached_property
     def attempts(self) -> DataFrame:
         return T.read_audit_attempts(self.spark, self.path(T.AUDIT_ATTEMPTS))
+
+    @cached_property
+    def client_files(self) -> DataFrame:
+        """Client files in their original CSV form."""
+        return self.spark.read.parquet(self.path(T.CLIENT_FILES))

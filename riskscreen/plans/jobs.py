@@ -26,12 +26,12 @@ from riskscreen.operators.normalize import normalize_clients
 from riskscreen.operators.screening import explanation, factor_contributions, run_screening
 from riskscreen.operators.validation import upload_checks, upload_verdicts, validation_report
 from riskscreen.policy import RunInfo
-from riskscreen.schemas import AUDIT_LOG, UPLOADS
+from riskscreen.schemas import AUDIT_LOG, REQUIRED_COLUMNS
 from riskscreen.session import broadcast_if_small
 from riskscreen.sources import exports
 from riskscreen.sources.audit_log import audit_append, audit_export_csv, audit_export_name, audit_load
-from riskscreen.sources.csv_files import client_file_lines, read_clients_csv, write_csv
-from riskscreen.sources.tables import lines_for_checks
+from riskscreen.sources.client_files import files_at, parse_client_files
+from riskscreen.sources.csv_files import write_csv
 
 
 def _write(df: DataFrame, path: str, resume: bool = False) -> DataFrame:
@@ -55,6 +55,11 @@ def _completed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _run_time(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The time stored at ``path``, or None."""
+    return spark.read.parquet(path).first()["run_time"] if _completed(spark, path) else None
+
+
 def _run_together(*steps, workers: int = 4) -> None:
     """Run independent Spark actions from driver threads; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -107,13 +112,18 @@ def screening_job(
 
     ``resume`` restarts a stopped run of the same inputs into the same
     ``out_dir``: the stored lines, checks, verdicts and screened rows that
-    an earlier attempt completed are reused, and the rest is redone.  The
-    audit append skips what is already logged either way.
+    an earlier attempt completed are reused, and the rest is redone.  Without
+    it everything is redone, but an unfinished run in ``out_dir`` keeps its run
+    time, so its exports are replaced.  The audit append skips what is already
+    logged either way.
     """
     if run_time is None:
         # A restart names its exports after the first start, so it replaces them instead of adding a second set.
-        started = spark.range(1).select(F.lit(_now()).cast("timestamp_ntz").alias("run_time"))
-        run_time = _write(started, f"{out_dir}/run_time", resume).first()["run_time"]
+        unfinished = _run_time(spark, f"{out_dir}/run_time")
+        if not resume and unfinished == _run_time(spark, f"{out_dir}/finished"):
+            unfinished = None
+        started = spark.range(1).select(F.lit(unfinished or _now()).cast("timestamp_ntz").alias("run_time"))
+        run_time = _write(started, f"{out_dir}/run_time").first()["run_time"]
     audit_log_path = audit_log_path or f"{out_dir}/audit_log"
     # Validation, verdicts and screening all read the de-duplicated lines:
     # store them once instead of shuffling the raw lines three times.
@@ -150,6 +160,7 @@ def screening_job(
         lambda: _write(reports.report_blocked_detail(screened), f"{out_dir}/report_blocked_detail"),
         lambda: A.append_first_per_minute(spark, records.withColumn("run_id", A.run_id()), audit_log_path),
     )
+    _write(spark.range(1).select(F.lit(run_time).cast("timestamp_ntz").alias("run_time")), f"{out_dir}/finished")
     return screened
 
 
@@ -207,6 +218,35 @@ def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT
     return stored.sparkSession.read.parquet(f"{out_dir}/explanations")
 
 
+def screen_client_files(
+    spark: SparkSession,
+    files: DataFrame,
+    entries: DataFrame,
+    out_dir: str,
+    audit_log_path: str | None = None,
+    run_time: dt.datetime | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Screen client files in their original CSV form, each as a run of its own with its own thresholds.
+
+    ``files``: file_id, file_name, session_id, analyst, uploaded_at, tx_limit, min_age, content. The screening job does the
+    rest, with ``upload_id`` for the file and ``line_no`` 2 for its first record. ``rejected_files`` below ``out_dir`` says
+    why a file was unreadable or which checks it failed; such a file never stops others. A line whose only text is in a
+    further column isn't empty.
+    """
+    parsed = _write(parse_client_files(files), f"{out_dir}/parsed_files", resume)
+    line_no = (F.col("record_no") + 2).alias("line_no")
+    has_notes = F.exists("extras", lambda field: field.isNotNull()).alias("has_notes")
+    lines = parsed.where("record_no is not null").select(line_no.alias("row_id"), F.col("file_id").alias("upload_id"), line_no, *REQUIRED_COLUMNS, has_notes)
+    readable = parsed.where("record_no is null and problem is null").select("file_id", "header")
+    uploads = files.drop("content", "header").join(readable, "file_id").withColumnRenamed("file_id", "upload_id")
+    screened = screening_job(spark, lines, uploads, entries, out_dir, audit_log_path, run_time, resume)
+    failed = spark.read.parquet(f"{out_dir}/validation_report").where("not passed").select(F.col("upload_id").alias("file_id"), "check_no", "message")
+    problems = parsed.where("problem is not null").select("file_id", F.lit(0).cast("bigint").alias("check_no"), F.col("problem").alias("message"))
+    _write(problems.union(failed), f"{out_dir}/rejected_files")
+    return screened
+
+
 def screen_client_file(
     spark: SparkSession,
     path: str,
@@ -217,16 +257,15 @@ def screen_client_file(
     upload_id: int = 0,
     audit_log_path: str | None = None,
 ) -> DataFrame:
-    """Screen one uploaded client CSV file end to end: the screening job for a single upload.
+    """Screen the client CSV file at ``path``: :func:`screen_client_files` for one file.
 
-    The file's header and the run details (``run``: time, analyst, file
-    name, session) describe the upload; ``policy`` gives its thresholds.
-    Returns the screened rows, or no rows when the file fails validation.
+    ``run`` has the time, analyst, file name and session; ``policy`` the thresholds. Returns the screened rows, or no rows
+    when the file is unreadable or fails a check.
     """
-    raw = read_clients_csv(spark, path)
-    lines = lines_for_checks(client_file_lines(raw, upload_id))
-    upload = spark.createDataFrame(
-        [(upload_id, run.file_name, run.session_id, run.analyst, run.timestamp, policy.tx_limit, policy.min_age, raw.columns[1:])],
-        UPLOADS,
-    )
-    return screening_job(spark, lines, upload, entries, out_dir, audit_log_path, run_time=run.timestamp)
+    known = {
+        "file_id": F.lit(upload_id).cast("bigint"), "file_name": F.lit(run.file_name), "session_id": F.lit(run.session_id),
+        "analyst": F.lit(run.analyst).cast("string"), "uploaded_at": F.lit(run.timestamp).cast("timestamp_ntz"),
+        "tx_limit": F.lit(policy.tx_limit).cast("bigint"), "min_age": F.lit(policy.min_age).cast("bigint"),
+    }
+    files = files_at(spark, path).select(*[column.alias(name) for name, column in known.items()], "content")
+    return screen_client_files(spark, files, entries, out_dir, audit_log_path, run.timestamp)

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskscreen import schemas
-from riskscreen.sources.csv_files import write_csv
+from riskscreen.functions.text import null_missing
+from riskscreen.operators.ranking import with_position
+from riskscreen.sources.csv_files import read_csv_back, write_csv
 
 PARTITION_COLUMN = "log_date"
 
 
 def _stored_schema():
-    from pyspark.sql import types as T
-
     return T.StructType([*schemas.AUDIT_LOG.fields, T.StructField(PARTITION_COLUMN, T.DateType())])
 
 
@@ -80,23 +81,32 @@ def audit_append(spark: SparkSession, records: DataFrame, path: str) -> None:
     )
 
 
-def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, log_name: str) -> DataFrame:
     """An audit log kept as CSV with the ten original columns, in log layout.
 
-    Such a log has no run or session ids: ``run_id`` is derived from the
-    record's fields (so importing the same file twice appends nothing) and
-    ``session_id`` is null.  Timestamps are 'yyyy-MM-dd HH:mm:ss' text.
+    Such a log only grows at its end, so a record is known by its place: ``session_id`` is the name of the log and the
+    record's number from 0, and ``run_id`` is made from it. Equal records at different places are different runs. Empty
+    fields and missing-value tokens are null.
     """
-    from riskscreen.sources.csv_files import read_csv_back
-
-    raw = read_csv_back(spark, path, schemas.AUDIT_EXPORT)
-    fields = [F.col(c) for c in schemas.AUDIT_EXPORT_COLUMNS]
-    return raw.select(
-        F.xxhash64(*fields).alias("run_id"),
-        F.lit(None).cast("string").alias("session_id"),
-        F.to_timestamp_ntz(F.col("timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
-        *schemas.AUDIT_EXPORT_COLUMNS[1:],
-    )
+    text = T.StructType([T.StructField(name, T.StringType()) for name in schemas.AUDIT_EXPORT_COLUMNS])
+    raw = read_csv_back(spark, path, text).select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_place"))
+    placed = with_position(raw, [F.col("_file"), F.col("_place")], "_position")
+    place = F.concat(F.lit(f"{log_name}#"), (F.col("_position") - 1).cast("string"))
+    types = {field.name: field.dataType for field in schemas.AUDIT_LOG.fields}
+    fields = [null_missing(F.col(name)).try_cast(types[name]).alias(name) for name in schemas.AUDIT_EXPORT_COLUMNS]
+    return placed.select(F.xxhash64(place).alias("run_id"), place.alias("session_id"), *fields)
+
+
+def import_csv_log(spark: SparkSession, path: str, log_name: str, log_path: str) -> None:
+    """Add the runs of a CSV log to the stored log. Runs imported before, from a shorter state of the file, stay as they are."""
+    audit_append(spark, read_csv_log(spark, path, log_name), log_path)
+
+
+def imported_runs(spark: SparkSession, log_path: str, log_name: str) -> DataFrame:
+    """The stored runs that came from a CSV log, with record_no, their place in it."""
+    number = F.substring_index("session_id", "#", -1).try_cast("bigint").alias("record_no")
+    own = F.startswith("session_id", F.lit(f"{log_name}#"))
+    return audit_load(spark, log_path).where(own).select(number, *schemas.AUDIT_EXPORT_COLUMNS)
 
 
 def audit_export_csv(log_rows: DataFrame, path: str) -> DataFrame:

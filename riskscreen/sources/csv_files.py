@@ -1,4 +1,4 @@
-"""Uploaded client CSV files in, result CSV files out.
+"""Result CSV files, written and read back.
 
 The CSV options are chosen so that text survives a round trip: quotes are
 escaped by doubling, values are not trimmed, nulls are empty fields and empty
@@ -8,11 +8,6 @@ strings are quoted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from riskscreen import schemas
-from riskscreen.functions.text import null_missing
-from riskscreen.operators.ranking import with_position
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -36,31 +31,6 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_clients_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read an uploaded client file (headed CSV) as all-text columns, found by header name.
-
-    Missing-value tokens become null.  ``row_id`` orders the lines as they
-    stood in the files: file path, then block offset, then position within
-    the block.  ``multi_line`` allows quoted newlines but stops Spark from
-    splitting a file across tasks, so it is off by default.
-    """
-    df = (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    data_cols = list(df.columns)
-    return df.select(
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("seq"),
-        ).alias("row_id"),
-        *[null_missing(F.col(f"`{c}`")).alias(c) for c in data_cols],
-    )
-
-
 def write_csv(
     df: DataFrame, path: str, partition_by: list[str] | None = None, order_by: list[str] | None = None
 ) -> None:
@@ -97,27 +67,3 @@ def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
-
-
-def client_file_lines(raw: DataFrame, upload_id: int) -> DataFrame:
-    """Lines of one read client file in the stored client-line layout, with exact line numbers.
-
-    ``raw`` comes from :func:`read_clients_csv`.  Line numbers count the
-    header as line 1, so the first client is line 2; they come from a
-    distributed sort on the file position (no single-task window).  A
-    required column missing from the header is null on every line, as in the
-    stored table; other extra columns are dropped.
-    """
-    present = set(raw.columns)
-    fields = [
-        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in schemas.TEXT_FIELDS
-    ]
-    ordered = with_position(raw.select("row_id", *fields), [F.col("row_id")], "_position")
-    line_no = (F.col("_position") + F.lit(1)).cast("bigint")
-    return ordered.select(
-        line_no.alias("row_id"),
-        F.lit(upload_id).cast("bigint").alias("upload_id"),
-        line_no.alias("line_no"),
-        *schemas.TEXT_FIELDS,
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-    )

@@ -12,6 +12,7 @@ CLIENT_ROWS = "client_rows"
 UPLOADS = "uploads"
 WATCHLISTS = "watchlists"
 AUDIT_ATTEMPTS = "audit_attempts"
+CLIENT_FILES = "client_files"
 
 
 def table_path(tables_dir: str, name: str) -> str:

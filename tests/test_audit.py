@@ -102,11 +102,11 @@ def test_import_of_a_csv_log_is_idempotent(spark, scratch_dir):
     log = A.audit_dedup(attempts(spark, [(1, "s1", "10:00:05", "a.csv", 0), (2, "s2", "11:30:00", "b.csv", 3)]))
     csv_path = f"{scratch_dir}/{audit_log.audit_export_name(dt.date(2026, 5, 4))}"
     audit_log.audit_export_csv(log, csv_path)
-    imported = audit_log.read_csv_log(spark, csv_path)
+    imported = audit_log.read_csv_log(spark, csv_path, "old")
     assert [(f.name, f.dataType) for f in imported.schema] == [(f.name, f.dataType) for f in schemas.AUDIT_LOG]
     stored = f"{scratch_dir}/log"
     audit_log.audit_append(spark, imported, stored)
-    audit_log.audit_append(spark, audit_log.read_csv_log(spark, csv_path), stored)
+    audit_log.import_csv_log(spark, csv_path, "old", stored)
     rows = sorted((r["timestamp"], r["file_screened"], r["blocked"]) for r in audit_log.audit_load(spark, stored).collect())
     assert rows == [
         (dt.datetime(2026, 5, 4, 10, 0, 5), "a.csv", 0),
@@ -114,6 +114,29 @@ def test_import_of_a_csv_log_is_idempotent(spark, scratch_dir):
     ]
 
 
+def test_import_of_a_growing_csv_log(spark, scratch_dir):
+    """Made-up records, two of them equal: an import in two steps gives the same runs as one, and leaves other runs alone."""
+    header = ",".join(schemas.AUDIT_EXPORT_COLUMNS)
+    lines = [
+        '2026-05-04 10:00:05,NA,"a, ""b"".csv",3,2,1,0,33.3,50000,18',
+        '2026-05-04 10:00:05,NA,"a, ""b"".csv",3,2,1,0,33.3,50000,18',
+        '2026-05-04 09:00:00, Ann ,"two\nlines.csv",0,0,0,0,0.0,50000,18',
+        "2026-06-04 09:00:00,,c.csv,1,1,0,0,0.0,60000,21",
+    ]
+    own = A.audit_dedup(attempts(spark, [(1, "s1", "10:00:05", "a.csv", 0)]))
+    for log in ("steps", "once"):
+        audit_log.audit_append(spark, own, f"{scratch_dir}/{log}")
+    for log, count in (("steps", 2), ("steps", 4), ("steps", 4), ("once", 4)):
+        with open(f"{scratch_dir}/log.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *lines[:count]]) + "\n")
+        audit_log.import_csv_log(spark, f"{scratch_dir}/log.csv", "old", f"{scratch_dir}/{log}")
+    steps, once = (sorted(tuple(r) for r in audit_log.imported_runs(spark, f"{scratch_dir}/{log}", "old").collect()) for log in ("steps", "once"))
+    assert steps == once
+    assert [(r[0], r[2], r[3]) for r in steps] == [(0, None, 'a, "b".csv'), (1, None, 'a, "b".csv'), (2, " Ann ", "two\nlines.csv"), (3, None, "c.csv")]
+    log = audit_log.audit_load(spark, f"{scratch_dir}/steps")
+    assert log.count() == 5 and A.audit_history(log).count() == 5
+
+
 def test_dedup_matches_plain_python_on_random_attempts(spark):
     """Random made-up attempts: reruns within a minute, several sessions, redelivered copies."""
     import random

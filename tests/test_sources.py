@@ -13,7 +13,7 @@ import pytest
 from riskscreen.operators import audit as A
 from riskscreen.operators import views
 from riskscreen.sources import watchlist as W
-from riskscreen.sources.csv_files import read_clients_csv
+from riskscreen.sources.client_files import files_at, read_clients_csv
 
 
 def test_read_clients_csv_by_header_with_missing_tokens(spark, scratch_dir):
@@ -23,17 +23,16 @@ def test_read_clients_csv_by_header_with_missing_tokens(spark, scratch_dir):
         f.write('Norway,Wren,41,True,900,1,"called, twice"\n')
         f.write("NA,Juno,63,False,120,3,\n")
         f.write(" Chile ,  Odile Roy,19,True,7700,2,None\n")
-    df = read_clients_csv(spark, path)
-    assert df.columns[0] == "row_id" and "notes" in df.columns
-    rows = [(r["name"], r["country"], r["age"], r["notes"]) for r in df.orderBy("row_id").collect()]
-    assert rows == [("Wren", "Norway", "41", "called, twice"), ("Juno", None, "63", None), ("  Odile Roy", " Chile ", "19", None)]
+    df = read_clients_csv(files_at(spark, path))
+    rows = [(r["name"], r["country"], r["age"], r["extras"]) for r in df.orderBy("file_id", "record_no").collect()]
+    assert rows == [("Wren", "Norway", "41", ["called, twice"]), ("Juno", None, "63", [None]), ("  Odile Roy", " Chile ", "19", [None])]
 
 
 def test_read_clients_csv_with_quoted_newlines(spark, scratch_dir):
     path = f"{scratch_dir}/multi.csv"
     with open(path, "w", encoding="utf-8") as f:
         f.write('name,age\n"Smith\nJones",40\n')
-    rows = [(r["name"], r["age"]) for r in read_clients_csv(spark, path, multi_line=True).collect()]
+    rows = [(r["name"], r["age"]) for r in read_clients_csv(files_at(spark, path)).collect()]
     assert rows == [("Smith\nJones", "40")]
 
 
