@@ -17,21 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.llm import byte_pairs, decontamination, fuzzy_lines, near_duplicates, quality_grades
+from riskscreen.llm.fuzzy_lines import row_key
 from riskscreen.llm.linking import stored
 from riskscreen.llm.queries import GRADES, ratings, read
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """doc_id and text, with a key of both as the id: a verdict then holds for its own row, whatever ids are null or repeat."""
+    return documents.select(row_key().alias("doc_id"), "text")
+
+
 def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the kept ones, a null id included."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+    """row (its key) and document (all its columns) for the rows whose key is among the kept ones."""
+    rows = documents.select(row_key(), F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"))
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose probability of the best grade is at least one half."""
+    """Documents whose probability of the best grade is at least one half. Equal rows all stay or all go."""
     grading = quality_grades.fit(docs, ratings(read(spark, sf_dir, "labels")), GRADES)
     good = F.element_at("reach", GRADES - 1) >= 0.5
-    return _only(docs, quality_grades.grade(docs, grading).where(good))
+    return _only(docs, quality_grades.grade(_keyed(docs), grading).where(good)).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +49,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    """One document of each group of near duplicates, that with the smallest doc_id; of equal rows one. Null ids come last."""
+    ranked = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row_key())
+    kept = near_duplicates.near_duplicates(docs.select(ranked.alias("doc_id"), "text")).where("kept").select("doc_id.row")
+    return _only(docs, kept.withColumnRenamed("row", "doc_id")).dropDuplicates(["row"]).select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark passage."""
-    return _only(docs, decontamination.leaked_passages(docs, read(spark, sf_dir, "benchmark")).where("clean"))
+    """Documents that contain no benchmark passage. Equal rows all stay or all go."""
+    leaks = decontamination.leaked_passages(_keyed(docs), read(spark, sf_dir, "benchmark"))
+    return _only(docs, leaks.where("clean")).select("document.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
