@@ -1,32 +1,36 @@
-"""Fuzzy line de-duplication: SimHash, runs of equal words, edit similarity, one occurrence per connected group.
+"""Fuzzy line de-duplication: SimHash, rarest word pairs, edit similarity, one occurrence per connected group.
 
 Lines are compared without case, punctuation, digit values and extra white space. A SimHash has 128 bits in four blocks:
 lines whose hashes differ in at most three bits agree in one block at least, and so do many others that are less alike.
-Most lines with a changed word differ in more bits. So the longer line of a pair is also cut into one run of words more than
-the edits it may have: one run at least stays whole and occurs in the other line.
-Lines that share a block or such a run are candidates, and the edit similarity of their word sequences decides.
+Most lines with a changed word differ in more bits. So each line also lists its rarest pairs of neighbouring words, one more
+than the allowed edits can break: an edit breaks two. In any fixed order of all pairs, two lines within the allowed edits
+have one of these in common. Lines that share a block or such a pair are candidates, and the edit similarity of their word
+sequences decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from riskscreen.llm.linking import linked_items, pools, shared_blocks, stored
+from riskscreen.llm.linking import linked_items, pools, stored
 from riskscreen.llm.text_arrays import Rolling, Texts, mix, slices
 
 BLOCKS = 4
 
-#: A run of words as a number: its hash, the words of its line (16 bits), and whether it is one of those its line is cut into.
-_HASH, _CUT = np.uint64(17), np.uint64(1)
+#: Words are counted by this many low bits of their hashes, in parts of as many counts.
+_COUNTED, _COUNTS = 20, 1 << 12
+#: What lines can share, as a number: a hash, then the words of the line (16 bits).
+_SIZE = np.uint64(16)
 _MOST_WORDS = (1 << 16) - 1
-#: Runs are matched in groups by the first 12 bits of their hash.
-_GROUP = np.uint64(52)
+#: Lines meet in parts of about this many bytes.
+MEETING_BYTES = 8 << 20
 
 #: The bits of every byte value, and the same as eight one-byte counters in one number.
 _bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -65,85 +69,125 @@ def row_key() -> Column:
 
 
 def find_lines(documents: DataFrame, least_words: int) -> DataFrame:
-    """row, doc_id, line (number from 0), item (key of the normalised line) and keys (SimHash blocks) of each long line."""
+    """row, doc_id, line (number from 0) and item (key of the normalised line) of each long line.
+
+    Further rows without a `row` hold each task's word counts: `line` is the part, `counts` its numbers.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1 << _COUNTED) // _COUNTS * _COUNTS, np.int64)
+        empty = kind = None
         for piece in slices(batches):
             _, _, owners, number, low, high, words = _lines(Texts(piece.column("text"), plain=True), least_words)
-            if not len(owners):
-                continue
-            blocks = mix(_simhash(words, low, high).astype(np.uint64) * np.uint64(BLOCKS) + np.arange(BLOCKS, dtype=np.uint64))
-            yield pa.record_batch(
-                {
-                    "row": piece.column("row").take(pa.array(owners)),
-                    "doc_id": piece.column("doc_id").take(pa.array(owners)),
-                    "line": number.astype(np.int64),
-                    "item": Rolling(words)(low, high).astype(np.int64),
-                    "keys": pa.ListArray.from_arrays(np.arange(len(owners) + 1, dtype=np.int32) * BLOCKS, blocks.astype(np.int64).ravel()),
-                }
-            )
+            total += np.bincount((words & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
+            row, doc_id = (piece.column(name).take(pa.array(owners)) for name in ("row", "doc_id"))
+            kind = doc_id.type
+            empty = pa.nulls(len(owners), pa.binary())
+            yield pa.record_batch({"row": row, "doc_id": doc_id, "line": number.astype(np.int64), "item": Rolling(words)(low, high).astype(np.int64), "counts": empty})
+        if total.any():
+            parts = len(total) // _COUNTS
+            counts = pa.array([part.tobytes() for part in total.reshape(parts, -1)], pa.binary())
+            none = pa.nulls(parts, pa.int64())
+            yield pa.record_batch({"row": none, "doc_id": pa.nulls(parts, kind), "line": np.arange(parts), "item": none, "counts": counts})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", row_key()).mapInArrow(run, f"row bigint, doc_id {kind}, line bigint, item bigint, keys array<bigint>")
+    return documents.select("doc_id", "text", row_key()).mapInArrow(run, f"row bigint, doc_id {kind}, line bigint, item bigint, counts binary")
+
+
+def word_frequencies(lines: DataFrame) -> np.ndarray:
+    """For each value of the counted hash bits, how many words have it, as a power of two: one byte each, 1 MB in all."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("line").to_pylist(), batch.column("counts").to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+        powers = [np.ceil(np.log2(total + 1)).astype(np.uint8).tobytes() for total in totals.values()]
+        yield pa.record_batch({"part": pa.array(totals, pa.int64()), "powers": pa.array(powers, pa.binary())})
+
+    counts = lines.where("counts is not null").select("line", "counts").repartition("line")
+    found = np.zeros(1 << _COUNTED, np.uint8)
+    for row in counts.mapInArrow(add, "part bigint, powers binary").collect():
+        found[row["part"] * _COUNTS : (row["part"] + 1) * _COUNTS] = np.frombuffer(row["powers"], np.uint8)
+    return found
 
 
 def _normalised(documents: DataFrame, least_words: int) -> DataFrame:
-    """item and payload (the normalised bytes) of the long lines; a line occurs once for each batch at most."""
+    """item and payload (four bytes for each word) of the long lines; a line occurs once for each batch at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            texts = Texts(piece.column("text"), plain=True)
-            starts, ends, _, _, low, high, words = _lines(texts, least_words)
+            _, _, _, _, low, high, words = _lines(Texts(piece.column("text"), plain=True), least_words)
             items, first = np.unique(Rolling(words)(low, high).astype(np.int64), return_index=True)
-            data = texts.data.tobytes()
-            payload = [b" ".join(data[a:b].split()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            yield pa.record_batch({"item": items, "payload": pa.array(payload, pa.binary())})
+            _, word = _words_of(low[first], high[first])
+            offsets = np.append(0, np.cumsum(high[first] - low[first]) * 4).astype(np.int32)
+            payload = pa.Array.from_buffers(pa.binary(), len(items), [None, pa.py_buffer(offsets), pa.py_buffer(words[word].astype(np.uint32))])
+            yield pa.record_batch({"item": items, "payload": payload})
 
     return documents.select("text").mapInArrow(run, "item bigint, payload binary")
 
 
-def _runs(words: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of words by which each line can meet a line of its length or longer, and their lines."""
+def _words_of(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines low..high one word after another: each word's line and place."""
     sizes = high - low
-    longest = 100 * sizes // percent
-    lengths = np.arange(longest.max() + 1)
-    edits = (100 - percent) * lengths // 100
-    cuts = lengths // (edits + 1)
-    rolling, runs, owners = Rolling(words), [], []
-    for n in np.unique(cuts[sizes.min() :]).tolist():
-        before = np.cumsum(np.append(0, cuts == n))
-        own = np.flatnonzero(before[longest + 1] > before[sizes])
-        count = (sizes[own] - n + 1).clip(0)
-        line = np.repeat(own, count)
-        place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
-        start, size = low[line] + place, sizes[line]
-        cut = (cuts[size] == n) & (place % n == 0) & (place // n <= edits[size])
-        runs.append(rolling(start, start + n) >> _HASH << _HASH | size.clip(0, _MOST_WORDS).astype(np.uint64) << _CUT | cut.astype(np.uint64))
-        owners.append(line)
-    return np.concatenate(runs), np.concatenate(owners)
-
-
-def _meeting(runs: np.ndarray, items: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """node, root: the lines that share a run and are of similar length. Equal sets of lines have the same root."""
-    order = np.argsort(runs)
-    same = np.diff(runs[order] >> _HASH) == 0
+    line = np.repeat(np.arange(len(low)), sizes)
+    return line, np.arange(len(line)) + (low - np.cumsum(sizes) + sizes)[line]
+
+
+def _rarest(words: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest pairs of neighbouring words of each line, and their lines: one more than the allowed edits can break, and
+    all that equal the last in rank. Lines of one word have none."""
+    found, lines, most = [], [], 1 << 13
+    often = frequencies[(words & np.uint64(len(frequencies) - 1)).astype(np.int64)].astype(np.uint64)
+    pairs = mix(words[:-1] * np.uint64(31) + words[1:])
+    ranks = (often[:-1] + often[1:]) << np.uint64(43) | pairs >> np.uint64(21)
+    for chosen in np.split(np.flatnonzero(high - low > 1), range(most, len(low), most)):
+        if len(chosen):
+            line, place = _words_of(low[chosen], high[chosen] - 1)
+            rank = line.astype(np.uint64) << np.uint64(51) | ranks[place]
+            sizes = (high - low)[chosen]
+            first = np.cumsum(sizes - 1) - sizes + 1
+            last = np.sort(rank)[first + np.minimum(2 * (100 - percent) * sizes // 100, sizes - 2)]
+            rare = rank <= last[line]
+            found.append(pairs[place[rare]])
+            lines.append(chosen[line[rare]])
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.concatenate([np.zeros(0, int), *lines])
+
+
+def _meeting(keys: np.ndarray, items: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """node, root, bytes: the lines that share a key and are of similar length. The root is the shortest line of them, so
+    near copies, which share many keys, mostly have one root for all of them."""
+    order = np.argsort(keys)
+    same = np.diff(keys[order] >> _SIZE) == 0
     order = order[np.append(same, False) | np.append(False, same)]
-    order = order[np.lexsort((items[order], runs[order] >> _CUT))]
-    runs, items = runs[order], items[order]
-    if not len(runs):
-        return items, items
-    first = np.flatnonzero(np.append(True, (np.diff(runs >> _CUT) != 0) | (np.diff(items) != 0)))
-    cut = np.bitwise_or.reduceat(runs & _CUT, first)
-    runs, items = runs[first], items[first]
-    size = (runs >> _CUT & np.uint64(_MOST_WORDS)).astype(int)
-    starts = np.flatnonzero(np.append(True, (np.diff(runs >> _HASH) != 0) | (percent * size[1:] > 100 * size[:-1])))
-    members = np.diff(np.append(starts, len(runs)))
-    useful = np.repeat((members > 1) & (np.bitwise_or.reduceat(cut, starts) > 0), members)
-    return items[useful], np.repeat(np.add.reduceat(mix(items), starts), members)[useful]
-
-
-def shared_runs(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
-    """node, root: the long lines that share a run of words; every pair within the allowed edits has a root in common."""
+    order = order[np.lexsort((items[order], keys[order]))]
+    keys, items = keys[order], items[order]
+    if not len(keys):
+        return items, items, items
+    first = np.append(True, (np.diff(keys) != 0) | (np.diff(items) != 0))
+    keys, items = keys[first], items[first]
+    size = (keys & np.uint64(_MOST_WORDS)).astype(int)
+    apart = (percent * size[1:] > 100 * size[:-1]) & (size[1:] < _MOST_WORDS)
+    starts = np.flatnonzero(np.append(True, (np.diff(keys >> _SIZE) != 0) | apart))
+    members = np.diff(np.append(starts, len(keys)))
+    useful = np.repeat(members > 1, members)
+    return items[useful], np.repeat(items[starts], members)[useful], 4 * size[useful]
+
+
+def _packed(rows: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The rows between each two cuts as one binary value."""
+    offsets = (cuts * 8 * rows.shape[1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def candidates(documents: DataFrame, lines: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """node, root, bytes: the long lines that share a SimHash block or one of their rarest word pairs. Any two within the
+    allowed edits have a root in common. lines: of `find_lines`."""
+    frequencies = word_frequencies(lines)
+    # a line of n words sends some 5 + 0.4 n pairs of 16 bytes, about as many bytes as its text has
+    size = documents.select(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = 1 << max(6, int(size / MEETING_BYTES).bit_length())
+    shift = np.uint64(65 - parts.bit_length())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
@@ -151,23 +195,25 @@ def shared_runs(documents: DataFrame, least_words: int, percent: int) -> DataFra
             if not len(low):
                 continue
             items, first = np.unique(Rolling(words)(low, high), return_index=True)
-            runs, owners = _runs(words, low[first], high[first], percent)
-            group = (runs >> _GROUP).astype(np.uint16)
-            order = np.argsort(group, kind="stable")
-            starts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
-            offsets = (np.append(starts, len(runs)) * 16).astype(np.int32)
-            pairs = np.column_stack([runs[order], items[owners[order]]])
-            packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(pairs)])
-            yield pa.record_batch({"part": group[order[starts]].astype(np.int32), "pairs": packed})
+            low, high = low[first], high[first]
+            blocks = mix(_simhash(words, low, high).astype(np.uint64) * np.uint64(BLOCKS) + np.arange(BLOCKS, dtype=np.uint64))
+            keys, owners = _rarest(words, low, high, percent, frequencies)
+            keys, owners = np.append(mix(keys), blocks.ravel()), np.append(owners, np.repeat(np.arange(len(low)), BLOCKS))
+            keys = keys >> _SIZE << _SIZE | (high - low)[owners].clip(0, _MOST_WORDS).astype(np.uint64)
+            order = np.argsort(keys)
+            part = (keys[order] >> shift).astype(np.int64)
+            starts = np.flatnonzero(np.append(True, np.diff(part) != 0))
+            pairs = np.column_stack([keys, items[owners]])[order]
+            yield pa.record_batch({"part": part[starts], "pairs": _packed(pairs, np.append(starts, len(keys)))})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, "part"):
             pairs = np.frombuffer(b"".join(pool.column("pairs").to_pylist()), np.uint64).reshape(-1, 2)
-            node, root = _meeting(pairs[:, 0], pairs[:, 1], percent)
-            yield pa.record_batch({"node": node.astype(np.int64), "root": root.astype(np.int64)})
+            found = _meeting(pairs[:, 0], pairs[:, 1], percent)
+            yield pa.record_batch([column.astype(np.int64) for column in found], names=["node", "root", "bytes"])
 
-    found = documents.select("text").mapInArrow(find, "part int, pairs binary")
-    return found.repartition("part").sortWithinPartitions("part").mapInArrow(match, "node bigint, root bigint").distinct()
+    found = documents.select("text").mapInArrow(find, "part bigint, pairs binary")
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(match, "node bigint, root bigint, bytes bigint").distinct()
 
 
 def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
@@ -193,9 +239,10 @@ def _alike(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarray],
     """100 * edits <= (100 - percent) * words of the longer line; an edit adds, drops or replaces a word."""
 
     def prepare(payloads: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
-        lines = [payload.split() for payload in payloads]
+        lines = [np.frombuffer(payload, np.uint32) for payload in payloads]
         sizes = np.array([len(line) for line in lines])
-        counts = np.stack([np.bincount([crc32(word) & 63 for word in line], minlength=64) for line in lines]).clip(0, 2**14).astype(np.int16)
+        counts = np.stack([np.bincount(line & 63, minlength=64) for line in lines]).clip(0, 2**14).astype(np.int16)
+        lines = [line.tolist() for line in lines]
 
         def test(at: int, others: np.ndarray) -> np.ndarray:
             allowed = (100 - percent) * np.maximum(sizes[at], sizes[others]) // 100
@@ -217,9 +264,8 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80
     removed. Rows with equal doc_id and text are one document and lose the same lines.
     """
     lines = stored(find_lines(documents, least_words), "lines")
-    distinct = lines.groupBy("item").agg(F.first("keys").alias("keys"))
-    candidates = stored(shared_blocks(distinct).drop("first").union(shared_runs(documents, least_words, percent)), "candidates")
-    groups = linked_items(_normalised(documents, least_words), candidates, _alike(percent))
+    groups = linked_items(_normalised(documents, least_words), stored(candidates(documents, lines, least_words, percent), "candidates"), _alike(percent))
+    lines = lines.where("row is not null")
     place = F.struct("doc_id", "row", "line")
     grouped = lines.join(groups.withColumnRenamed("node", "item"), "item", "left").select(F.coalesce("root", "item").alias("root"), place.alias("place"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
@@ -227,14 +273,24 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80
     return later.groupBy("place.row").agg(F.array_sort(F.collect_set("place.line")).alias("removed"))
 
 
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
+    """The text without the lines of these numbers; null where there are none."""
+
+    def left(lines: str, gone: set[int]) -> str:
+        return "\n".join(line for k, line in enumerate(lines.split("\n")) if k not in gone)
+
+    return pd.Series([None if gone is None else left(lines, set(gone)) for lines, gone in zip(text, removed)], dtype=object)
+
+
 def deduplicate_lines(documents: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with all their columns, `text` without repeated lines, and n_removed_lines (bigint).
 
-    A text that loses all its lines becomes empty. A null text stays null.
+    A text that loses all its lines becomes empty. A null text stays null. A column n_removed_lines of the input is replaced.
     """
-    repeated = repeated_lines(documents, least_words, percent).withColumnRenamed("row", "_row").withColumnRenamed("removed", "_removed")
-    joined = documents.withColumn("_row", row_key()).join(repeated, "_row", "left")
-    kept = F.expr(r"array_join(filter(split(text, '\n', -1), (line, k) -> not array_contains(_removed, k)), '\n')")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
-    columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in documents.columns]
-    return joined.select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).cast("bigint").alias("n_removed_lines"))
+    repeated = repeated_lines(documents, least_words, percent)
+    columns = [name for name in documents.columns if name != "n_removed_lines"]
+    joined = documents.select(F.struct(*[F.col(f"`{name}`") for name in columns]).alias("document"), row_key()).join(repeated, "row", "left")
+    text = F.coalesce(_without(F.when(F.col("removed").isNotNull(), F.col("document.text")), "removed"), "document.text")
+    kept = [text.alias("text") if name == "text" else F.col(f"document.`{name}`") for name in columns]
+    return joined.select(*kept, F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed_lines"))

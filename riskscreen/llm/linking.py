@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.session import fresh_folder
@@ -23,8 +23,8 @@ PART_BYTES = 24 << 20
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and read them back: later steps don't compute them again.
+def written(df: DataFrame, name: str) -> str:
+    """Write the rows to a new folder below the shared checkpoint folder, and return its path.
 
     The shuffle files of the write are of no use afterwards; Spark removes them at once instead of with its next clean-up.
     """
@@ -36,7 +36,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(folder)
     finally:
         spark.conf.unset(REMOVE_SHUFFLES) if before is None else spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(folder)
+    return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder and read back: later steps don't compute them again."""
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, name))
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `written` made and that no later step reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -47,16 +58,19 @@ def connected(links: DataFrame) -> DataFrame:
     aggregated and joined, never gathered.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges = stored(edges, "links")
-    state = None
+    spark, schema = links.sparkSession, edges.schema
+    folder, state = written(edges, "links"), None
     while True:
+        edges = spark.read.schema(schema).parquet(folder)
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = larger.distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         smaller = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = stored(smaller.select("e.*").where("a > b").distinct(), "links")
+        before, folder = folder, written(smaller.select("e.*").where("a > b").distinct(), "links")
+        discard(spark, before)
+        edges = spark.read.schema(schema).parquet(folder)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -110,22 +124,31 @@ def _group(item: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -
     return item[linked], item[first[linked]]
 
 
+def _parts(members: DataFrame, size: Column) -> DataFrame:
+    """root, parts: the parts of about PART_BYTES that the members of each root fill."""
+    return members.groupBy("root").agg(F.ceil(F.sum(size + 64) / PART_BYTES).cast("int").alias("parts"))
+
+
 def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
     """node, root: the exact groups of similar items. payloads: item, payload (what `similar` compares).
 
-    clustered: node, root for the items to compare, those of a root with each other. An item may have several roots.
+    clustered: node, root for the items to compare, those of a root with each other. An item may have several roots. With a
+    column bytes, the size of the node's payload, the payloads needn't be written before they are dealt into parts.
 
     similar(payloads) prepares a part and returns a test: (place, other places) -> which of them are similar. Inside a part
     every item is compared with all that no group has yet taken in. A cluster beyond one part has every pair of its parts
     compared, so its work grows with the square of the number of parts, but no link is lost and no task grows.
     """
     # the payloads are shuffled whatever the size of the clusters: a plan that changes with it would hide what it costs
-    items = payloads.hint("merge").join(clustered.withColumnRenamed("node", "item"), "item").groupBy("item", "root").agg(F.first("payload").alias("payload"))
-    items = stored(items, "items")
-    sizes = items.groupBy("root").agg(F.ceil(F.sum(F.octet_length("payload") + 64) / PART_BYTES).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
+    payloads, clustered = payloads.hint("merge"), clustered.withColumnRenamed("node", "item")
+    own = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("own")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = items.join(sizes, "root").select("item", "payload", "root", "parts", own.alias("own"), other)
+    if "bytes" in clustered.columns:
+        dealt = clustered.join(_parts(clustered, F.col("bytes")), "root").select("item", "root", "parts", own, other)
+        dealt = payloads.groupBy("item").agg(F.first("payload").alias("payload")).join(dealt, "item")
+    else:
+        items = stored(payloads.join(clustered, "item").groupBy("item", "root").agg(F.first("payload").alias("payload")), "items")
+        dealt = items.join(_parts(items, F.octet_length("payload")), "root").select("item", "payload", "root", "parts", own, other)
     dealt = dealt.withColumn("part", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
