@@ -23,3 +23,16 @@ def test_runs_a_job(spark, sf0001, scratch_dir):
     out = f"{scratch_dir}/batch"
     assert main(["batch-decisions-job", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(f"{out}/decision_totals").count() > 0
+
+
+def test_screen_one_file(spark, scratch_dir, capsys):
+    """A made-up file and watchlist, with thresholds and analyst from the command line."""
+    with open(f"{scratch_dir}/clients.csv", "w", encoding="utf-8") as f:
+        f.write("name,age,country,is_verified,transaction_amount,risk_score\nWren,41,Norway,True,900,1\nJuno,20,Chile,True,90,1\n")
+    with open(f"{scratch_dir}/list.json", "w", encoding="utf-8") as f:
+        f.write('{"sanctioned_countries": [{"country": "Norway"}], "high_risk_countries": []}')
+    out = f"{scratch_dir}/run"
+    assert main(["screen-file", f"{scratch_dir}/clients.csv", "--watchlist", f"{scratch_dir}/list.json", "--min-age", "21", "--analyst", "Ann", "--out", out]) == 0
+    assert "Clients screened: 2" in capsys.readouterr().out
+    assert {r.name: r.decision.split(":")[1][:11] for r in spark.read.parquet(f"{out}/screened").collect()} == {"Wren": " Sanctioned", "Juno": " Underage ("}
+    assert [r.analyst for r in spark.read.parquet(f"{out}/audit_log").collect()] == ["Ann"]
