@@ -9,7 +9,7 @@ import pytest
 from riskscreen.__main__ import query_names
 from riskscreen.plans import catalog
 
-TABLES = ("client_rows", "uploads", "audit_attempts")
+TABLES = ("client_rows", "uploads", "audit_attempts", "client_files")
 
 
 @pytest.fixture(scope="module")
