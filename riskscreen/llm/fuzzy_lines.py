@@ -10,7 +10,7 @@ sequences decides.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskscreen.llm.linking import linked_items, pools, stored
+from riskscreen.llm.linking import Linker, grouped, linked_items, pools, stored
 from riskscreen.llm.text_arrays import Rolling, Texts, mix, slices
 
 BLOCKS = 4
@@ -31,6 +31,10 @@ _SIZE = np.uint64(16)
 _MOST_WORDS = (1 << 16) - 1
 #: Lines meet in parts of about this many bytes.
 MEETING_BYTES = 8 << 20
+#: So many pairs of lines are compared by their word counts at once.
+_PAIRS = 1 << 16
+#: So many tables of edit distances are filled at once; fewer than the second number, or with more edits, one by one.
+_TABLES, _FEW, _MOST_EDITS = 256, 12, 400
 
 #: The bits of every byte value, and the same as eight one-byte counters in one number.
 _bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -235,26 +239,84 @@ def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
     return distance
 
 
-def _alike(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]:
+def edit_distances(lines: list[tuple[np.ndarray, np.ndarray]], most: int) -> np.ndarray:
+    """Levenshtein distances of many pairs of sequences at once; where a distance is above `most`, any number above it.
+
+    Fills the tables of all pairs one counter-diagonal after another, as far as `most` edits can lead from the diagonal.
+    Axis 0 is the place in the first sequence, axis 1 the pair.
+    """
+    sizes = np.array([[len(a), len(b)] for a, b in lines])
+    (n, m), far = sizes.max(0).tolist(), 1 << 14
+    left, right = np.zeros((n + 1, len(lines)), np.uint32), np.zeros((m + 1, len(lines)), np.uint32)
+    for pair, (a, b) in enumerate(lines):
+        left[1 : len(a) + 1, pair] = a
+        right[m - len(b) : m, pair] = b[::-1]
+    # row i + 1 of each diagonal belongs to place i
+    before, last, now = (np.full((n + 3, len(lines)), far, np.int16) for _ in range(3))
+    last[1] = 0
+    ends, found = sizes.sum(1), np.zeros(len(lines), int)
+    for t in range(1, n + m + 1):
+        low, high = min(n + 1, max(0, t - m, (t - most + 1) // 2)), min(n, t, (t + most) // 2)
+        if low <= high:
+            cells = np.minimum(last[low + 1 : high + 2], last[low : high + 1]) + np.int16(1)
+            differ = left[low : high + 1] != right[m - t + low : m - t + high + 1]
+            np.minimum(cells, before[low : high + 1] + differ, out=now[low + 1 : high + 2])
+        now[low] = now[high + 2] = far
+        done = np.flatnonzero(ends == t)
+        found[done] = now[sizes[done, 0] + 1, done]
+        before, last, now = last, now, before
+    # where the lengths differ by more edits, the last cell was never filled
+    return np.where(np.abs(sizes[:, 0] - sizes[:, 1]) > most, most + 1, found)
+
+
+def _word_counts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each line between two bounds how many of its words have each value of six hash bits, 255 at most."""
+    counts, most = np.empty((len(bounds) - 1, 64), np.uint8), 1 << 14
+    for start in range(0, len(counts), most):
+        cuts = bounds[start : start + most + 1]
+        line = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        found = np.bincount(line * 64 + (words[cuts[0] : cuts[-1]] & 63), minlength=64 * (len(cuts) - 1))
+        counts[start : start + most] = found.clip(0, 255).reshape(-1, 64)
+    return counts
+
+
+def _alike(percent: int) -> Linker:
     """100 * edits <= (100 - percent) * words of the longer line; an edit adds, drops or replaces a word."""
 
-    def prepare(payloads: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
-        lines = [np.frombuffer(payload, np.uint32) for payload in payloads]
-        sizes = np.array([len(line) for line in lines])
-        counts = np.stack([np.bincount(line & 63, minlength=64) for line in lines]).clip(0, 2**14).astype(np.int16)
-        lines = [line.tolist() for line in lines]
+    def link(payloads: list[bytes], cuts: np.ndarray) -> np.ndarray:
+        words = np.frombuffer(b"".join(payloads), np.uint32)
+        sizes = np.array([len(payload) // 4 for payload in payloads])
+        bounds = np.append(0, np.cumsum(sizes))
+        counts = _word_counts(words, bounds)
 
-        def test(at: int, others: np.ndarray) -> np.ndarray:
-            allowed = (100 - percent) * np.maximum(sizes[at], sizes[others]) // 100
-            near = np.abs(sizes[others] - sizes[at]) <= allowed
-            # an edit changes two counts at most by one
-            near[near] = np.abs(counts[others[near]] - counts[at]).sum(1, dtype=np.int32) <= 2 * allowed[near]
-            near[near] = [edit_distance(lines[at], lines[k]) <= most for k, most in zip(others[near], allowed[near])]
-            return near
+        def line(at: int) -> np.ndarray:
+            return words[bounds[at] : bounds[at + 1]]
 
-        return test
+        def edits(at: np.ndarray, others: np.ndarray, most: int) -> np.ndarray | list[int]:
+            pairs = [(line(a), line(b)) for a, b in zip(at, others)]
+            if len(pairs) < _FEW or most > _MOST_EDITS:
+                return [edit_distance(a.tolist(), b.tolist()) for a, b in pairs]
+            return edit_distances(pairs, most)
 
-    return prepare
+        def similar(at: np.ndarray, others: np.ndarray) -> np.ndarray:
+            allowed = (100 - percent) * np.maximum(sizes[at], sizes[others]) // 100
+            near = np.flatnonzero(np.abs(sizes[others] - sizes[at]) <= allowed)
+            for some in np.split(near, range(_PAIRS, len(near), _PAIRS)):
+                # an edit changes two counts at most by one
+                a, b = counts[at[some]], counts[others[some]]
+                far = (np.maximum(a, b) - np.minimum(a, b)).sum(1, dtype=np.int32) > 2 * allowed[some]
+                allowed[some[far]] = -1
+            near = near[allowed[near] >= 0]
+            near = near[np.argsort(allowed[near])]
+            found = np.zeros(len(at), bool)
+            for some in np.split(near, range(_TABLES, len(near), _TABLES)):
+                if len(some):
+                    found[some] = edits(at[some], others[some], int(allowed[some[-1]])) <= allowed[some]
+            return found
+
+        return grouped(cuts, similar)
+
+    return link
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:

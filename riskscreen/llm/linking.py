@@ -20,6 +20,9 @@ from riskscreen.session import fresh_folder
 #: A cluster's items are compared in parts of about this many payload bytes.
 PART_BYTES = 24 << 20
 
+#: (payloads, cuts between parts) -> for each payload the place of the first one of its group.
+Linker = Callable[[list[bytes], np.ndarray], np.ndarray]
+
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,22 +109,44 @@ def pools(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _group(item: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Items and the first item of the group each belongs to, by comparing each with those that no group has taken in."""
-    first = np.arange(len(item))
-    waiting = np.ones(len(item), bool)
-    for start in range(len(item)):
-        found = [start] if waiting[start] else []
-        waiting[start] = False
-        while found:
-            at = found.pop()
-            others = np.flatnonzero(waiting)
-            near = others[similar(at, others)] if len(others) else others
-            waiting[near] = False
-            first[near] = start
-            found.extend(near.tolist())
-    linked = first != np.arange(len(item))
-    return item[linked], item[first[linked]]
+def one_by_one(similar: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]) -> Linker:
+    """Groups of large items: each part is prepared by similar(payloads), which returns a test: (place, other places) ->
+    which of them are similar."""
+
+    def link(payloads: list[bytes], cuts: np.ndarray) -> np.ndarray:
+        first = np.arange(len(payloads))
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            test = similar(payloads[start:end])
+            first[start:end] = start + grouped(np.array([0, end - start]), lambda at, others: test(int(at[0]), others))
+        return first
+
+    return link
+
+
+def grouped(cuts: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each place the first place of the group that it belongs to; groups stay within the parts between two cuts.
+
+    In each round every part compares one of its items with all that no group has taken in yet: an item that a group has
+    just taken in, or else the first without a group. similar(places, other places) tests pair by pair.
+    """
+    first = np.arange(cuts[-1])
+    part = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    taken = np.zeros(len(first), bool)
+    left = first
+    while len(left):
+        starts = np.flatnonzero(np.append(True, np.diff(part[left]) != 0))
+        at = np.minimum.reduceat(np.where(taken[left], left, left + len(first)), starts) % len(first)
+        at = np.repeat(at, np.diff(np.append(starts, len(left))))
+        at, left = at[at != left], left[at != left]
+        free = ~taken[left]
+        near = np.flatnonzero(free)
+        near = near[similar(at[near], left[near])] if len(near) else near
+        taken[left[near]] = True
+        first[left[near]] = first[at[near]]
+        # a part is done when every item left in it has a group
+        free[near] = False
+        left = left[np.bincount(part[left], free, minlength=len(cuts) - 1)[part[left]] > 0]
+    return first
 
 
 def _parts(members: DataFrame, size: Column) -> DataFrame:
@@ -129,13 +154,13 @@ def _parts(members: DataFrame, size: Column) -> DataFrame:
     return members.groupBy("root").agg(F.ceil(F.sum(size + 64) / PART_BYTES).cast("int").alias("parts"))
 
 
-def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
-    """node, root: the exact groups of similar items. payloads: item, payload (what `similar` compares).
+def linked_items(payloads: DataFrame, clustered: DataFrame, link: Linker) -> DataFrame:
+    """node, root: the exact groups of similar items. payloads: item, payload (what `link` compares).
 
     clustered: node, root for the items to compare, those of a root with each other. An item may have several roots. With a
     column bytes, the size of the node's payload, the payloads needn't be written before they are dealt into parts.
 
-    similar(payloads) prepares a part and returns a test: (place, other places) -> which of them are similar. Inside a part
+    link(payloads, cuts) takes several parts at once, each between two cuts, and returns what `grouped` does: inside a part
     every item is compared with all that no group has yet taken in. A cluster beyond one part has every pair of its parts
     compared, so its work grows with the square of the number of parts, but no link is lost and no task grows.
     """
@@ -153,10 +178,11 @@ def linked_items(payloads: DataFrame, clustered: DataFrame, similar: Callable[[l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, "part"):
-            part, item, payload = pool.column("part").to_numpy(), pool.column("item").to_numpy(), pool.column("payload").to_pylist()
-            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
-            links = [_group(item[a:b], similar(payload[a:b])) for a, b in zip(cuts, [*cuts[1:], len(part)])]
-            yield pa.record_batch({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
+            part, item = pool.column("part").to_numpy(), pool.column("item").to_numpy()
+            cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
+            first = link(pool.column("payload").to_pylist(), cuts)
+            linked = first != np.arange(len(first))
+            yield pa.record_batch({"a": item[linked], "b": item[first[linked]]})
 
     links = dealt.select("part", "item", "payload").repartition("part").sortWithinPartitions("part").mapInArrow(run, "a bigint, b bigint")
     return connected(links)

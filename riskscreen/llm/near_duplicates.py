@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscreen.llm.linking import clusters, linked_items, stored
+from riskscreen.llm.linking import clusters, linked_items, one_by_one, stored
 from riskscreen.llm.text_arrays import Texts, mix, shingle_sets, slices
 
 #: Signature places, a power of two, and places in a band. At a similarity of 0.8 all 32 bands differ once in 2e7 pairs.
@@ -123,7 +123,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     sketches = stored(sketch(documents, words), "sketches")
     distinct = sketches.where("n_shingles > 0").groupBy("item").agg(F.first("keys").alias("keys"))
-    groups = linked_items(shingles(documents, words), clusters(distinct), _overlap(percent))
+    groups = linked_items(shingles(documents, words), clusters(distinct), one_by_one(_overlap(percent)))
     own = F.when(F.col("n_shingles") > 0, F.coalesce("root", "item"))
     grouped = sketches.drop("keys").join(groups.withColumnRenamed("node", "item"), "item", "left").select("doc_id", "n_shingles", own.alias("root"))
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskscreen.llm.fuzzy_lines import _simhash, deduplicate_lines, edit_distance
+from riskscreen.llm.fuzzy_lines import _simhash, deduplicate_lines, edit_distance, edit_distances
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
@@ -26,6 +26,13 @@ def test_edit_distance(a, b):
     assert edit_distance(a.encode(), b.encode()) == _table(a, b)
 
 
+@given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=20), st.text("abc", min_size=1, max_size=20)), min_size=1, max_size=9), st.integers(0, 9))
+def test_edit_distances_of_many_pairs(pairs, most):
+    found = edit_distances([tuple(np.frombuffer(text.encode(), np.uint8) for text in pair) for pair in pairs], most)
+    for (a, b), distance in zip(pairs, found):
+        assert distance == _table(a, b) or min(distance, _table(a, b)) > most
+
+
 def test_simhash_takes_the_majority_of_each_bit():
     hashes = np.random.default_rng(5).integers(0, 2**63, 1500, dtype=np.uint64)
     low, high = np.array([0, 7, 20, 500]), np.array([7, 12, 500, 1500])
