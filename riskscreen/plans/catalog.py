@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskscreen import schemas
 from riskscreen.functions.text import to_number, to_verified
 from riskscreen.operators import audit as A
-from riskscreen.operators import client_register, legacy, near_misses, reports, screening, summaries, validation, views
+from riskscreen.operators import client_register, legacy, linked_transactions as linked, near_misses, reports, screening, summaries, validation, views
 from riskscreen.operators.normalize import normalize_clients as normalize_lines
 from riskscreen.operators.normalize import screenable
 from riskscreen.operators.screening import country_lookup, with_sanction_flag
@@ -343,6 +343,12 @@ def client_risk_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return client_register.client_risk_register(spark, path)
 
 
+def linked_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved clients of accepted uploads whose amounts exceed the limit only together, within 90 days."""
+    inputs = Inputs(spark, tables_dir)
+    return linked.linked_transactions(_accepted_screening(inputs)[0], inputs.uploads)
+
+
 # --- legacy rule sets --------------------------------------------------------
 
 def _legacy(fn):
