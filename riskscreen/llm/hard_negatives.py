@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm.linking import stored
 
-#: The codebooks are fitted on at most this many rows, those with the smallest hashes of their ids. They affect only the speed.
+#: The codebooks are fitted on at most this many rows, those with the smallest hashes. They affect only the speed.
 SAMPLE_ROWS = 4096
 CODEWORDS = 8
-#: Rows and anchors meet in blocks of about these sizes.
-BLOCK_ROWS, BLOCK_ANCHORS = 2048, 512
+#: Rows and anchors meet in blocks of about these sizes. Every block of anchors is sent to every block of rows, so what is
+#: sent grows with the rows times the anchors, divided by these.
+BLOCK_ROWS, BLOCK_ANCHORS = 4096, 4096
+#: The meetings are dealt over at most this many tasks.
+_MOST_TASKS = 4096
 #: Rows are scored in steps of about this many.
-_STEP = 512
+_STEP = 1024
 
 
 def quantised(vector: str, steps: int = 256) -> Column:
@@ -54,21 +57,22 @@ class MultiIndex:
     """The rows of one block by cell, with the radius of each half codeword."""
 
     def __init__(self, rows: np.ndarray, codebooks: list[np.ndarray]):
-        self.rows, self.books, codes, self.radii = rows, codebooks, [], []
+        self.books, codes, self.radii = codebooks, [], []
         for half, book in zip(self.halves(rows), codebooks):
             squares = ((half[:, None].astype(float) - book) ** 2).sum(2)
             codes.append(squares.argmin(1))
             self.radii.append(np.array([np.sqrt(squares[codes[-1] == k, k].max(initial=0)) for k in range(len(book))]))
         cells = codes[0] * len(codebooks[1]) + codes[1]
         self.order = np.argsort(cells, kind="stable")
+        self.rows = rows[self.order]
         self.bounds = np.searchsorted(cells[self.order], np.arange(len(codebooks[0]) * len(codebooks[1]) + 1)).tolist()
 
     @staticmethod
     def halves(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows[..., : rows.shape[-1] // 2], rows[..., rows.shape[-1] // 2 :]
 
-    def cells(self, anchor: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """The rows of each cell and the highest inner product that they can have with the anchor, from the highest down."""
+    def cells(self, anchor: np.ndarray) -> Iterator[tuple[float, slice]]:
+        """The stretch of rows of each cell and the highest inner product that they can have with the anchor, from the highest down."""
         tops = [half @ book.T + np.linalg.norm(half) * radii for half, book, radii in zip(self.halves(anchor), self.books, self.radii)]
         first, second = (np.argsort(-top) for top in tops)
         a, b = tops[0][first].tolist(), tops[1][second].tolist()
@@ -82,26 +86,30 @@ class MultiIndex:
                 heappush(heap, (-a[i + 1] - b[0], i + 1, 0))
             cell = int(first[i]) * len(b) + int(second[j])
             if self.bounds[cell] < self.bounds[cell + 1]:
-                yield slack - bound, self.order[self.bounds[cell] : self.bounds[cell + 1]]
+                yield slack - bound, slice(self.bounds[cell], self.bounds[cell + 1])
 
     def search(self, anchor: np.ndarray, wanted: np.ndarray, certain: Callable[[np.ndarray, float], bool]) -> tuple[np.ndarray, np.ndarray]:
         """Places and inner products of the wanted rows seen until `certain` (products, highest one still possible) holds."""
-        places, products, waiting, size = [], [], [], 0
+        places, products = [np.zeros(0, int)], [np.zeros(0, self.rows.dtype)]
+        waiting, size = [], 0
+
+        def look() -> None:
+            at = np.concatenate([self.order[cell] for cell in waiting])
+            found = np.concatenate([self.rows[cell] @ anchor for cell in waiting])
+            places.append(at[wanted[at]])
+            products.append(found[wanted[at]])
+
         for bound, cell in self.cells(anchor):
             if size >= _STEP:
-                places.append(np.concatenate(waiting))
-                products.append(self.rows[places[-1]] @ anchor)
+                look()
                 waiting, size = [], 0
-            if not size and products and certain(np.concatenate(products), bound):
-                break
-            cell = cell[wanted[cell]]
+                if certain(np.concatenate(products), bound):
+                    break
             waiting.append(cell)
-            size += len(cell)
-        if size:
-            places.append(np.concatenate(waiting))
-            products.append(self.rows[places[-1]] @ anchor)
-        none = np.zeros(0, int)
-        return np.concatenate([none, *places]), np.concatenate([none, *products])
+            size += cell.stop - cell.start
+        if waiting:
+            look()
+        return np.concatenate(places), np.concatenate(products)
 
 
 def _best(places: np.ndarray, products: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
@@ -114,6 +122,14 @@ def _matrix(column: pa.ListScalar) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def _matrices(pair: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of the rows and of the anchors; as floats, which multiply faster, where every inner product stays exact."""
+    rows, anchors = _matrix(pair["vector"]), _matrix(pair["a_vector"])
+    largest = [np.abs(vectors.astype(float)).max(initial=0) for vectors in (rows, anchors)]
+    exact = largest[0] * largest[1] * rows.shape[1] < 2**52
+    return (rows.astype(float), anchors.astype(float)) if exact else (rows, anchors)
+
+
 def _meet(anchors: DataFrame, rows: DataFrame, find: Callable, schema: str) -> DataFrame:
     """What `find` yields for each block of anchors with each block of rows."""
     counts = [max(1, -(-df.count() // most)) for df, most in ((anchors, BLOCK_ANCHORS), (rows, BLOCK_ROWS))]
@@ -125,7 +141,8 @@ def _meet(anchors: DataFrame, rows: DataFrame, find: Callable, schema: str) -> D
         return members.select(f"{prefix}block", *[F.col(f"m.{name}").alias(prefix + name) for name in names])
 
     left = packed(anchors, columns[0], counts[0], "a_").withColumn("block", F.explode(F.expr(f"sequence(0L, {counts[1] - 1}L)")))
-    both = left.join(packed(rows, columns[1], counts[1], "").withColumnRenamed("block", "r_block"), F.col("block") == F.col("r_block"))
+    # without the hint Spark may broadcast one side, which then has to fit the driver's memory
+    both = left.hint("merge").join(packed(rows, columns[1], counts[1], "").withColumnRenamed("block", "r_block"), F.col("block") == F.col("r_block"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +152,18 @@ def _meet(anchors: DataFrame, rows: DataFrame, find: Callable, schema: str) -> D
 
     names = [part.split()[0] for part in schema.split(", ")]
     empty = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * len(names), names=names)
-    return both.drop("r_block").repartition(F.col("a_block"), F.col("block")).mapInArrow(run, schema)
+    # a fixed number of tasks: by their bytes alone, a few tasks would get all the searches
+    return both.drop("r_block").repartition(min(counts[0] * counts[1], _MOST_TASKS), "a_block", "block").mapInArrow(run, schema)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """The SAMPLE_ROWS distinct rows with the smallest hashes. Each task sends the driver its own smallest ones, so all but
+    about twice as many as are wanted are left out first."""
+    hashed = rows.withColumn("hash", F.xxhash64("vec_id", "label", "vector"))
+    share = 2 * SAMPLE_ROWS / max(1, rows.count())
+    if share < 1:
+        hashed = hashed.where(F.col("hash") < int(share * 2**64) - 2**63)
+    return hashed.orderBy("hash", "vec_id").limit(SAMPLE_ROWS).drop("hash")
 
 
 def hard_negatives(vectors: DataFrame, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95) -> DataFrame:
@@ -151,20 +179,22 @@ def hard_negatives(vectors: DataFrame, positives: int = 5, negatives: int = 3, l
     # two halves of at least one component each
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast("bigint"), F.lit(max(longest, 2)) - F.size("vector")))
     rows = stored(rows.withColumn("vector", padded), "vectors")
-    sample = [row["vector"] for row in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").collect()]
+    sample = [row["vector"] for row in _sample(rows).select("vector").collect()]
     codebooks = [_codewords(half) for half in MultiIndex.halves(np.array(sample, float).reshape(len(sample), -1))] if sample else []
 
     def similar(pair: dict) -> Iterator[tuple[int, ...]]:
-        index, ids, labels = MultiIndex(_matrix(pair["vector"]), codebooks), *(pair[c].values.to_numpy() for c in ("vec_id", "label"))
-        for anchor_id, label, anchor in zip(pair["a_vec_id"].as_py(), pair["a_label"].as_py(), _matrix(pair["a_vector"])):
+        rows, anchors = _matrices(pair)
+        index, ids, labels = MultiIndex(rows, codebooks), *(pair[c].values.to_numpy() for c in ("vec_id", "label"))
+        for anchor_id, label, anchor in zip(pair["a_vec_id"].as_py(), pair["a_label"].as_py(), anchors):
             wanted = (labels == label) & (ids != anchor_id)
             places, products = index.search(anchor, wanted, lambda seen, bound: (seen > bound).sum() >= positives)
             for k in _best(places, products, ids, positives):
                 yield anchor_id, int(ids[places[k]]), int(products[k])
 
     def nearly(pair: dict) -> Iterator[tuple[int, ...]]:
-        index, ids, labels = MultiIndex(_matrix(pair["vector"]), codebooks), *(pair[c].values.to_numpy() for c in ("vec_id", "label"))
-        for anchor_id, label, anchor, found in zip(pair["a_vec_id"].as_py(), pair["a_label"].as_py(), _matrix(pair["a_vector"]), pair["a_found"].as_py()):
+        rows, anchors = _matrices(pair)
+        index, ids, labels = MultiIndex(rows, codebooks), *(pair[c].values.to_numpy() for c in ("vec_id", "label"))
+        for anchor_id, label, anchor, found in zip(pair["a_vec_id"].as_py(), pair["a_label"].as_py(), anchors, pair["a_found"].as_py()):
             windows = [(-(-low * f["score"] // 100), high * f["score"] // 100) for f in found]
 
             def certain(seen: np.ndarray, bound: float) -> bool:

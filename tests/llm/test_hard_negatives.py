@@ -46,3 +46,23 @@ def test_nothing_to_find(spark):
     df = spark.createDataFrame([(1, 1, [1.0], True, 0, "")], SCHEMA).withColumn("vector", H.quantised("embedding"))
     assert H.hard_negatives(df).count() == 0
     assert H.hard_negatives(df.limit(0)).count() == 0
+
+
+def test_copies_of_anchors_are_not_broadcast(spark, monkeypatch):
+    """Each block of anchors is copied once for every block of rows; together they may be far too large for one machine."""
+    monkeypatch.setattr(H, "BLOCK_ROWS", 50)
+    rows = [(k, k % 3, [k % 7 / 8, k % 5 / 8], k % 9 == 0, 0, "") for k in range(300)]
+    mined = H.hard_negatives(spark.createDataFrame(rows, SCHEMA).withColumn("vector", H.quantised("embedding")))
+    assert mined.collect()
+    plan = mined._jdf.queryExecution().executedPlan().toString()
+    meeting = next(line for line in plan.splitlines() if "Join" in line and "block" in line)
+    assert "SortMergeJoin" in meeting
+
+
+def test_few_rows_are_sent_for_the_sample(spark, monkeypatch):
+    """However many tasks there are, little more than the sample reaches the driver."""
+    monkeypatch.setattr(H, "SAMPLE_ROWS", 50)
+    rows = spark.range(4000).selectExpr("id as vec_id", "0 as label", "array(id) as vector").repartition(40)
+    sample = H._sample(rows)
+    assert sample.count() == 50
+    assert "Filter" in sample._jdf.queryExecution().optimizedPlan().toString()
