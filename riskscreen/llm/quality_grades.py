@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from riskscreen.llm.text_arrays import Texts, mix, slices
 
@@ -137,5 +138,5 @@ def grade(documents: DataFrame, grading: Grading) -> DataFrame:
                 {"doc_id": piece.column("doc_id"), "expected_grade": reach.sum(1), "reach": pa.array(list(reach), pa.list_(pa.float64()))}
             )
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, expected_grade double, reach array<double>")
+    schema = StructType().add("doc_id", documents.schema["doc_id"].dataType).add("expected_grade", "double").add("reach", ArrayType(DoubleType()))
+    return documents.select("doc_id", "text").mapInArrow(run, schema)

@@ -43,6 +43,12 @@ def test_quality_judges_each_row(spark, corpus):
     assert _kept(kept) == sorted([*enumerate(good), (-1, good[0])])
 
 
+def test_quality_shuffles_no_text(spark, corpus):
+    folder, good, *_ = corpus
+    plan = pipeline.good_quality(spark, _docs(spark, [*enumerate(good)]), folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_lines_without_a_text_go(spark, corpus):
     folder, good, *_ = corpus
     docs = _docs(spark, [(1, f"{good[0]}\n{good[1]}"), (2, good[1]), (2, good[2]), (None, None), (3, "")])
