@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskscreen.functions.rules import APPROVED
+from riskscreen.session import stored
 
 DAYS = 90
 
@@ -41,7 +42,8 @@ def linked_transactions(screened: DataFrame, uploads: DataFrame, days: int = DAY
 
     A client is a name, compared exactly. A period includes both its ends. Negative amounts count as they are.
     """
-    lines = latest_transactions(screened, uploads).where(F.col("status") == APPROVED).drop("status")
+    # the sums and the result each read these lines: screen them once
+    lines = stored(latest_transactions(screened, uploads).where(F.col("status") == APPROVED).drop("status"), "transactions")
     moments = lines.groupBy("name", F.col("uploaded_at").alias("at")).agg(F.sum("transaction_amount").alias("total"), F.count("*").alias("n"))
     moments = moments.select("name", "at", F.unix_date(F.to_date("at")).alias("day"), "total", "n", F.col("at").alias("first"), F.lit(False).alias("leaves"))
 

@@ -25,7 +25,7 @@ from riskscreen.operators.watchlist_change import watchlist_change_impact as _ch
 from riskscreen.plans import jobs
 from riskscreen.plans.inputs import Inputs
 from riskscreen.schemas import CLIENT_FIELDS
-from riskscreen.session import fresh_folder, reliable_checkpoint
+from riskscreen.session import fresh_folder, reliable_checkpoint, stored
 from riskscreen.sources import audit_log, client_files, exports
 from riskscreen.sources import tables as T
 from riskscreen.sources import watchlist as W
@@ -293,10 +293,12 @@ def watchlist_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- accepted uploads: records, reports and per-upload summaries -------------
 
 def _accepted_screening(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    # Verdicts are one row per upload but cost a pass over the lines: keep one
-    # copy so that sizing them for the broadcast does not recompute them.
-    verdicts = reliable_checkpoint(validation.upload_verdicts(inputs.check_lines, inputs.uploads))
-    screened = jobs.screen_accepted_uploads(inputs.check_lines, inputs.uploads, inputs.entries, verdicts)
+    # Checks and screening both read the de-duplicated lines: keep one copy, so that
+    # the raw lines are shuffled once. Verdicts are one row per upload but cost a pass over
+    # the lines: sizing them for the broadcast must not recompute them either.
+    lines = stored(inputs.check_lines, "lines")
+    verdicts = reliable_checkpoint(validation.upload_verdicts(lines, inputs.uploads))
+    screened = jobs.screen_accepted_uploads(lines, inputs.uploads, inputs.entries, verdicts)
     return screened, verdicts.filter(F.col("accepted")).select("upload_id")
 
 

@@ -40,3 +40,11 @@ def test_file_uploaded_again_counts_once(spark):
     assert [(row.row_id, row.linked_count, row.linked_total) for row in found.values()] == [(3, 2, 120.0)]
     # the later upload of the line was blocked, so it counts no more
     assert _found(spark, [lines[0], (2, 2, "Ann", 60.0, "BLOCKED"), (3, 3, "Ann", 60.0, "APPROVED")], uploads) == {}
+
+
+def test_lines_are_screened_once(spark, sf0001):
+    """The sums and the result read one stored copy of the transactions, not the client lines again."""
+    from riskscreen.plans import catalog
+
+    files = catalog.linked_transactions(spark, sf0001).inputFiles()
+    assert files and not any("client_rows" in file for file in files)
