@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskscreen.llm.fuzzy_lines import _simhash, deduplicate_lines, edit_distance, edit_distances
+from riskscreen.llm.fuzzy_lines import _simhash, candidates, deduplicate_lines, edit_distance, edit_distances, find_lines
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
@@ -82,6 +82,18 @@ def test_no_near_line_is_missed(spark):
     assert {r.doc_id for r in rows if not r.n_removed_lines} == set(root)
 
 
+def test_a_shared_word_pair_makes_no_candidates(spark):
+    """Unlike lines often share two rare words by chance, seldom three."""
+    rng = random.Random(3)
+    common = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    lines = [rng.sample(common, 30) for _ in range(100)]
+    for line in lines[:2]:
+        line[10:12] = ["rare", "pair"]
+    docs = documents(spark, [" ".join(line) for line in [*lines, lines[5][:-1]]])
+    found = candidates(docs, find_lines(docs, 5), 5, 80)
+    assert found.select("node").distinct().count() == 2
+
+
 def test_repeated_rows_are_one_document(spark):
     line = "one two three four five six seven"
     rows = deduplicate_lines(documents(spark, [line, line, line], [3, 3, None])).collect()
