@@ -43,6 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a plain folder name when it is on a disk that the machines mount; None for object stores, HDFS and the like."""
+    context = _context(spark)
+    if context is None:
+        return None
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    full = place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    return full.getPath() if full.getScheme() == "file" else None
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder (cuts lineage, survives lost executors)."""
     checkpoint_root(df.sparkSession)

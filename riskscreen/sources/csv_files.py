@@ -7,7 +7,21 @@ strings are quoted.
 
 from __future__ import annotations
 
+import csv
+import io
+import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskscreen.session import mounted_folder
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -44,6 +58,10 @@ def write_csv(
     if partition_by:
         keys = [*partition_by, *(order_by or [])]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        folder = mounted_folder(df.sparkSession, path)
+        if folder and all(isinstance(df.schema[name].dataType, T.IntegralType) for name in partition_by):
+            _write_small_files(df, path, folder, partition_by)
+            return
     elif order_by:
         df = df.orderBy(*order_by)
     writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
@@ -52,6 +70,39 @@ def write_csv(
     writer.csv(path)
 
 
+def _write_small_files(df: DataFrame, path: str, folder: str, partition_by: list[str]) -> None:
+    """What ``partitionBy(...).csv(path)`` writes, for rows sorted by whole-number partition columns and a mounted disk.
+
+    Hadoop's client for such disks starts several processes to set the permissions of each file, which takes far longer than
+    writing a small file. So Spark formats the lines and the tasks write them. Spark also clears ``path`` first and marks the
+    end. A file gets its name once it is complete, and a repeated task replaces its own files.
+    """
+    columns = [name for name in df.columns if name not in partition_by]
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    first_line = header.getvalue().encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, files = f"part-{TaskContext.get().partitionId():05d}.csv", 0
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for place, own in groupby(rows, itemgetter(0)):
+            os.makedirs(f"{folder}/{place}", exist_ok=True)
+            unfinished = f"{folder}/{place}/.{name}.{uuid.uuid4().hex}"
+            with open(unfinished, "wb") as file:
+                file.write(first_line)
+                file.writelines(line for _, line in own)
+            os.replace(unfinished, f"{folder}/{place}/{name}")
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    values = [F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for name in partition_by]
+    line = F.concat(F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS), F.lit("\n")).cast("binary")
+    nothing = df.sparkSession.createDataFrame([], df.schema).write.partitionBy(*partition_by)
+    nothing.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(path)
+    df.select(F.concat_ws("/", *values).alias("place"), line.alias("line")).mapInArrow(run, "files bigint").agg(F.sum("files")).collect()
+    nothing.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").csv(path)
+
+
 # Marker for "no value" when reading files written by write_csv: unquoted
 # empty fields (nulls) read as null, quoted empty fields ("") as "".
 _READ_NULL_MARKER = "\u0000null\u0000"

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskscreen.sources import exports
+from riskscreen.sources import csv_files, exports
 from riskscreen.sources.csv_files import read_csv_back
 
 SCHEMA = T.StructType(
@@ -60,3 +61,31 @@ def test_decisions_layouts(spark, scratch_dir):
     part = next(p for p in Path(path).glob("part-*.csv") if p.stat().st_size)
     header = part.read_text(encoding="utf-8").splitlines()[0]
     assert header == "Name,Country,Decision"
+
+
+def _texts(path):
+    """The text of each folder's files in the order of their names."""
+    folders = {file.parent.name for file in Path(path).rglob("part-*.csv")}
+    return {name: [file.read_text(encoding="utf-8") for file in sorted(Path(path, name).glob("part-*.csv"))] for name in folders}
+
+
+def test_folders_on_a_mounted_disk_equal_those_of_spark(spark, scratch_dir, monkeypatch):
+    """One CSV file for each number, written by the tasks, has the same bytes, and a repeat leaves no older folder."""
+    rows = [(k % 3 or None, k, *row) for k, row in enumerate(ODD_ROWS)]
+    df = spark.createDataFrame(rows, T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("place", T.LongType()), *SCHEMA]))
+    path = f"{scratch_dir}/small files"
+    csv_files.write_csv(df.withColumn("upload_id", F.lit(7)), path, ["upload_id"], ["place"])
+    assert set(_texts(path)) == {"upload_id=7"}
+    csv_files.write_csv(df, path, ["upload_id"], ["place"])
+    assert Path(path, "_SUCCESS").exists() and not list(Path(path).rglob("*/.part*"))
+    monkeypatch.setattr(csv_files, "mounted_folder", lambda spark, path: None)
+    csv_files.write_csv(df, f"{scratch_dir}/by_spark", ["upload_id"], ["place"])
+    assert _texts(path) == _texts(f"{scratch_dir}/by_spark") and len(_texts(path)) == 3
+
+
+def test_small_files_start_no_processes(spark, scratch_dir):
+    """Setting the permissions of files through processes took most of the time of an export with many small files."""
+    df = spark.range(300).select(F.col("id").alias("upload_id"), F.lit("Wren").alias("name"))
+    csv_files.write_csv(df, f"{scratch_dir}/many", ["upload_id"])
+    assert len(list(Path(scratch_dir, "many").rglob("part-*.csv"))) == 300
+    assert not list(Path(scratch_dir, "many").rglob("upload_id=*/.*.crc"))
