@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskscreen.session import stored
+
 _LATEST = ("uploaded_at", "upload_id", "row_id", "country", "status", "weighted_score", "rag_rating")
 
 
@@ -42,6 +44,8 @@ def update_register(screened: DataFrame, uploads: DataFrame, path: str) -> None:
     if clients is not None:
         counted = spark.read.parquet(*[f"{path}/version={k}/uploads" for k in range(number + 1)])
         lines = lines.join(counted, "upload_id", "left_anti")
+    # Three aggregations read these lines: without a copy each of them would screen all lines again.
+    lines = stored(lines.select("name", *_LATEST), "register_lines")
     folder = f"{path}/version={number + 1}"
     # stored first: the clients are made from exactly these uploads
     lines.select("upload_id").distinct().write.mode("overwrite").parquet(f"{folder}/uploads")

@@ -62,3 +62,17 @@ def test_unfinished_update_is_done_again(spark, scratch_dir):
     spark.range(2, 3).select(F.col("id").alias("upload_id")).write.parquet(f"{path}/version=1/uploads")
     assert {r.name: r for r in client_risk_register(spark, path).collect()} == before
     assert _register(spark, path, [[(2, 2, ["Ann"])]])["Ann"].screenings == 2
+
+
+def test_update_screens_its_lines_once(spark, scratch_dir):
+    screened = spark.sparkContext.accumulator(0)
+
+    def screen(name):
+        screened.add(1)
+        return name
+
+    lines = spark.range(20).selectExpr("id row_id", "id % 4 upload_id", "concat('client ', id % 5) name", "'X' country", "'APPROVED' status", "1L weighted_score", "'Low' rag_rating")
+    uploads = spark.range(4).selectExpr("id upload_id", "timestamp_ntz'2026-01-01 00:00:00' uploaded_at")
+    update_register(lines.withColumn("name", F.udf(screen, "string").asNondeterministic()("name")), uploads, f"{scratch_dir}/once")
+    assert screened.value == 20
+    assert client_risk_register(spark, f"{scratch_dir}/once").count() == 5
