@@ -42,9 +42,12 @@ WHITE_SPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_SPACES = f"[{WHITE_SPACE}]*"
+
 # A plain decimal number: optional sign, digits with an optional fraction (or
-# a bare fraction), optional exponent.  Hex, 'inf', 'nan' and '1,000' are not.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# a bare fraction), optional exponent, white space around it.  Hex, 'inf', 'nan' and '1,000' are not.
+_NUMBER = rf"^{_SPACES}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACES}$"
+_VERIFIED = rf"^{_SPACES}(?i:{'|'.join(VERIFIED_TOKENS)}){_SPACES}$"
 
 # Bigint range as doubles: [-2^63, 2^63).
 _BIGINT_LOW = -9.223372036854775808e18
@@ -61,15 +64,19 @@ def strip_space(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def _as_double(c: Column) -> Column:
+    """The field as a double. The cast itself skips ASCII white space; only other spaces need the slower stripping."""
+    return F.coalesce(c.try_cast("double"), strip_space(c).try_cast("double"))
+
+
 def to_number(c: Column) -> Column:
     """The field as a finite double, or null when it is not a plain decimal number.
 
     The pattern rules out 'inf' and 'nan', so an infinite value can only come
     from overflow ('1e999'); the comparison drops it.
     """
-    s = strip_space(c)
-    d = s.try_cast("double")
-    return F.when(s.rlike(_NUMBER) & (F.abs(d) < F.lit(float("inf"))), d)
+    d = _as_double(c)
+    return F.when(c.rlike(_NUMBER) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def is_number(c: Column) -> Column:
@@ -82,14 +89,13 @@ def to_whole_number(c: Column) -> Column:
 
     The range test also rejects infinite values.
     """
-    s = strip_space(c)
-    d = s.try_cast("double")
-    return F.when(s.rlike(_NUMBER) & (d >= F.lit(_BIGINT_LOW)) & (d < F.lit(_BIGINT_HIGH)), d.cast("bigint"))
+    d = _as_double(c)
+    return F.when(c.rlike(_NUMBER) & (d >= F.lit(_BIGINT_LOW)) & (d < F.lit(_BIGINT_HIGH)), d.cast("bigint"))
 
 
 def to_verified(c: Column) -> Column:
     """True exactly when the trimmed, lower-cased flag is true, 1 or yes."""
-    return F.coalesce(F.lower(strip_space(c)).isin(*VERIFIED_TOKENS), F.lit(False))
+    return F.coalesce(c.rlike(_VERIFIED), F.lit(False))
 
 
 def whole_pounds(amount: Column) -> Column:

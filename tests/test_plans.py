@@ -71,6 +71,12 @@ def test_name_search_runs_before_the_shuffle(spark, sf0001):
     assert any("RLIKE" in line.upper() for line in lines[exchange:])
 
 
+def test_numbers_are_checked_before_anything_is_stripped(spark, sf0001):
+    """Stripping Unicode spaces costs more than the rest of the parsing; few fields need it."""
+    plan = plan_of(Inputs(spark, sf0001).screened)
+    assert "RLIKE" in plan and "RLIKE(trim(" not in plan
+
+
 WRITING = {
     "screening_job", "batch_decisions_job", "audit_review_job", "risk_review_job", "audit_append",
     "audit_dedup", "audit_export_csv", "export_results_csv", "export_blocked_csv", "export_decisions_csv",
