@@ -56,7 +56,7 @@ def transaction_risk(amount: Column, tx_limit: ColumnOrInt) -> Column:
     (54,500 scores 55 and 57,500 scores 57 at the default limit).  A result
     beyond the bigint range (an absurd negative amount) is null.
     """
-    raw = F.bround(amount / (_col(tx_limit).cast("double") * F.lit(2.0)) * F.lit(100.0), 0)
+    raw = F.rint(amount / (_col(tx_limit).cast("double") * F.lit(2.0)) * F.lit(100.0))
     return F.least(F.lit(100.0), raw).try_cast("bigint")
 
 
@@ -83,7 +83,7 @@ def weighted_score(country: Column, tx: Column, kyc: Column, age: Column) -> Col
     for (_, _, tenths), score in zip(P.FACTOR_WEIGHTS_TENTHS, scores):
         term = score.cast("double") * F.lit(tenths / 10)
         total = term if total is None else total + term
-    return F.bround(total, 0).try_cast("bigint")
+    return F.rint(total).try_cast("bigint")
 
 
 def rag_rating(score: Column) -> Column:

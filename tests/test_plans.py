@@ -77,6 +77,10 @@ def test_numbers_are_checked_before_anything_is_stripped(spark, sf0001):
     assert "RLIKE" in plan and "RLIKE(trim(" not in plan
 
 
+def test_scores_are_rounded_without_decimals(spark, sf0001):
+    assert "bround(" not in plan_of(Inputs(spark, sf0001).screened)
+
+
 WRITING = {
     "screening_job", "batch_decisions_job", "audit_review_job", "risk_review_job", "audit_append",
     "audit_dedup", "audit_export_csv", "export_results_csv", "export_blocked_csv", "export_decisions_csv",
