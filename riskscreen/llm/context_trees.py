@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen.llm.linking import stored
-from riskscreen.llm.text_arrays import Texts, slices
+from riskscreen.llm.text_arrays import WIDE_SLICE_BYTES, Texts, slices
 
 DEPTH = 5
 
@@ -147,7 +147,7 @@ def fit(documents: DataFrame) -> ContextTrees:
     """Learn from the whole text of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _counted(_strings(Texts(piece.column("text"), lower=True))[0] for piece in slices(batches))
+        yield from _counted(_strings(Texts(piece.column("text"), lower=True))[0] for piece in slices(batches, WIDE_SLICE_BYTES))
 
     return ContextTrees(stored(documents.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "strings"))
 
@@ -156,7 +156,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     """key (a hash of the lower-case word) and n for every word of the documents, and for the end of a text (key 0)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _counted(_tokens(Texts(piece.column("text"), lower=True))[0] for piece in slices(batches))
+        yield from _counted(_tokens(Texts(piece.column("text"), lower=True))[0] for piece in slices(batches, WIDE_SLICE_BYTES))
 
     return stored(documents.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "words")
 
@@ -208,7 +208,7 @@ def score(documents: DataFrame, counts: DataFrame, model: ContextTrees) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sizes = frequent.value
         strings, scores = trees.value
-        for piece in slices(batches):
+        for piece in slices(batches, WIDE_SLICE_BYTES):
             texts = Texts(piece.column("text"), lower=True)
             token, owner = _tokens(texts)
             at, known = _found(keys, token)

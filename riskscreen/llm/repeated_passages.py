@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm.fuzzy_lines import row_key
 from riskscreen.llm.linking import pools, stored
-from riskscreen.llm.text_arrays import Texts, mix, slices
+from riskscreen.llm.text_arrays import WIDE_SLICE_BYTES, Texts, mix, slices
 
 WINDOW = 200
 #: A perfect difference set: each remainder but 0 is the difference of exactly one pair.
@@ -177,7 +177,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     buckets = 1 + size // BUCKET_TEXT
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, WIDE_SLICE_BYTES):
             own = Texts(piece.column("text"))
             sizes = np.diff(own.bounds)
             owner = np.repeat(np.arange(len(own)), sizes)
@@ -190,7 +190,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
             yield from _entries(piece.column("row").to_numpy(), owner, place, own.hashes(at, at + KEY), around, buckets, SURE)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, WIDE_SLICE_BYTES):
             own = Texts(piece.column("text"))
             text, place, _ = _places(piece.column("places"))
             last = np.diff(own.bounds)[text] - WINDOW
@@ -216,7 +216,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, WIDE_SLICE_BYTES):
             own = Texts(piece.column("text"))
             text, place, kind = _places(piece.column("places"))
             low = np.where(kind == SURE, np.maximum(place - PERIOD + 1, 0), place)

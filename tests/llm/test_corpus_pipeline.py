@@ -49,6 +49,19 @@ def test_quality_shuffles_no_text(spark, corpus):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_quality_hands_only_the_text_to_python(spark, corpus):
+    folder, good, *_ = corpus
+    plan = pipeline.good_quality(spark, _docs(spark, [*enumerate(good)]), folder)._jdf.queryExecution().executedPlan().toString()
+    # rows that pass through Python are copied into its buffers, there and back
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_texts_without_repeated_lines_are_made_once(spark, corpus):
+    folder, good, *_ = corpus
+    plan = pipeline.without_repeated_lines(spark, _docs(spark, [*enumerate(good)]), folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
 def test_lines_without_a_text_go(spark, corpus):
     folder, good, *_ = corpus
     docs = _docs(spark, [(1, f"{good[0]}\n{good[1]}"), (2, good[1]), (2, good[2]), (None, None), (3, "")])
