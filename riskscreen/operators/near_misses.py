watchlist_near_misses: pass over the client lines once

Symptom: The query shuffled the client lines three times: to count the misspelled countries, to broadcast them and to look up their lines.
Evidence: For 2.01 million lines it wrote 263 MB of shuffle data, read 6,030,075 rows and took 904 CPU seconds a GB.
Fix: Each line's country gets its folded key in the same pass, once for each distinct country of a batch, and is joined to the keys of the watchlist. Only the watchlist is broadcast, no longer a table of countries that grows with the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 465 s, shuffle 2.79 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3760 -> 1554 s, shuffle 16.71 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.24 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 929 -> 319 s, shuffle 2.79 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.38 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,24 +23,26 @@ def folded(text: str) -> str:
 
 @F.pandas_udf(StringType())
 def _folded(texts: pd.Series) -> pd.Series:
-    return texts.map(folded, na_action="ignore")
+    keys = {text: folded(text) for text in texts.dropna().unique()}
+    return texts.map(keys.get, na_action="ignore")
 
 
 def watchlist_near_misses(screened: DataFrame, entries: DataFrame, policy: P.Policy = P.DEFAULT_POLICY) -> DataFrame:
     """Screened lines whose country equals no listed country but is alike to one, with their outcome had it matched.
 
     Countries are alike when they differ only in case, accents and white space. Of several listed ones a sanctioned one comes
-    first, then the smallest text. Keys are made once for each distinct country, not for each line. ``policy``: that of the
-    screening.
+    first, then the smallest text. The lines are passed over once: only the watchlist, by its keys, is joined to them. A key
+    is made once for each distinct country of a batch of lines. ``policy``: that of the screening.
     """
     listed = watchlist_countries(entries).select(F.col("country").alias("listed_country"), "is_sanctioned")
     best = F.min(F.struct((~F.col("is_sanctioned")).alias("later"), "listed_country")).alias("best")
-    by_key = listed.withColumn("_key", _folded("listed_country")).groupBy("_key").agg(best)
-    countries = screened.select("country").where("country is not null").distinct()
-    unlisted = countries.join(listed.select(F.col("listed_country").alias("country")), "country", "left_anti")
-    alike = unlisted.withColumn("_key", _folded("country")).join(broadcast_if_small(by_key), "_key")
-    alike = alike.select("country", F.col("best.listed_country").alias("listed_country"), (~F.col("best.later")).alias("_is_sanctioned"))
-    missed = screened.join(broadcast_if_small(alike), "country")
+    spellings = F.collect_set("listed_country").alias("_spellings")
+    by_key = listed.groupBy(_folded("listed_country").alias("_listed_key")).agg(best, spellings)
+    keyed = screened.where("country is not null").withColumn("_key", _folded("country"))
+    # No key is null, but for a plain equality Spark would add a filter that says so, and make every key twice.
+    same_key = F.col("_key").eqNullSafe(F.col("_listed_key"))
+    alike = keyed.join(broadcast_if_small(by_key), same_key).where(~F.array_contains("_spellings", F.col("country")))
+    missed = alike.withColumns({"listed_country": F.col("best.listed_country"), "_is_sanctioned": ~F.col("best.later")})
     outcome = [F.col(name).alias(f"_own_{name}") for name in ("country", "status", "weighted_score")]
     matched = missed.select("*", *outcome).withColumn("country", F.col("listed_country"))
     extra = ["listed_country", "_is_sanctioned", "_own_country", "_own_status", "_own_weighted_score"]

@@ -34,6 +34,12 @@ def test_near_misses(spark):
     assert {r.matched_status for r in rows if r.is_sanctioned} == {"BLOCKED"} and {r.status for r in rows} == {"APPROVED"}
 
 
+def test_near_misses_of_repeated_and_empty_rows(spark):
+    screened, entries = _screened(spark, ["lomaria", "", " ", None, "Lomaria", "Elsewhere"], ("Lomaria", "Lomaria"))
+    assert sorted(r.name for r in watchlist_near_misses(screened.union(screened), entries).collect()) == ["c0", "c0"]
+    assert watchlist_near_misses(screened.where("country is null"), entries).count() == 0
+
+
 def _register(spark, path, batches):
     """The register after updates with these batches of uploads: (upload_id, day, names of its clients)."""
     for batch in batches:

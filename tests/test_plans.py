@@ -81,6 +81,14 @@ def test_scores_are_rounded_without_decimals(spark, sf0001):
     assert "bround(" not in plan_of(Inputs(spark, sf0001).screened)
 
 
+def test_near_misses_shuffle_the_lines_once(spark, sf0001):
+    from riskscreen.plans import catalog
+
+    plan = plan_of(catalog.watchlist_near_misses(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(row_id") == 1
+    assert "isnotnull(pythonUDF" not in plan  # such a filter makes the keys a second time
+
+
 WRITING = {
     "screening_job", "batch_decisions_job", "audit_review_job", "risk_review_job", "audit_append",
     "audit_dedup", "audit_export_csv", "export_results_csv", "export_blocked_csv", "export_decisions_csv",
