@@ -13,7 +13,6 @@ submitted from driver threads so that their Spark jobs run side by side.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from riskscreen.operators.screening import explanation, factor_contributions, ru
 from riskscreen.operators.validation import upload_checks, upload_verdicts, validation_report
 from riskscreen.policy import RunInfo
 from riskscreen.schemas import AUDIT_LOG, REQUIRED_COLUMNS
-from riskscreen.session import broadcast_if_small
+from riskscreen.session import broadcast_if_small, run_together
 from riskscreen.sources import exports
 from riskscreen.sources.audit_log import audit_append, audit_export_csv, audit_export_name, audit_load
 from riskscreen.sources.client_files import files_at, parse_client_files
@@ -60,13 +59,6 @@ def _run_time(spark: SparkSession, path: str) -> dt.datetime | None:
     return spark.read.parquet(path).first()["run_time"] if _completed(spark, path) else None
 
 
-def _run_together(*steps, workers: int = 4) -> None:
-    """Run independent Spark actions from driver threads; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -129,7 +121,7 @@ def screening_job(
     # store them once instead of shuffling the raw lines three times.
     lines = _write(lines, f"{out_dir}/lines", resume)
     checks = _write(upload_checks(lines, uploads), f"{out_dir}/upload_checks", resume)
-    _run_together(
+    run_together(
         lambda: _write(validation_report(lines, uploads, checks), f"{out_dir}/validation_report", resume),
         lambda: _write(upload_verdicts(lines, uploads, checks), f"{out_dir}/upload_verdicts", resume),
     )
@@ -140,20 +132,14 @@ def screening_job(
     in_file_order = ["line_no"]
     accepted = verdicts.filter(F.col("accepted")).select("upload_id")
     records = _write(A.audit_record(screened, uploads, accepted), f"{out_dir}/audit_records")
-    blocked = screened.filter(F.col("decision").contains("BLOCKED"))
     # Independent outputs: submitted together so that their jobs overlap on the cluster.
-    _run_together(
+    run_together(
         lambda: write_csv(
             screened.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
             f"{out_dir}/exports/{exports.results_name(run_time)}",
             partition_by=per_upload,
             order_by=in_file_order,
-        ),
-        lambda: write_csv(
-            blocked.select(*exports.RESULT_COLUMNS, *per_upload, *in_file_order),
-            f"{out_dir}/exports/{exports.blocked_name(run_time)}",
-            partition_by=per_upload,
-            order_by=in_file_order,
+            also={f"{out_dir}/exports/{exports.blocked_name(run_time)}": exports.is_blocked()},
         ),
         lambda: _write(reports.report_summary(records), f"{out_dir}/report_summary"),
         lambda: _write(reports.report_results(screened), f"{out_dir}/report_results"),
@@ -190,7 +176,7 @@ def audit_review_job(
         attempts = spark.createDataFrame([], AUDIT_LOG)
     audit_append(spark, A.audit_dedup(attempts), log_path)
     log = audit_load(spark, log_path)
-    _run_together(
+    run_together(
         lambda: _write(A.audit_summary(log), f"{out_dir}/audit_summary"),
         lambda: _write(A.audit_trend(log), f"{out_dir}/audit_trend"),
         lambda: audit_export_csv(log, f"{out_dir}/{audit_export_name(export_day or _now().date())}"),
@@ -208,7 +194,7 @@ def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT
     """
     stored = _write(screened, f"{out_dir}/screened")
     explained = stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation"))
-    _run_together(
+    run_together(
         lambda: _write(summaries.rag_distribution(stored), f"{out_dir}/rag_distribution"),
         lambda: _write(views.risk_breakdown(stored), f"{out_dir}/risk_breakdown"),
         lambda: _write(views.amount_vs_score(stored), f"{out_dir}/amount_vs_score"),

@@ -1,8 +1,9 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, size-checked broadcasts and actions that run side by side."""
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,3 +81,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def run_together(*steps, workers: int = 4) -> None:
+    """Run independent Spark actions from driver threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen.sources.csv_files import write_csv
@@ -36,9 +36,14 @@ def result_records(screened: DataFrame) -> DataFrame:
     return screened.select(*RESULT_COLUMNS)
 
 
+def is_blocked() -> Column:
+    """Whether the decision contains 'BLOCKED'."""
+    return F.col("decision").contains("BLOCKED")
+
+
 def blocked_records(screened: DataFrame) -> DataFrame:
     """Exported fields of rows whose decision contains 'BLOCKED'."""
-    return screened.filter(F.col("decision").contains("BLOCKED")).select(*RESULT_COLUMNS)
+    return screened.filter(is_blocked()).select(*RESULT_COLUMNS)
 
 
 def export_results_csv(screened: DataFrame, folder: str, run_time: dt.datetime) -> str:

@@ -8,6 +8,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskscreen.plans import jobs
+from riskscreen.plans.inputs import Inputs
 from riskscreen.sources import csv_files, exports
 from riskscreen.sources.csv_files import read_csv_back
 
@@ -83,6 +85,34 @@ def test_folders_on_a_mounted_disk_equal_those_of_spark(spark, scratch_dir, monk
     assert _texts(path) == _texts(f"{scratch_dir}/by_spark") and len(_texts(path)) == 3
 
 
+def test_further_folders_hold_the_rows_of_their_condition(spark, scratch_dir, monkeypatch):
+    """The same bytes from the tasks and from Spark; a number without such rows, or a decision without a value, gives none."""
+    rows = [(k % 3, k, *row) for k, row in enumerate([*ODD_ROWS, (None,) * 5])]
+    df = spark.createDataFrame(rows, T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("place", T.LongType()), *SCHEMA]))
+    for by in ("tasks", "spark"):
+        csv_files.write_csv(df, f"{scratch_dir}/{by}/all", ["upload_id"], ["place"], also={f"{scratch_dir}/{by}/blocked": exports.is_blocked()})
+        monkeypatch.setattr(csv_files, "mounted_folder", lambda spark, path: None)
+    csv_files.write_csv(df.filter(exports.is_blocked()), f"{scratch_dir}/alone", ["upload_id"], ["place"])
+    assert _texts(f"{scratch_dir}/tasks/all") == _texts(f"{scratch_dir}/spark/all") and len(_texts(f"{scratch_dir}/tasks/all")) == 3
+    assert _texts(f"{scratch_dir}/tasks/blocked") == _texts(f"{scratch_dir}/spark/blocked") == _texts(f"{scratch_dir}/alone") != {}
+    assert Path(scratch_dir, "tasks/blocked/_SUCCESS").exists()
+
+
+def test_screening_exports_share_one_pass(spark, sf0001, scratch_dir, monkeypatch):
+    """The job reads its screened rows once to find the ranges and once to write both exports."""
+    made, own = spark.sparkContext.accumulator(0), jobs.write_csv
+
+    @F.udf("string")
+    def counted(name):
+        made.add(1)
+        return name
+
+    monkeypatch.setattr(jobs, "write_csv", lambda df, *args, **more: own(df.withColumn("name", counted("name")), *args, **more))
+    inputs = Inputs(spark, sf0001)
+    screened = jobs.screening_job(spark, inputs.check_lines, inputs.uploads, inputs.entries, f"{scratch_dir}/job")
+    assert 0 < made.value <= 2 * screened.count()
+
+
 def test_small_files_start_no_processes(spark, scratch_dir):
     """Setting the permissions of files through processes took most of the time of an export with many small files."""
     df = spark.range(300).select(F.col("id").alias("upload_id"), F.lit("Wren").alias("name"))
