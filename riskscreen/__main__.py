@@ -42,7 +42,7 @@ def run_job(spark: SparkSession, job: str, tables: str, out: str, resume: bool =
     elif job == "audit-review-job":
         jobs.audit_review_job(spark, inputs.attempts, out)
     elif job == "risk-review-job":
-        jobs.risk_review_job(inputs.screened, out)
+        jobs.risk_review_job(inputs.screened, out).write.mode("overwrite").parquet(f"{out}/explanations")
 
 
 def screen_file(spark: SparkSession, args: argparse.Namespace) -> None:

risk_review_job: make the explanations as the returned rows are read

Symptom: The job stored every line's explanation, the longest text it makes, and read it back only to return it.
Evidence: For 2.01 million lines it read 13,897,363 rows, held 0.33 GB on disk and took 1,172 and 1,045 CPU seconds a GB in two runs.
Fix: The returned rows are explained from the stored screening. The risk-review-job command writes them below its output folder, where they were before; the function itself no longer writes an explanations folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 851 -> 737 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.93 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4383 -> 3601 s, shuffle 8.64 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 11.87 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1055 -> 665 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.95 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -190,18 +190,17 @@ def risk_review_job(screened: DataFrame, out_dir: str, tx_limit: int = P.DEFAULT
 
     Writes ``rag_distribution``, ``risk_breakdown``, ``amount_vs_score`` and
     ``factor_contributions`` below ``out_dir``; returns one row per line with
-    its explanation.
+    its explanation.  The explanations are made from the stored screening as the
+    returned rows are read, so their long texts are not stored here first.
     """
     stored = _write(screened, f"{out_dir}/screened")
-    explained = stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation"))
     run_together(
         lambda: _write(summaries.rag_distribution(stored), f"{out_dir}/rag_distribution"),
         lambda: _write(views.risk_breakdown(stored), f"{out_dir}/risk_breakdown"),
         lambda: _write(views.amount_vs_score(stored), f"{out_dir}/amount_vs_score"),
         lambda: _write(factor_contributions(stored), f"{out_dir}/factor_contributions"),
-        lambda: _write(explained, f"{out_dir}/explanations"),
     )
-    return stored.sparkSession.read.parquet(f"{out_dir}/explanations")
+    return stored.select("row_id", "name", "weighted_score", "rag_rating", explanation(tx_limit).alias("explanation"))
 
 
 def screen_client_files(

@@ -62,6 +62,21 @@ def test_risk_review_job_side_outputs(spark, sf0001, scratch_dir):
     assert spark.read.parquet(f"{out}/factor_contributions").count() == 4 * rows.count()
 
 
+def test_risk_review_explains_the_stored_screening(spark, sf0001, scratch_dir):
+    """The returned rows need no second stored copy of the lines; the command line keeps them below its output folder."""
+    from riskscreen.__main__ import run_job
+    from riskscreen.operators.screening import explain_score
+
+    screened = Inputs(spark, sf0001).screened
+    rows = jobs.risk_review_job(screened.union(screened.limit(1)), f"{scratch_dir}/risk")
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"screened"}
+    assert rows.count() == screened.count() + 1
+    run_job(spark, "risk-review-job", sf0001, f"{scratch_dir}/command")
+    kept = spark.read.parquet(f"{scratch_dir}/command/explanations")
+    assert kept.columns == ["row_id", "name", "weighted_score", "rag_rating", "explanation"]
+    assert sorted(kept.select("row_id", "explanation").collect()) == sorted(explain_score(screened).collect())
+
+
 def test_screen_one_uploaded_file(spark, scratch_dir):
     """The sample clients (made up) as an uploaded CSV file, with reordered and extra columns."""
     from riskscreen.policy import RunInfo
